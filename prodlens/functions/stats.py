@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from prodlens.functions import distributions as _dist
 
@@ -31,22 +32,22 @@ def _map2(fn, a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _map2(_dist.t_two_sided_p, t, df)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_q_udf(p: pd.Series, df: pd.Series) -> pd.Series:
     return _map2(_dist.t_quantile, p, df)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return _map2(_dist.chi2_sf, x, df)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_p_udf(z: pd.Series) -> pd.Series:
     out = [_dist.normal_two_sided_p(float(x)) if pd.notna(x) else None for x in z]
     return pd.Series(out, dtype="float64")

@@ -2,7 +2,7 @@
 WITH f AS (SELECT DISTINCT * FROM feed_actions WHERE ts >= TIMESTAMP '2026-02-01' AND ts < TIMESTAMP '2026-04-01'),
 c AS (SELECT DISTINCT * FROM chat_messages WHERE ts >= TIMESTAMP '2026-02-01' AND ts < TIMESTAMP '2026-04-01'),
 prof AS (
-  SELECT user_id, arg_max(os, updated_at) AS os, arg_max(gender, updated_at) AS gender, arg_max(age, updated_at) AS age
+  SELECT user_id, arg_max_null(os, updated_at) AS os, arg_max_null(gender, updated_at) AS gender, arg_max_null(age, updated_at) AS age
   FROM app_users GROUP BY user_id
 ), ud AS (
   SELECT user_id, day, CAST(sum(v) AS BIGINT) AS views, CAST(sum(l) AS BIGINT) AS likes,

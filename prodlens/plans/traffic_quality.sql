@@ -2,7 +2,7 @@
 WITH ud AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM feed_actions),
 st AS (SELECT user_id, min(day) AS sd FROM ud GROUP BY user_id),
 lastd AS (SELECT max(day) AS ld FROM ud),
-prof AS (SELECT user_id, lower(trim(arg_max(source, updated_at))) AS source FROM app_users GROUP BY user_id),
+prof AS (SELECT user_id, lower(trim(arg_max_null(source, updated_at))) AS source FROM app_users GROUP BY user_id),
 acts AS (SELECT user_id, count(*) AS n FROM (SELECT DISTINCT * FROM feed_actions) GROUP BY user_id),
 u AS (
   SELECT st.user_id, p.source, st.sd,
