@@ -23,7 +23,7 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
         path = f"{data_dir}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm_value(v, digits):
