@@ -272,10 +272,12 @@ def store_units(spark: SparkSession, data_dir: str,
 
 
 def _outliers(units: DataFrame, q: float) -> DataFrame:
+    """Users above the pooled ``q`` quantile of orders or of revenue (one rank pass)."""
     from prodlens.functions.ranks import exact_quantiles
-    cut_o = exact_quantiles(units, "orders", {"cut_orders": q}).select("cut_orders")
-    cut_r = exact_quantiles(units, "revenue", {"cut_revenue": q}).select("cut_revenue")
-    cuts = cut_o.crossJoin(cut_r)
+    long = units.selectExpr("stack(2, 'orders', CAST(orders AS DOUBLE), 'revenue', revenue) as (metric, v)")
+    cuts = exact_quantiles(long, "v", {"cut": q}, ["metric"]).groupBy().pivot(
+        "metric", ["orders", "revenue"]).agg(F.first("cut"))
+    cuts = cuts.select(F.col("orders").alias("cut_orders"), F.col("revenue").alias("cut_revenue"))
     flagged = units.crossJoin(F.broadcast(cuts)).withColumn(
         "reason",
         F.when((F.col("orders") > F.col("cut_orders")) & (F.col("revenue") > F.col("cut_revenue")),
@@ -350,33 +352,30 @@ def store_experiment_readout(spark: SparkSession, data_dir: str, q: float = 0.99
     """
     out = resolve_out_dir(spark, out_dir, "store_experiment_readout")
     write_side_table(cumulative_metrics(spark, data_dir, experiment), out, "cumulative_metrics")
-    units = store_units(spark, data_dir, experiment).cache()
-    outl = _outliers(units, q)
-    write_side_table(outl.select("user_id", "exp_group", "orders", "revenue", "reason"),
-                     out, "removed_users")
-    trimmed = units.join(outl.select("user_id"), "user_id", "left_anti")
-    parts = []
-    for label, data in (("raw", units), ("trimmed", trimmed)):
-        d = (data.withColumn("converted", F.col("orders") > 0)
-             .withColumn("order_value", F.when(F.col("orders") > 0,
-                                               F.col("revenue") / F.col("orders"))))
-        conv = ex.proportion_test(d, "converted").select(
-            F.lit(label).alias("data"), F.lit("conversion").alias("metric"),
-            F.col("share0").alias("value_control"), F.col("share1").alias("value_treatment"),
-            F.col("z").alias("statistic"), "p")
-        parts.append(conv)
-        for metric, col in (("revenue_per_user", "revenue"), ("order_value", "order_value")):
-            means = d.groupBy().agg(
-                F.avg(F.when(F.col("exp_group") == 0, F.col(col))).alias("value_control"),
-                F.avg(F.when(F.col("exp_group") == 1, F.col(col))).alias("value_treatment"))
-            mw = ex.rank_sum_test(d, col, "exp_group", 0, 1).select(
-                F.col("z").alias("statistic"), "p")
-            parts.append(means.crossJoin(mw).select(
-                F.lit(label).alias("data"), F.lit(metric).alias("metric"),
-                "value_control", "value_treatment", "statistic", "p"))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
+    units = store_units(spark, data_dir, experiment)
+    removed = write_side_table(
+        _outliers(units, q).select("user_id", "exp_group", "orders", "revenue", "reason"),
+        out, "removed_users")
+    outl = spark.read.parquet(removed).select("user_id")
+    flagged = units.join(outl.withColumn("__out", F.lit(True)), "user_id", "left")
+    both = (flagged.withColumn("data", F.lit("raw")).unionByName(
+        flagged.where(F.col("__out").isNull()).withColumn("data", F.lit("trimmed"))))
+    both = (both.withColumn("converted", F.col("orders") > 0)
+            .withColumn("order_value", F.when(F.col("orders") > 0, F.col("revenue") / F.col("orders"))))
+    conv = ex.proportion_test(both, "converted", by=["data"]).select(
+        "data", F.lit("conversion").alias("metric"),
+        F.col("share0").alias("value_control"), F.col("share1").alias("value_treatment"),
+        F.col("z").alias("statistic"), "p")
+    long = both.selectExpr("data", "exp_group",
+                           "stack(2, 'revenue_per_user', revenue, 'order_value', order_value) as (metric, v)")
+    keys = ["data", "metric"]
+    means = long.groupBy(*keys).agg(
+        F.avg(F.when(F.col("exp_group") == 0, F.col("v"))).alias("value_control"),
+        F.avg(F.when(F.col("exp_group") == 1, F.col("v"))).alias("value_treatment"))
+    mw = ex.rank_sum_test(long, "v", "exp_group", 0, 1, by=keys).select(
+        *keys, F.col("z").alias("statistic"), "p")
+    res = conv.unionByName(means.join(mw, keys, "left").select(
+        *keys, "value_control", "value_treatment", "statistic", "p"))
     from prodlens.functions.text import safe_div
     return res.select("data", "metric", "value_control", "value_treatment",
                       (safe_div("value_treatment", "value_control") - 1).alias("lift"),
