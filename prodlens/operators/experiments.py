@@ -168,8 +168,8 @@ def resplit_aa(units: DataFrame, metric: str, reps: int, salt_prefix: str = "aa"
     with partial aggregation, so the reps x units rows never all shuffle.
     """
     m = F.col(metric).cast("double")
-    reps_df = units.sparkSession.range(reps).select(F.col("id").cast("int").alias("rep"))
-    exploded = (units.select(unit, m.alias("__m")).crossJoin(F.broadcast(reps_df))
+    exploded = (units.select(unit, m.alias("__m"),
+                             F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
                 .withColumn("arm", hash_arm(F.col(unit),
                                             F.concat(F.lit(salt_prefix), F.col("rep").cast("string")))))
     mom = exploded.groupBy("rep").agg(

@@ -141,10 +141,10 @@ def bootstrap_effect(spark: SparkSession, data_dir: str, experiment: str = FEED_
     mean and standard error, and the 95% percentile interval.
     """
     units = feed_experiment_units(spark, data_dir, experiment)
-    reps_df = spark.range(reps).select(F.col("id").cast("int").alias("rep"))
     from prodlens.functions.resampling import poisson_weight
     w = poisson_weight(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string")))
-    boot = (units.crossJoin(F.broadcast(reps_df)).withColumn("w", w)
+    replicated = units.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
+    boot = (replicated.withColumn("w", w)
             .groupBy("rep").agg(
                 *[F.sum(F.when(F.col("exp_group") == g, F.col("w") * F.col(c))).alias(f"{c}{g}")
                   for g in (0, 1) for c in ("likes", "views")]))
