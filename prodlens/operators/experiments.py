@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions import stats
 from prodlens.functions.hashing import hash_arm
-from prodlens.functions.text import safe_div
+from prodlens.functions.text import norm, safe_div
 from prodlens.operators.cleaning import clean_assignments
 
 
@@ -53,15 +53,15 @@ def assign_arms(units: DataFrame, unit: str = "user_id", salt: str = "exp1",
 def activity_after_enrolment(units: DataFrame, feed: DataFrame) -> DataFrame:
     """Per unit: likes and views from feed rows at or after enrolment, 0 if none.
 
-    ``feed`` must already be cleaned (repeats once, action normalised). The
-    inner join streams the feed against one row per unit; adaptive execution
-    splits a hot user's partition, and the per-user counts aggregate partially
-    before the second shuffle.
+    ``feed`` is the raw feed: it is joined to the units first, so only the
+    experiment's rows after enrolment are de-duplicated (exact repeats once)
+    and normalised. Adaptive execution splits a hot user's partition in the
+    join, and the per-user counts aggregate partially before their shuffle.
     """
-    f = feed.select("user_id", "ts", "action")
     u = units.select("user_id", "enrolled_at")
-    joined = f.join(u, "user_id").where(F.col("ts") >= F.col("enrolled_at"))
-    per_user = joined.groupBy("user_id").agg(
+    joined = feed.join(u, "user_id").where(F.col("ts") >= F.col("enrolled_at"))
+    rows = joined.select(*feed.columns).distinct().withColumn("action", norm("action"))
+    per_user = rows.groupBy("user_id").agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"))
     return (units.join(per_user, "user_id", "left")
@@ -168,7 +168,10 @@ def resplit_aa(units: DataFrame, metric: str, reps: int, salt_prefix: str = "aa"
     with partial aggregation, so the reps x units rows never all shuffle.
     """
     m = F.col(metric).cast("double")
-    exploded = (units.select(unit, m.alias("__m"),
+    # Spread the (small) unit table over all task slots before it is multiplied
+    # by the replicates; adaptive execution would otherwise pack it into one task.
+    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism)
+    exploded = (spread.select(unit, m.alias("__m"),
                              F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
                 .withColumn("arm", hash_arm(F.col(unit),
                                             F.concat(F.lit(salt_prefix), F.col("rep").cast("string")))))

@@ -19,8 +19,7 @@ def feed_experiment_units(spark: SparkSession, data_dir: str,
     """Clean units of a feed experiment with likes and views after enrolment."""
     assignments = load_table(spark, data_dir, "exp_assignments")
     units = ex.experiment_units(assignments, experiment)
-    feed = clean_feed(load_table(spark, data_dir, "feed_actions"))
-    return ex.activity_after_enrolment(units, feed)
+    return ex.activity_after_enrolment(units, load_table(spark, data_dir, "feed_actions"))
 
 
 def ctr_ratio_experiment(spark: SparkSession, data_dir: str,
@@ -119,9 +118,9 @@ def aa_simulation(spark: SparkSession, data_dir: str, experiment: str = "aa_feed
     """A/A check: re-split real A/A users ``reps`` times; Welch's test of CTR each time."""
     assignments = load_table(spark, data_dir, "exp_assignments")
     units = ex.experiment_units(assignments, experiment, require_enrolment=False)
-    feed = clean_feed(load_table(spark, data_dir, "feed_actions"))
-    per_user = (feed.join(units.select("user_id"), "user_id")
-                .groupBy("user_id")
+    feed = load_table(spark, data_dir, "feed_actions")
+    rows = clean_feed(feed.join(units.select("user_id"), "user_id", "left_semi"))
+    per_user = (rows.groupBy("user_id")
                 .agg(F.count_if(F.col("action") == "like").alias("likes"),
                      F.count_if(F.col("action") == "view").alias("views"))
                 .where(F.col("views") > 0)
@@ -142,27 +141,33 @@ def bootstrap_effect(spark: SparkSession, data_dir: str, experiment: str = FEED_
     """
     units = feed_experiment_units(spark, data_dir, experiment)
     from prodlens.functions.resampling import poisson_weight
-    w = poisson_weight(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string")))
-    replicated = units.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))))
+    # Replicate -1 carries weight 1 for every user: the observed sample.
+    spread = units.repartition(spark.sparkContext.defaultParallelism)
+    replicated = spread.withColumn("rep", F.explode(F.sequence(F.lit(-1), F.lit(reps - 1))))
+    w = F.when(F.col("rep") < 0, F.lit(1)).otherwise(
+        poisson_weight(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string"))))
     boot = (replicated.withColumn("w", w)
             .groupBy("rep").agg(
                 *[F.sum(F.when(F.col("exp_group") == g, F.col("w") * F.col(c))).alias(f"{c}{g}")
-                  for g in (0, 1) for c in ("likes", "views")]))
-    boot = boot.withColumn("d", F.col("likes1") / F.col("views1") - F.col("likes0") / F.col("views0"))
-    from prodlens.functions.ranks import exact_quantiles
-    q = exact_quantiles(boot, "d", {"ci_low": 0.025, "ci_high": 0.975})
-    moments = boot.agg(F.avg("d").alias("boot_mean"), F.stddev_samp("d").alias("boot_se"))
-    obs = units.agg(
-        F.count_if(F.col("exp_group") == 0).alias("n_control"),
-        F.count_if(F.col("exp_group") == 1).alias("n_treatment"),
-        (F.sum(F.when(F.col("exp_group") == 0, F.col("likes")))
-         / F.sum(F.when(F.col("exp_group") == 0, F.col("views")))).alias("ctr_control"),
-        (F.sum(F.when(F.col("exp_group") == 1, F.col("likes")))
-         / F.sum(F.when(F.col("exp_group") == 1, F.col("views")))).alias("ctr_treatment"))
-    return (obs.crossJoin(moments).crossJoin(q.select("ci_low", "ci_high"))
-            .select("n_control", "n_treatment", "ctr_control", "ctr_treatment",
-                    (F.col("ctr_treatment") - F.col("ctr_control")).alias("diff"),
-                    F.lit(reps).alias("reps"), "boot_mean", "boot_se", "ci_low", "ci_high"))
+                  for g in (0, 1) for c in ("likes", "views")],
+                *[F.sum(F.when(F.col("exp_group") == g, F.col("w"))).alias(f"n{g}") for g in (0, 1)]))
+    boot = (boot.withColumn("ctr0", F.col("likes0") / F.col("views0"))
+            .withColumn("ctr1", F.col("likes1") / F.col("views1"))
+            .withColumn("d", F.col("ctr1") - F.col("ctr0")))
+    # The replicate table has reps + 1 rows whatever the data size, so exact
+    # percentiles over it are cheap.
+    rep_d = F.when(F.col("rep") >= 0, F.col("d"))
+    res = boot.agg(
+        F.max(F.when(F.col("rep") < 0, F.col("n0"))).cast("bigint").alias("n_control"),
+        F.max(F.when(F.col("rep") < 0, F.col("n1"))).cast("bigint").alias("n_treatment"),
+        F.max(F.when(F.col("rep") < 0, F.col("ctr0"))).alias("ctr_control"),
+        F.max(F.when(F.col("rep") < 0, F.col("ctr1"))).alias("ctr_treatment"),
+        F.avg(rep_d).alias("boot_mean"), F.stddev_samp(rep_d).alias("boot_se"),
+        F.percentile(rep_d, [0.025, 0.975]).alias("ci"))
+    return res.select("n_control", "n_treatment", "ctr_control", "ctr_treatment",
+                      (F.col("ctr_treatment") - F.col("ctr_control")).alias("diff"),
+                      F.lit(reps).alias("reps"), "boot_mean", "boot_se",
+                      F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))
 
 
 def experiment_by_segment(spark: SparkSession, data_dir: str,
