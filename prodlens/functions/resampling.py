@@ -18,11 +18,25 @@ for _k in range(20):
     _POISSON1_CDF.append(_acc)
 
 
-def poisson_weight(unit, salt) -> Column:
-    """Poisson(1) weight of ``unit`` for replicate ``salt`` (a JVM expression)."""
-    u = (unit_hash(unit, salt).cast("double") + 0.5) / float(2 ** 32)
+def uniform_from_hash(unit, salt) -> Column:
+    """A uniform number in (0, 1) from the unit's salted hash."""
+    return (unit_hash(unit, salt).cast("double") + 0.5) / float(2 ** 32)
+
+
+def poisson_from_uniform(u) -> Column:
+    """Poisson(1) draw by inverting the CDF at uniform ``u``.
+
+    ``u`` should be a column computed in an earlier projection, so the hash
+    behind it is evaluated once per row rather than once per comparison.
+    """
+    u = F.col(u) if isinstance(u, str) else u
     expr = None
     for k, c in enumerate(_POISSON1_CDF):
         cond = u <= F.lit(c)
         expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
     return expr.otherwise(F.lit(len(_POISSON1_CDF))).cast("int")
+
+
+def poisson_weight(unit, salt) -> Column:
+    """Poisson(1) weight of ``unit`` for replicate ``salt`` (a JVM expression)."""
+    return poisson_from_uniform(uniform_from_hash(unit, salt))

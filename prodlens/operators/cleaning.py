@@ -116,3 +116,47 @@ def profile_quality(df: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(F.col("nulls").cast("double"), F.col("rows")),
                    F.lit(0.0)).alias("null_share"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
+
+
+def snake_case(name: str) -> str:
+    """'User Score' / 'userScore' / ' NA_Sales ' -> 'user_score' / 'user_score' / 'na_sales'."""
+    import re
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    s = re.sub(r"[^0-9a-zA-Z]+", "_", s)
+    return s.strip("_").lower()
+
+
+def clean_columns(df: DataFrame, types: dict[str, str] | None = None,
+                  null_tokens: tuple[str, ...] = ("", "tbd", "n/a", "na", "null", "none")) -> DataFrame:
+    """Snake-case column names, trim text, turn placeholder tokens into NULL, cast safely.
+
+    ``types`` maps cleaned column names to Spark SQL types; values that do
+    not parse become NULL (``try_cast``) instead of failing the job. Token
+    matching ignores case and surrounding spaces.
+    """
+    types = types or {}
+    tokens = [t.lower() for t in null_tokens]
+    cols = []
+    for field in df.schema.fields:
+        name = snake_case(field.name)
+        c = F.col(f"`{field.name}`")
+        if field.dataType.typeName() == "string":
+            t = F.trim(c)
+            c = F.when(F.lower(t).isin(*tokens), F.lit(None)).otherwise(t)
+        if name in types:
+            c = c.try_cast(types[name])
+        cols.append(c.alias(name))
+    return df.select(*cols)
+
+
+def extract_pattern(df: DataFrame, col: str, patterns: dict[str, tuple[str, int]]) -> DataFrame:
+    """Named fields from text by regular expression; NULL when there is no match.
+
+    ``patterns`` maps an output column to (Java regex, group index).
+    """
+    out = df
+    for name, (pattern, group) in patterns.items():
+        v = F.regexp_extract(F.col(col), pattern, group)
+        matched = F.col(col).rlike(pattern)
+        out = out.withColumn(name, F.when(matched & (v != ""), v))
+    return out

@@ -140,12 +140,13 @@ def bootstrap_effect(spark: SparkSession, data_dir: str, experiment: str = FEED_
     mean and standard error, and the 95% percentile interval.
     """
     units = feed_experiment_units(spark, data_dir, experiment)
-    from prodlens.functions.resampling import poisson_weight
+    from prodlens.functions.resampling import poisson_from_uniform, uniform_from_hash
     # Replicate -1 carries weight 1 for every user: the observed sample.
     spread = units.repartition(spark.sparkContext.defaultParallelism)
     replicated = spread.withColumn("rep", F.explode(F.sequence(F.lit(-1), F.lit(reps - 1))))
-    w = F.when(F.col("rep") < 0, F.lit(1)).otherwise(
-        poisson_weight(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string"))))
+    replicated = replicated.withColumn(
+        "__u", uniform_from_hash(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string"))))
+    w = F.when(F.col("rep") < 0, F.lit(1)).otherwise(poisson_from_uniform("__u"))
     boot = (replicated.withColumn("w", w)
             .groupBy("rep").agg(
                 *[F.sum(F.when(F.col("exp_group") == g, F.col("w") * F.col(c))).alias(f"{c}{g}")

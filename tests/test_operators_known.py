@@ -84,3 +84,16 @@ def test_utm_fields_never_fail(spark):
     assert out[1]["path"] == "/b" and out[1]["utm_source"] is None
     assert out[3]["utm_source"] == "yes"
     assert out[5]["utm_source"] is None
+
+
+def test_clean_columns_and_extract_pattern(spark):
+    from prodlens.operators.cleaning import clean_columns, extract_pattern
+    df = spark.createDataFrame([(" Alpha ", "7.5", "x"), ("tbd", " TBD ", None), ("b", "oops", "n/a")],
+                               "`Game Name` string, userScore string, Rating string")
+    out = clean_columns(df, {"user_score": "double"}).collect()
+    assert [r["game_name"] for r in out] == ["Alpha", None, "b"]
+    assert [r["user_score"] for r in out] == [7.5, None, None]
+    assert out[2]["rating"] is None
+    urls = spark.createDataFrame([("/p?id=12&x=1",), ("/q",)], "u string")
+    got = extract_pattern(urls, "u", {"pid": (r"[?&]id=(\d+)", 1)}).collect()
+    assert [r["pid"] for r in got] == ["12", None]
