@@ -33,7 +33,8 @@ def load_slices(spark: SparkSession, data_dir: str, start: str, end: str, target
     chat = load_table(spark, data_dir, "chat_messages")
     users = load_table(spark, data_dir, "app_users")
     slices = etl.feed_messenger_slices(feed, chat, users, start, end)
-    write_partitions(slices, target, ["event_date"])
+    # One day's slices are a few rows per dimension value, so one file per day.
+    write_partitions(slices, target, ["event_date"], one_file_per_partition=True)
     back = spark.read.parquet(target).where(
         (F.col("event_date") >= F.to_date(F.lit(start))) & (F.col("event_date") < F.to_date(F.lit(end))))
     return back.select(*SLICE_COLUMNS)

@@ -24,11 +24,17 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     return reader.schema(schema).load(path)
 
 
-def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",
+                     one_file_per_partition: bool = False) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions present.
 
     Dynamic partition overwrite makes a rerun of the same days idempotent and
-    leaves all other partitions untouched.
+    leaves all other partitions untouched. ``one_file_per_partition`` first
+    gathers each partition's rows into one task: use it only for outputs
+    whose rows per partition are bounded (aggregated slices), never for
+    fact-sized partitions.
     """
+    if one_file_per_partition:
+        df = df.repartition(*by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).format(fmt).save(path))
