@@ -305,14 +305,16 @@ def user_day_rollup(feed: DataFrame, chat: DataFrame) -> DataFrame:
                     (F.col("action") == "like").cast("int").alias("l"),
                     F.lit(0).alias("s"), F.lit(0).alias("r"),
                     F.lit(None).cast("bigint").alias("to"), F.lit(None).cast("bigint").alias("frm"))
-    sent = chat.select("user_id", F.to_date("ts").alias("day"), F.lit(0).alias("v"),
-                       F.lit(0).alias("l"), F.lit(1).alias("s"), F.lit(0).alias("r"),
-                       F.col("receiver_id").alias("to"), F.lit(None).cast("bigint").alias("frm"))
-    recv = chat.select(F.col("receiver_id").alias("user_id"), F.to_date("ts").alias("day"),
-                       F.lit(0).alias("v"), F.lit(0).alias("l"), F.lit(0).alias("s"),
-                       F.lit(1).alias("r"), F.lit(None).cast("bigint").alias("to"),
-                       F.col("user_id").alias("frm"))
-    u = f.unionByName(sent).unionByName(recv)
+    # Each message yields a sender row and a receiver row from one scan.
+    sides = F.array(
+        F.struct(F.col("user_id").alias("uid"), F.lit(1).alias("s"), F.lit(0).alias("r"),
+                 F.col("receiver_id").alias("to"), F.lit(None).cast("bigint").alias("frm")),
+        F.struct(F.col("receiver_id").alias("uid"), F.lit(0).alias("s"), F.lit(1).alias("r"),
+                 F.lit(None).cast("bigint").alias("to"), F.col("user_id").alias("frm")))
+    msgs = chat.select(F.to_date("ts").alias("day"), F.explode(sides).alias("m")).select(
+        F.col("m.uid").alias("user_id"), "day", F.lit(0).alias("v"), F.lit(0).alias("l"),
+        "m.s", "m.r", "m.to", "m.frm")
+    u = f.unionByName(msgs)
     return u.groupBy("user_id", "day").agg(
         F.sum("v").cast("bigint").alias("views"), F.sum("l").cast("bigint").alias("likes"),
         F.sum("s").cast("bigint").alias("messages_sent"),

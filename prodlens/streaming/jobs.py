@@ -92,11 +92,12 @@ def user_day_stream(feed: DataFrame, chat: DataFrame, lateness: str = LATENESS)
     fr = f.select("user_id", "event_time", (F.col("action") == "view").cast("int").alias("v"),
                   (F.col("action") == "like").cast("int").alias("l"), F.lit(0).alias("s"),
                   F.lit(0).alias("r"))
-    sent = c.select("user_id", "event_time", F.lit(0).alias("v"), F.lit(0).alias("l"),
-                    F.lit(1).alias("s"), F.lit(0).alias("r"))
-    recv = c.select(F.col("receiver_id").alias("user_id"), "event_time", F.lit(0).alias("v"),
-                    F.lit(0).alias("l"), F.lit(0).alias("s"), F.lit(1).alias("r"))
-    u = fr.unionByName(sent).unionByName(recv)
+    sides = F.array(F.struct(F.col("user_id").alias("uid"), F.lit(1).alias("s"), F.lit(0).alias("r")),
+                    F.struct(F.col("receiver_id").alias("uid"), F.lit(0).alias("s"), F.lit(1).alias("r")))
+    msgs = c.select("event_time", F.explode(sides).alias("m")).select(
+        F.col("m.uid").alias("user_id"), "event_time", F.lit(0).alias("v"), F.lit(0).alias("l"),
+        "m.s", "m.r")
+    u = fr.unionByName(msgs)
     agg = u.groupBy(F.window("event_time", "1 day"), "user_id").agg(
         F.sum("v").cast("bigint").alias("views"), F.sum("l").cast("bigint").alias("likes"),
         F.sum("s").cast("bigint").alias("messages_sent"),
