@@ -65,11 +65,12 @@ def enrolment_audit(assignments: DataFrame, feed: DataFrame,
     enrol = a.groupBy("experiment", "user_id").agg(F.min("enrolled_at").alias("enrolled_at"))
     members = a.select("experiment", "user_id", "exp_group").distinct().join(
         enrol, ["experiment", "user_id"])
-    active = (feed.select("user_id", "ts")
-              .join(enrol.where(F.col("enrolled_at").isNotNull()), "user_id")
-              .where(F.col("ts") >= F.col("enrolled_at"))
-              .select("experiment", "user_id").distinct()
-              .withColumn("active", F.lit(True)))
+    # A unit is active after enrolment exactly when its latest feed row is at
+    # or after it, so the feed is reduced to one row per user before the join.
+    last_seen = feed.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
+    active = (enrol.where(F.col("enrolled_at").isNotNull()).join(last_seen, "user_id")
+              .where(F.col("last_ts") >= F.col("enrolled_at"))
+              .select("experiment", "user_id", F.lit(True).alias("active")))
     m = members.join(active, ["experiment", "user_id"], "left")
     windows = windows or {}
     outside = F.lit(None).cast("boolean")
