@@ -9,6 +9,7 @@ from prodlens.operators import experiments as ex
 from prodlens.operators import validity as va
 from prodlens.operators.cleaning import clean_feed
 from prodlens.plans.common import log, resolve_out_dir, write_side_table
+from prodlens.session import shared_dir
 from prodlens.sources.tables import load_table
 
 FEED_EXPERIMENT = "ab_feed_ctr"
@@ -358,7 +359,10 @@ def store_experiment_readout(spark: SparkSession, data_dir: str, q: float = 0.99
     """
     out = resolve_out_dir(spark, out_dir, "store_experiment_readout")
     write_side_table(cumulative_metrics(spark, data_dir, experiment), out, "cumulative_metrics")
-    units = store_units(spark, data_dir, experiment)
+    # The per-user table feeds the cut-offs, both data sets and every test:
+    # materialise it once in the shared checkpoint folder.
+    shared_dir(spark)
+    units = store_units(spark, data_dir, experiment).checkpoint(eager=True)
     removed = write_side_table(
         _outliers(units, q).select("user_id", "exp_group", "orders", "revenue", "reason"),
         out, "removed_users")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -65,26 +66,42 @@ def test_dashboard_refresh_replaces_only_its_days(spark, sf001, scratch_dir):
 
 @pytest.fixture(scope="module")
 def split_tables(data_root, tmp_path_factory):
-    """The 0.01 feed and chat tables split into several files, in time order."""
+    """The 0.01 feed and chat tables split into four files at the same time cuts.
+
+    Both streams then advance together, so no row falls behind the shared
+    watermark only because of how the files were cut.
+    """
+    import pyarrow.compute as pc
     out = tmp_path_factory.mktemp("split")
+    tables = {n: pq.read_table(f"{data_root}/sf0.01/{n}.parquet") for n in ("feed_actions", "chat_messages")}
+    ts = pc.cast(tables["feed_actions"]["ts"], "int64").to_numpy()
+    cuts = [ts.min() - 1] + [int(v) for v in np.quantile(ts, [0.25, 0.5, 0.75])] + [None]
     paths = {}
-    for name in ("feed_actions", "chat_messages"):
-        t = pq.read_table(f"{data_root}/sf0.01/{name}.parquet")
+    for name, t in tables.items():
         folder = out / name
         folder.mkdir()
-        n = t.num_rows
+        col = pc.cast(t["ts"], "int64")
         for i in range(4):
-            pq.write_table(t.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4), folder / f"part-{i}.parquet")
+            mask = pc.greater(col, cuts[i])
+            if cuts[i + 1] is not None:
+                mask = pc.and_(mask, pc.less_equal(col, cuts[i + 1]))
+            pq.write_table(t.filter(mask), folder / f"part-{i}.parquet")
         paths[name] = str(folder)
     return paths
 
 
 def _stage(src, dst, parts):
+    """Copy parts into the stream folder with increasing modification times."""
+    import os
     import shutil
+    import time
     from pathlib import Path
     Path(dst).mkdir(exist_ok=True)
     for i in parts:
-        shutil.copy(f"{src}/part-{i}.parquet", f"{dst}/part-{i}.parquet")
+        target = f"{dst}/part-{i}.parquet"
+        shutil.copy(f"{src}/part-{i}.parquet", target)
+        stamp = time.time() - 1000 + i * 10
+        os.utime(target, (stamp, stamp))
 
 
 def test_stream_restart_equals_batch(spark, sf001, split_tables, scratch_dir):
