@@ -305,31 +305,37 @@ def cumulative_metrics(spark: SparkSession, data_dir: str,
                        experiment: str = STORE_EXPERIMENT) -> DataFrame:
     """Daily cumulative store results per checkout group.
 
-    Daily increments (joins, first orders, orders, revenue) are aggregated
-    per (day, group), laid on a dense calendar of the experiment's days, and
-    accumulated with a running sum; the calendar is as long as the
-    experiment, not the data.
+    Joins, first orders, orders and revenue become one stream of daily
+    increments aggregated per (day, group); the increments are laid on a
+    dense calendar of the experiment's days and accumulated with a running
+    sum per group. The calendar is as long as the experiment, not the data.
     """
+    from pyspark.sql import Window
+    from prodlens.functions.text import safe_div
     from prodlens.operators.cleaning import clean_orders
     units = ex.experiment_units(load_table(spark, data_dir, "exp_assignments"), experiment)
     orders = clean_orders(load_table(spark, data_dir, "purchases"))
     counted = (orders.join(units.select("user_id", "exp_group", "enrolled_at"), "user_id")
                .where(F.col("ts") >= F.col("enrolled_at"))
                .withColumn("day", F.to_date("ts")))
-    joins = units.groupBy(F.to_date("enrolled_at").alias("day"), "exp_group").agg(
-        F.count(F.lit(1)).alias("d_users"))
+    zero, zero_d = F.lit(0), F.lit(0.0)
+    joins = units.select(F.to_date("enrolled_at").alias("day"), "exp_group", F.lit(1).alias("u"),
+                         zero.alias("b"), zero.alias("o"), zero_d.alias("r"))
     firsts = (counted.groupBy("user_id", "exp_group").agg(F.min("day").alias("day"))
-              .groupBy("day", "exp_group").agg(F.count(F.lit(1)).alias("d_buyers")))
-    daily = counted.groupBy("day", "exp_group").agg(
-        F.count(F.lit(1)).alias("d_orders"), F.sum("revenue").alias("d_revenue"))
-    bounds = (units.agg(F.min(F.to_date("enrolled_at")).alias("lo"))
-              .crossJoin(counted.agg(F.max("day").alias("hi"))))
-    groups = units.select("exp_group").distinct()
-    grid = (bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-            .crossJoin(F.broadcast(groups)))
-    g = (grid.join(joins, ["day", "exp_group"], "left").join(firsts, ["day", "exp_group"], "left")
-         .join(daily, ["day", "exp_group"], "left"))
-    from pyspark.sql import Window
+              .select("day", "exp_group", zero.alias("u"), F.lit(1).alias("b"), zero.alias("o"),
+                      zero_d.alias("r")))
+    sales = counted.select("day", "exp_group", zero.alias("u"), zero.alias("b"), F.lit(1).alias("o"),
+                           F.col("revenue").alias("r"))
+    daily = (joins.unionByName(firsts).unionByName(sales).groupBy("day", "exp_group")
+             .agg(F.sum("u").alias("d_users"), F.sum("b").alias("d_buyers"),
+                  F.sum("o").alias("d_orders"), F.sum("r").alias("d_revenue")))
+    span = daily.agg(F.min(F.when(F.col("d_users") > 0, F.col("day"))).alias("lo"),
+                     F.max(F.when(F.col("d_orders") > 0, F.col("day"))).alias("hi"),
+                     F.array_sort(F.collect_set(F.when(F.col("d_users") > 0, F.col("exp_group"))))
+                     .alias("groups"))
+    grid = (span.select(F.explode(F.sequence("lo", "hi")).alias("day"), "groups")
+            .select("day", F.explode("groups").alias("exp_group")))
+    g = grid.join(daily, ["day", "exp_group"], "left")
     w = Window.partitionBy("exp_group").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     g = g.select(
         "day", "exp_group",
@@ -337,13 +343,11 @@ def cumulative_metrics(spark: SparkSession, data_dir: str,
         F.sum(F.coalesce("d_buyers", F.lit(0))).over(w).cast("bigint").alias("buyers"),
         F.sum(F.coalesce("d_orders", F.lit(0))).over(w).cast("bigint").alias("orders"),
         F.sum(F.coalesce("d_revenue", F.lit(0.0))).over(w).cast("double").alias("revenue"))
-    from prodlens.functions.text import safe_div
     g = (g.withColumn("conversion", safe_div("buyers", "users"))
          .withColumn("order_value", safe_div("revenue", "orders")))
-    ctrl = g.where(F.col("exp_group") == 0).select("day", F.col("order_value").alias("__ctrl"))
-    out = g.join(ctrl, "day", "left").withColumn(
-        "rel_order_value",
-        F.when(F.col("exp_group") == 1, safe_div("order_value", "__ctrl") - 1))
+    ctrl = F.max(F.when(F.col("exp_group") == 0, F.col("order_value"))).over(Window.partitionBy("day"))
+    out = g.withColumn("rel_order_value",
+                       F.when(F.col("exp_group") == 1, safe_div("order_value", ctrl) - 1))
     return out.select("day", "exp_group", "users", "buyers", "orders", "revenue",
                       "conversion", "order_value", "rel_order_value")
 
