@@ -222,3 +222,42 @@ def rank_sum_test(df: DataFrame, value: str, group: str, control, treatment,
             .withColumn("p", stats.normal_pvalue("z")))
 
 
+def bootstrap_ratio_difference(units: DataFrame, num: str, den: str, reps: int = 1000,
+                               salt: str = "boot", group: str = "exp_group",
+                               unit: str = "user_id") -> DataFrame:
+    """Poisson bootstrap over units of the difference of ratios (arm 1 minus arm 0).
+
+    Each unit gets a Poisson(1) weight per replicate from a hash of
+    '<unit>:<salt><rep>', so replicates are reproducible and independent
+    of partitioning. Returns the observed ratios and difference, the
+    bootstrap mean and standard error, and the 95% percentile interval.
+    """
+    from prodlens.functions.resampling import poisson_from_uniform, uniform_from_hash
+    # Replicate -1 carries weight 1 for every user: the observed sample.
+    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism)
+    replicated = spread.withColumn("rep", F.explode(F.sequence(F.lit(-1), F.lit(reps - 1))))
+    replicated = replicated.withColumn(
+        "__u", uniform_from_hash(F.col(unit), F.concat(F.lit(salt), F.col("rep").cast("string"))))
+    w = F.when(F.col("rep") < 0, F.lit(1)).otherwise(poisson_from_uniform("__u"))
+    boot = (replicated.withColumn("w", w)
+            .groupBy("rep").agg(
+                *[F.sum(F.when(F.col(group) == g, F.col("w") * F.col(c))).alias(f"{tag}{g}")
+                  for g in (0, 1) for c, tag in ((num, "num"), (den, "den"))],
+                *[F.sum(F.when(F.col(group) == g, F.col("w"))).alias(f"n{g}") for g in (0, 1)]))
+    boot = (boot.withColumn("ctr0", F.col("num0") / F.col("den0"))
+            .withColumn("ctr1", F.col("num1") / F.col("den1"))
+            .withColumn("d", F.col("ctr1") - F.col("ctr0")))
+    # The replicate table has reps + 1 rows whatever the data size, so exact
+    # percentiles over it are cheap.
+    rep_d = F.when(F.col("rep") >= 0, F.col("d"))
+    res = boot.agg(
+        F.max(F.when(F.col("rep") < 0, F.col("n0"))).cast("bigint").alias("n_control"),
+        F.max(F.when(F.col("rep") < 0, F.col("n1"))).cast("bigint").alias("n_treatment"),
+        F.max(F.when(F.col("rep") < 0, F.col("ctr0"))).alias("ctr_control"),
+        F.max(F.when(F.col("rep") < 0, F.col("ctr1"))).alias("ctr_treatment"),
+        F.avg(rep_d).alias("boot_mean"), F.stddev_samp(rep_d).alias("boot_se"),
+        F.percentile(rep_d, [0.025, 0.975]).alias("ci"))
+    return res.select("n_control", "n_treatment", "ctr_control", "ctr_treatment",
+                      (F.col("ctr_treatment") - F.col("ctr_control")).alias("diff"),
+                      F.lit(reps).alias("reps"), "boot_mean", "boot_se",
+                      F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))

@@ -72,3 +72,40 @@ def event_reach(events: DataFrame, entity: str = "device_id", event: str = "even
                       (F.col(group).eqNullSafe(F.col("__g"))) & ((F.col("gid") == 1) == F.col("__all")))
     return joined.select(event, group, "events", "devices",
                          safe_div("devices", "__den").alias("share"))
+
+
+def compare_funnels(units: DataFrame, events: DataFrame, steps: list[str], unit: str = "user_id",
+                    group: str = "exp_group", control: int = 0, treatment: int = 1,
+                    step_col: str = "event_name", start_col: str = "enrolled_at",
+                    adjust: str = "holm") -> DataFrame:
+    """Share of all assigned units reaching each ordered step, compared between arms.
+
+    Events count from the unit's ``start_col`` on; per step: units and
+    reached per arm, conversions, lift, pooled z-test and p-values adjusted
+    over the steps.
+    """
+    from prodlens.functions import stats
+    ev = (events.select(unit, step_col, "ts").join(units.select(unit, start_col), unit)
+          .where(F.col("ts") >= F.col(start_col)))
+    times = step_times(ev, [unit], steps, step_col=step_col)
+    u = units.join(times, unit, "left")
+    aggs = []
+    for k in range(1, len(steps) + 1):
+        for tag, g in (("control", control), ("treatment", treatment)):
+            aggs.append(F.count(F.when((F.col(group) == g) & F.col(f"t{k}").isNotNull(),
+                                       F.lit(1))).alias(f"r{k}_{tag}"))
+    aggs += [F.count_if(F.col(group) == control).alias("units_control"),
+             F.count_if(F.col(group) == treatment).alias("units_treatment")]
+    wide = u.agg(*aggs)
+    stack = ", ".join(f"{k}, '{s}', r{k}_control, r{k}_treatment" for k, s in enumerate(steps, start=1))
+    long = wide.selectExpr("units_control", "units_treatment",
+                           f"stack({len(steps)}, {stack}) as (step_no, step, reached_control, reached_treatment)")
+    z = stats.pooled_z_columns("units_control", "reached_control", "units_treatment", "reached_treatment")
+    long = (long.withColumn("conv_control", z["share0"]).withColumn("conv_treatment", z["share1"])
+            .withColumn("lift", safe_div("conv_treatment", "conv_control") - 1)
+            .withColumn("z", z["z"]).withColumn("p", stats.normal_pvalue("z")))
+    long = stats.adjust_pvalues(long, "p", adjust, out="p_adjusted")
+    return long.select(F.col("step_no").cast("int"), "step", "units_control", "reached_control",
+                       "units_treatment", "reached_treatment", "conv_control", "conv_treatment",
+                       "lift", "z", "p", "p_adjusted")
+

@@ -141,35 +141,7 @@ def bootstrap_effect(spark: SparkSession, data_dir: str, experiment: str = FEED_
     mean and standard error, and the 95% percentile interval.
     """
     units = feed_experiment_units(spark, data_dir, experiment)
-    from prodlens.functions.resampling import poisson_from_uniform, uniform_from_hash
-    # Replicate -1 carries weight 1 for every user: the observed sample.
-    spread = units.repartition(spark.sparkContext.defaultParallelism)
-    replicated = spread.withColumn("rep", F.explode(F.sequence(F.lit(-1), F.lit(reps - 1))))
-    replicated = replicated.withColumn(
-        "__u", uniform_from_hash(F.col("user_id"), F.concat(F.lit(salt), F.col("rep").cast("string"))))
-    w = F.when(F.col("rep") < 0, F.lit(1)).otherwise(poisson_from_uniform("__u"))
-    boot = (replicated.withColumn("w", w)
-            .groupBy("rep").agg(
-                *[F.sum(F.when(F.col("exp_group") == g, F.col("w") * F.col(c))).alias(f"{c}{g}")
-                  for g in (0, 1) for c in ("likes", "views")],
-                *[F.sum(F.when(F.col("exp_group") == g, F.col("w"))).alias(f"n{g}") for g in (0, 1)]))
-    boot = (boot.withColumn("ctr0", F.col("likes0") / F.col("views0"))
-            .withColumn("ctr1", F.col("likes1") / F.col("views1"))
-            .withColumn("d", F.col("ctr1") - F.col("ctr0")))
-    # The replicate table has reps + 1 rows whatever the data size, so exact
-    # percentiles over it are cheap.
-    rep_d = F.when(F.col("rep") >= 0, F.col("d"))
-    res = boot.agg(
-        F.max(F.when(F.col("rep") < 0, F.col("n0"))).cast("bigint").alias("n_control"),
-        F.max(F.when(F.col("rep") < 0, F.col("n1"))).cast("bigint").alias("n_treatment"),
-        F.max(F.when(F.col("rep") < 0, F.col("ctr0"))).alias("ctr_control"),
-        F.max(F.when(F.col("rep") < 0, F.col("ctr1"))).alias("ctr_treatment"),
-        F.avg(rep_d).alias("boot_mean"), F.stddev_samp(rep_d).alias("boot_se"),
-        F.percentile(rep_d, [0.025, 0.975]).alias("ci"))
-    return res.select("n_control", "n_treatment", "ctr_control", "ctr_treatment",
-                      (F.col("ctr_treatment") - F.col("ctr_control")).alias("diff"),
-                      F.lit(reps).alias("reps"), "boot_mean", "boot_se",
-                      F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))
+    return ex.bootstrap_ratio_difference(units, "likes", "views", reps, salt)
 
 
 def experiment_by_segment(spark: SparkSession, data_dir: str,
@@ -409,10 +381,8 @@ def payment_funnel_experiment(spark: SparkSession, data_dir: str,
     balance; written under ``out_dir``), then compares the share of units
     reaching each ordered step with pooled z-tests and Holm-adjusted p-values.
     """
-    from prodlens.functions import stats
     from prodlens.operators.cleaning import user_dimensions
-    from prodlens.operators.funnels import step_times
-    from prodlens.functions.text import safe_div
+    from prodlens.operators.funnels import compare_funnels
     assignments = load_table(spark, data_dir, "exp_assignments")
     exp_rows = assignments.where(F.lower(F.trim("experiment")) == experiment)
     out = resolve_out_dir(spark, out_dir, "payment_funnel_experiment")
@@ -426,30 +396,5 @@ def payment_funnel_experiment(spark: SparkSession, data_dir: str,
 
     units = ex.experiment_units(exp_rows, experiment)
     events = load_table(spark, data_dir, "app_events").where(F.col("user_id").isNotNull())
-    ev = (events.select("user_id", "event_name", "ts")
-          .join(units.select("user_id", "enrolled_at"), "user_id")
-          .where(F.col("ts") >= F.col("enrolled_at")))
-    times = step_times(ev, ["user_id"], APP_FUNNEL, step_col="event_name")
-    u = units.join(times, "user_id", "left")
-    aggs = []
-    for k in range(1, len(APP_FUNNEL) + 1):
-        for tag, g in (("control", 0), ("treatment", 1)):
-            aggs.append(F.count(F.when((F.col("exp_group") == g) & F.col(f"t{k}").isNotNull(),
-                                       F.lit(1))).alias(f"r{k}_{tag}"))
-    aggs += [F.count_if(F.col("exp_group") == 0).alias("units_control"),
-             F.count_if(F.col("exp_group") == 1).alias("units_treatment")]
-    wide = u.agg(*aggs)
-    stack = ", ".join(f"{k}, '{s}', r{k}_control, r{k}_treatment"
-                      for k, s in enumerate(APP_FUNNEL, start=1))
-    long = wide.selectExpr("units_control", "units_treatment",
-                           f"stack({len(APP_FUNNEL)}, {stack}) as "
-                           "(step_no, step, reached_control, reached_treatment)")
-    z = stats.pooled_z_columns("units_control", "reached_control",
-                               "units_treatment", "reached_treatment")
-    long = (long.withColumn("conv_control", z["share0"]).withColumn("conv_treatment", z["share1"])
-            .withColumn("lift", safe_div("conv_treatment", "conv_control") - 1)
-            .withColumn("z", z["z"]).withColumn("p", stats.normal_pvalue("z")))
-    long = stats.adjust_pvalues(long, "p", "holm", out="p_holm")
-    return long.select(F.col("step_no").cast("int"), "step", "units_control", "reached_control",
-                       "units_treatment", "reached_treatment", "conv_control", "conv_treatment",
-                       "lift", "z", "p", "p_holm")
+    res = compare_funnels(units, events, APP_FUNNEL, adjust="holm")
+    return res.withColumnRenamed("p_adjusted", "p_holm")

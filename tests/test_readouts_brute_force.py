@@ -200,3 +200,85 @@ def test_approximate_answers_within_promised_error(spark, sf001):
             hi = np.searchsorted(vals, r[name], side="right")
             target = p * len(vals)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+def _holm(ps):
+    order = np.argsort(ps)
+    m, out, run = len(ps), np.empty(len(ps)), 0.0
+    for i, idx in enumerate(order):
+        run = max(run, (m - i) * ps[idx])
+        out[idx] = min(1.0, run)
+    return out
+
+
+def test_payment_funnel_brute_force(spark, sf001, scratch_dir):
+    sql = """
+    WITH a AS (SELECT DISTINCT lower(trim(experiment)) AS experiment, user_id, exp_group, enrolled_at FROM exp_assignments),
+    u AS (SELECT user_id, min(exp_group) AS g, min(enrolled_at) AS enr FROM a WHERE experiment = 'pay_funnel'
+          GROUP BY user_id HAVING min(exp_group) = max(exp_group) AND min(enrolled_at) IS NOT NULL)
+    SELECT u.user_id, u.g, e.event_name, e.ts FROM u LEFT JOIN app_events e ON e.user_id = u.user_id AND e.ts >= u.enr
+    """
+    rows = duckdb_frame(sql, sf001)
+    steps = ["main_screen", "catalog_screen", "cart_screen", "payment_success"]
+    reached = {}
+    for uid, grp in rows.groupby("user_id"):
+        g = int(grp.g.iloc[0])
+        t, k = None, 0
+        ev = grp.dropna(subset=["event_name"]).sort_values("ts")
+        for step in steps:
+            cand = ev[(ev.event_name == step) & ((ev.ts > t) if t is not None else True)]
+            if cand.empty:
+                break
+            t = cand.ts.min()
+            k += 1
+        reached[uid] = (g, k)
+    n = {g: sum(1 for v in reached.values() if v[0] == g) for g in (0, 1)}
+    got = {r["step_no"]: r for r in experiments.payment_funnel_experiment(spark, sf001, out_dir=scratch_dir).collect()}
+    ps = []
+    for k in range(1, 5):
+        x = {g: sum(1 for v in reached.values() if v[0] == g and v[1] >= k) for g in (0, 1)}
+        pool = (x[0] + x[1]) / (n[0] + n[1])
+        z = (x[1] / n[1] - x[0] / n[0]) / math.sqrt(pool * (1 - pool) * (1 / n[0] + 1 / n[1]))
+        r = got[k]
+        assert (r["units_control"], r["reached_control"], r["reached_treatment"]) == (n[0], x[0], x[1])
+        assert r["z"] == pytest.approx(z)
+        ps.append(d.normal_two_sided_p(z))
+    assert [got[k]["p_holm"] for k in range(1, 5)] == pytest.approx(list(_holm(np.array(ps))))
+
+
+def test_store_readout_brute_force(spark, sf001, scratch_dir):
+    sql = """
+    WITH a AS (SELECT DISTINCT lower(trim(experiment)) AS experiment, user_id, exp_group, enrolled_at FROM exp_assignments),
+    u AS (SELECT user_id, min(exp_group) AS g, min(enrolled_at) AS enr FROM a WHERE experiment = 'store_checkout'
+          GROUP BY user_id HAVING min(exp_group) = max(exp_group) AND min(enrolled_at) IS NOT NULL),
+    o AS (SELECT order_id, any_value(user_id) AS user_id, any_value(ts) AS ts, coalesce(max(revenue), 0) AS revenue
+          FROM purchases GROUP BY order_id)
+    SELECT u.user_id, u.g, count(o.order_id) AS orders, coalesce(sum(o.revenue), 0.0) AS revenue
+    FROM u LEFT JOIN o ON o.user_id = u.user_id AND o.ts >= u.enr GROUP BY u.user_id, u.g
+    """
+    u = duckdb_frame(sql, sf001)
+    co, cr = np.quantile(u.orders, 0.99), np.quantile(u.revenue, 0.99)
+    data = {"raw": u, "trimmed": u[(u.orders <= co) & (u.revenue <= cr)]}
+    got = {(r["data"], r["metric"]): r for r in
+           experiments.store_experiment_readout(spark, sf001, out_dir=scratch_dir).collect()}
+    for label, df in data.items():
+        conv = df.orders > 0
+        n0, n1 = int((df.g == 0).sum()), int((df.g == 1).sum())
+        x0, x1 = int(conv[df.g == 0].sum()), int(conv[df.g == 1].sum())
+        pool = (x0 + x1) / (n0 + n1)
+        z = (x1 / n1 - x0 / n0) / math.sqrt(pool * (1 - pool) * (1 / n0 + 1 / n1))
+        assert got[(label, "conversion")]["statistic"] == pytest.approx(z)
+        for metric, values in (("revenue_per_user", df.revenue),
+                               ("order_value", (df.revenue / df.orders).where(df.orders > 0))):
+            ok = values.notna()
+            v, g = values[ok], df.g[ok]
+            r = got[(label, metric)]
+            assert r["value_control"] == pytest.approx(v[g == 0].mean())
+            ranks = v.rank()
+            a, b = int((g == 0).sum()), int((g == 1).sum())
+            uu = ranks[g == 1].sum() - b * (b + 1) / 2
+            ties = sum(c ** 3 - c for c in v.value_counts())
+            nn = a + b
+            sigma = math.sqrt(a * b / 12 * ((nn + 1) - ties / (nn * (nn - 1))))
+            zz = (uu - a * b / 2 - 0.5 * np.sign(uu - a * b / 2)) / sigma
+            assert r["statistic"] == pytest.approx(zz)
