@@ -156,11 +156,14 @@ def experiment_by_segment(spark: SparkSession, data_dir: str,
     seg = (units.join(dims, "user_id", "left")
            .selectExpr("user_id", "exp_group", "likes", "views",
                        "stack(2, 'country', country, 'os', os) as (dimension, value)"))
-    lin = ex.linearize(seg, "likes", "views", by=["dimension", "value"])
-    r = ex.t_test(lin, "l", by=["dimension", "value"])
+    keys = ["dimension", "value"]
+    lin = ex.linearize(seg, "likes", "views", by=keys)
+    # Users per group count even where L is undefined (no control views).
+    sizes = seg.groupBy(*keys).agg(F.count_if(F.col("exp_group") == 0).alias("n_control"),
+                                   F.count_if(F.col("exp_group") == 1).alias("n_treatment"))
+    r = ex.t_test(lin, "l", by=keys).join(sizes, keys)
     r = stats.adjust_pvalues(r, "p", "bh", out="p_bh")
-    return r.select("dimension", "value", F.col("n0").alias("n_control"),
-                    F.col("n1").alias("n_treatment"), "diff", "t", "df", "p", "p_bh")
+    return r.select("dimension", "value", "n_control", "n_treatment", "diff", "t", "df", "p", "p_bh")
 
 
 def unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

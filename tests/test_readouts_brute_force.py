@@ -282,3 +282,48 @@ def test_store_readout_brute_force(spark, sf001, scratch_dir):
             sigma = math.sqrt(a * b / 12 * ((nn + 1) - ties / (nn * (nn - 1))))
             zz = (uu - a * b / 2 - 0.5 * np.sign(uu - a * b / 2)) / sigma
             assert r["statistic"] == pytest.approx(zz)
+
+
+def test_experiment_by_segment_brute_force(spark, sf001, feed_units):
+    prof = duckdb_frame("SELECT user_id, arg_max_null(country, updated_at) AS country, "
+                        "coalesce(lower(trim(arg_max_null(os, updated_at))), 'unknown') AS os "
+                        "FROM app_users GROUP BY user_id", sf001)
+    u = feed_units.merge(prof, on="user_id", how="left")
+    got = {(r["dimension"], r["value"]): r for r in experiments.experiment_by_segment(spark, sf001).collect()}
+    keys, ps = [], []
+    for dim in ("country", "os"):
+        for value, seg in u.groupby(dim):
+            c, t = seg[seg.g == 0], seg[seg.g == 1]
+            r = got[(dim, value)]
+            assert (r["n_control"], r["n_treatment"]) == (len(c), len(t))
+            if len(c) < 2 or len(t) < 2 or c.views.sum() == 0:
+                continue
+            k = c.likes.sum() / c.views.sum()
+            la, lb = (c.likes - k * c.views).to_numpy(float), (t.likes - k * t.views).to_numpy(float)
+            if np.var(la) == 0 and np.var(lb) == 0:
+                continue
+            _, _, tt, df, p = welch(la, lb)
+            assert (r["t"], r["p"]) == pytest.approx((tt, p), rel=1e-6)
+            keys.append((dim, value))
+            ps.append(p)
+    ps = np.array(ps)
+    order = np.argsort(ps)
+    bh = np.empty(len(ps))
+    run = 1.0
+    for i in range(len(ps) - 1, -1, -1):
+        run = min(run, ps[order[i]] * len(ps) / (i + 1))
+        bh[order[i]] = run
+    for key, val in zip(keys, bh):
+        assert got[key]["p_bh"] == pytest.approx(val)
+
+
+def test_validity_checks_brute_force(spark, sf001):
+    a = duckdb_frame("SELECT DISTINCT lower(trim(experiment)) AS experiment, user_id, exp_group FROM exp_assignments", sf001)
+    got = {r["experiment"]: r for r in experiments.sample_ratio_check(spark, sf001).collect()}
+    for exp, grp in a.groupby("experiment"):
+        n0, n1 = int((grp.exp_group == 0).sum()), int((grp.exp_group == 1).sum())
+        e = (n0 + n1) / 2
+        chi2 = ((n0 - e) ** 2 + (n1 - e) ** 2) / e
+        r = got[exp]
+        assert (r["n0"], r["n1"], r["chi2"]) == (n0, n1, pytest.approx(chi2))
+        assert r["p"] == pytest.approx(d.chi2_sf(chi2, 1))
