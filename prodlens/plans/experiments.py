@@ -62,11 +62,14 @@ def linearize(spark: SparkSession, data_dir: str, experiment: str = FEED_EXPERIM
 
 def t_test(spark: SparkSession, data_dir: str, experiment: str = FEED_EXPERIMENT) -> DataFrame:
     """Welch's and Student's t-tests of views per user, treatment minus control."""
-    units = feed_experiment_units(spark, data_dir, experiment).cache()
+    from prodlens.functions import stats
+    units = feed_experiment_units(spark, data_dir, experiment)
+    # Both variants come from the same per-arm moments (one row).
+    mom = ex.arm_moments(units, "views")
     cols = ["mean_control", "mean_treatment", "diff", "se", "t", "df", "p", "ci_low", "ci_high"]
     parts = []
     for variant, pooled in (("welch", False), ("student", True)):
-        r = ex.t_test(units, "views", pooled=pooled)
+        r = stats.with_t_test(mom, "n0", "m0", "v0", "n1", "m1", "v1", pooled=pooled)
         r = r.withColumnRenamed("m0", "mean_control").withColumnRenamed("m1", "mean_treatment")
         parts.append(r.select(F.lit(variant).alias("variant"), *cols))
     return parts[0].unionByName(parts[1])
