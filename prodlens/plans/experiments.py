@@ -404,3 +404,28 @@ def payment_funnel_experiment(spark: SparkSession, data_dir: str,
     events = load_table(spark, data_dir, "app_events").where(F.col("user_id").isNotNull())
     res = compare_funnels(units, events, APP_FUNNEL, adjust="holm")
     return res.withColumnRenamed("p_adjusted", "p_holm")
+
+
+def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validity row per experiment: sizes, sample ratio and unclean users.
+
+    Combines the sample-ratio test with counts of users in both groups, users
+    also enrolled in another experiment, users without an enrolment time and
+    the clean units left for readouts, so a team can see at a glance which
+    experiments can be read.
+    """
+    assignments = load_table(spark, data_dir, "exp_assignments")
+    srm = va.sample_ratio_check(assignments)
+    issues = va.contaminated_units(assignments).groupBy("experiment").agg(
+        F.countDistinct(F.when(F.col("issue") == "both_groups", F.col("user_id"))).alias("both_groups"),
+        F.countDistinct(F.when(F.col("issue") == "overlap", F.col("user_id"))).alias("overlapping"))
+    summary = ex.assignment_summary(assignments).groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("enrolled_at").isNull()).alias("no_enrolment"),
+        F.count_if((F.col("g_min") == F.col("g_max")) & F.col("enrolled_at").isNotNull())
+        .alias("clean_units"))
+    out = summary.join(srm, "experiment", "left").join(issues, "experiment", "left")
+    return out.select("experiment", "users", "n0", "n1", "chi2", F.col("p").alias("srm_p"), "mismatch",
+                      F.coalesce("both_groups", F.lit(0)).alias("both_groups"),
+                      F.coalesce("overlapping", F.lit(0)).alias("overlapping"),
+                      "no_enrolment", "clean_units")

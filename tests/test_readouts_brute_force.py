@@ -327,3 +327,21 @@ def test_validity_checks_brute_force(spark, sf001):
         r = got[exp]
         assert (r["n0"], r["n1"], r["chi2"]) == (n0, n1, pytest.approx(chi2))
         assert r["p"] == pytest.approx(d.chi2_sf(chi2, 1))
+
+
+def test_experiment_health_brute_force(spark, sf001):
+    a = duckdb_frame("SELECT DISTINCT lower(trim(experiment)) AS experiment, user_id, exp_group, enrolled_at "
+                     "FROM exp_assignments", sf001)
+    got = {r["experiment"]: r for r in experiments.experiment_health(spark, sf001).collect()}
+    exps_of_user = a.groupby("user_id").experiment.nunique()
+    for exp, grp in a.groupby("experiment"):
+        per = grp.groupby("user_id").agg(g0=("exp_group", "min"), g1=("exp_group", "max"),
+                                         enr=("enrolled_at", "min"))
+        r = got[exp]
+        assert r["users"] == len(per)
+        assert r["both_groups"] == int((per.g0 != per.g1).sum())
+        assert r["overlapping"] == int((exps_of_user.loc[per.index] > 1).sum())
+        assert r["no_enrolment"] == int(per.enr.isna().sum())
+        assert r["clean_units"] == int(((per.g0 == per.g1) & per.enr.notna()).sum())
+        n0 = grp[grp.exp_group == 0].user_id.nunique()
+        assert r["n0"] == n0
