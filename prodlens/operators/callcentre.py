@@ -41,17 +41,25 @@ def operator_kpis(calls: DataFrame) -> DataFrame:
 
 
 def kpi_thresholds(kpis: DataFrame, rules=KPI_RULES) -> DataFrame:
-    """One cut-off per KPI: the rule's percentile over operators with a value."""
-    parts = []
-    for kpi, direction, q in rules:
-        qs = exact_quantiles(kpis, kpi, {"cutoff": q})
-        parts.append(qs.select(F.lit(kpi).alias("kpi"), F.lit(direction).alias("direction"),
-                               F.lit(float(q)).alias("percentile"), "cutoff",
-                               F.col("n").cast("bigint").alias("operators")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One cut-off per KPI: the rule's percentile over operators with a value.
+
+    The KPIs are stacked into one long column so that all cut-offs come from
+    a single distributed rank pass.
+    """
+    stack = ", ".join(f"'{k}', CAST({k} AS DOUBLE)" for k, _, _ in rules)
+    long = kpis.selectExpr(f"stack({len(rules)}, {stack}) as (kpi, value)")
+    levels = sorted({q for _, _, q in rules})
+    names = {q: f"q{i}" for i, q in enumerate(levels)}
+    qs = exact_quantiles(long, "value", {names[q]: q for q in levels}, ["kpi"])
+    spark = kpis.sparkSession
+    rule_df = spark.createDataFrame([(k, d, float(q), names[q]) for k, d, q in rules],
+                                    "kpi string, direction string, percentile double, __col string")
+    picked = F.lit(None).cast("double")
+    for q, name in names.items():
+        picked = F.when(F.col("__col") == name, F.col(name)).otherwise(picked)
+    return (F.broadcast(rule_df).join(qs, "kpi", "left")
+            .select("kpi", "direction", "percentile", picked.alias("cutoff"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("operators")))
 
 
 def flag_operators(kpis: DataFrame, thresholds: DataFrame, min_breaches: int = 2,
