@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.functions import stats
-from prodlens.functions.text import safe_div
 from prodlens.operators import funnels as fn
 from prodlens.sources.tables import load_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.operators import etl
-from prodlens.plans.common import resolve_out_dir, write_side_table
+from prodlens.plans.common import resolve_out_dir
 from prodlens.session import path_exists
 from prodlens.sources.files import read_files, write_partitions
 from prodlens.sources.tables import SCHEMAS, load_table, table_path
@@ -70,7 +70,10 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str, start: str = EVENT_START
     out = resolve_out_dir(spark, out_dir, "raw_feed_ingest")
     raw = read_files(spark, table_path(data_dir, "feed_actions"), fmt, SCHEMAS["feed_actions"])
     rows = etl.normalise_feed(raw, start, end)
-    write_side_table(rows.where(F.col("reason").isNotNull()), out, "quarantine", mode="append")
+    # Quarantined rows are partitioned by their (possibly NULL) date like the
+    # clean rows, so a rerun of a day replaces that day's quarantine too.
+    bad = rows.where(F.col("reason").isNotNull()).withColumn("event_date", F.to_date("ts"))
+    write_partitions(bad, f"{out}/quarantine", ["event_date"])
     clean = (rows.where(F.col("reason").isNull()).drop("reason")
              .select(*FEED_COLUMNS[:-1]).distinct()
              .withColumn("event_date", F.to_date("ts")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prodlens.operators import reporting as rp
 from prodlens.operators.cleaning import clean_chat, clean_feed
