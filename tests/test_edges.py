@@ -56,3 +56,30 @@ def test_proportion_test_with_no_successes(spark):
     r = ex.proportion_test(u, "ok").first()
     assert r["x0"] == 0 and r["z"] is None and r["lift"] is None
     assert u.agg(F.count("*")).first()[0] == 10
+
+
+def test_permissive_text_read_keeps_malformed_rows(spark, scratch_dir):
+    from prodlens.sources.files import CORRUPT_COLUMN, read_files
+    from pyspark.sql import types as T
+    path = f"{scratch_dir}/calls.csv"
+    # made-up rows for the test; the third line is deliberately malformed
+    with open(path, "w") as fh:
+        fh.write("1,in,30\n2,out,45\nthree,in,not-a-number\n")
+    schema = T.StructType([T.StructField("operator_id", T.LongType()),
+                           T.StructField("direction", T.StringType()),
+                           T.StructField("seconds", T.IntegerType())])
+    rows = read_files(spark, path, "csv", schema).orderBy("operator_id").collect()
+    assert len(rows) == 3
+    bad = [r for r in rows if r[CORRUPT_COLUMN] is not None]
+    assert len(bad) == 1 and bad[0]["operator_id"] is None
+
+
+def test_refreshed_days_are_read_back_with_partition_pruning(spark, sf001, scratch_dir):
+    df = pm.dashboard_slices(spark.read.parquet(f"{sf001}/feed_actions.parquet").where(
+        F.col("ts") < F.lit("2026-02-03").cast("timestamp_ntz")))
+    from prodlens.sources.files import write_partitions
+    write_partitions(df, f"{scratch_dir}/mart", ["event_date"], one_file_per_partition=True)
+    back = spark.read.parquet(f"{scratch_dir}/mart").where(F.col("event_date") == F.lit("2026-02-02").cast("date"))
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert back.select("event_date").distinct().count() == 1
