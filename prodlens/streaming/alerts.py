@@ -62,19 +62,31 @@ class AlertBatchWriter:
         self.dashboard_url, self.lookback, self.k = dashboard_url, lookback, k
 
     def __call__(self, cells: DataFrame, batch_id: int) -> None:
-        spark = cells.sparkSession
         per_bucket = cells.groupBy("bucket").agg(
             F.sum("isf").cast("double").alias("users"), F.sum("v").cast("double").alias("views"),
             F.sum("l").cast("double").alias("likes"), F.sum("m").cast("double").alias("messages"))
         per_bucket.write.mode("overwrite").parquet(f"{self.out}/series/batch_id={int(batch_id)}")
-        series_path = f"{self.out}/series"
-        stored = spark.read.parquet(series_path).drop("batch_id")
+        self.rate(cells.sparkSession, batch_id)
+
+    def rate(self, spark: SparkSession, batch_id: int, closed_until: str | None = None) -> None:
+        """Rate every closed bucket and write the alert snapshot of ``batch_id``.
+
+        Closed buckets run up to the last stored bucket, or up to the last
+        bucket ending at ``closed_until`` (a watermark) when that is later,
+        so trailing empty buckets are rated as zeros.
+        """
+        stored = spark.read.parquet(f"{self.out}/series").drop("batch_id")
         last = stored.agg(F.max("bucket").alias("hi")).first()["hi"]
         if last is None:
             return
         step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.minutes))
-        cal = (spark.range(1).select(F.explode(F.sequence(
-            F.to_timestamp_ntz(F.lit(self.start)), F.lit(last).cast("timestamp_ntz"), step)).alias("bucket")))
+        hi = F.lit(last).cast("timestamp_ntz")
+        if closed_until is not None:
+            limit = F.to_timestamp_ntz(F.lit(closed_until)) - step
+            aligned = F.window(limit, f"{self.minutes} minutes")["start"].cast("timestamp_ntz")
+            hi = F.greatest(hi, aligned)
+        cal = spark.range(1).select(F.explode(F.sequence(
+            F.to_timestamp_ntz(F.lit(self.start)), hi, step)).alias("bucket"))
         g = cal.join(stored, "bucket", "left")
         for m in ("users", "views", "likes", "messages"):
             g = g.withColumn(m, F.coalesce(F.col(m), F.lit(0.0)))
@@ -119,4 +131,9 @@ def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
          .foreachBatch(writer).option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    progress = q.lastProgress or {}
+    watermark = (progress.get("eventTime") or {}).get("watermark")
+    if watermark and path_exists(spark, f"{out}/series"):
+        # Buckets ending at the final watermark are closed even when empty.
+        writer.rate(spark, int(progress["batchId"]), watermark.replace("T", " ").rstrip("Z"))
     return latest_alerts(spark, out).select("metric", "bucket", "value", "lower", "upper")

@@ -151,3 +151,27 @@ def test_stream_alerts_restart_matches_single_run(spark, sf001, split_tables, sc
     assert resumed == single
     box = spark.read.parquet(f"{out}/outbox")
     assert box.count() == box.select("message_id").distinct().count()
+
+
+def test_stream_alerts_rate_trailing_empty_buckets(spark, scratch_dir):
+    """An outage right before the watermark is still rated (made-up rows)."""
+    import datetime as dt
+
+    from prodlens.sources.tables import SCHEMAS
+    start = dt.datetime(2026, 2, 1)
+    feed_rows = []
+    for b in range(192):
+        t = start + dt.timedelta(minutes=15 * b)
+        for u in range(3):
+            feed_rows.append((u, 1, "view", t, "ios", "ads", "X", None, None, None))
+    gap_start = start + dt.timedelta(minutes=15 * 192)
+    feed_rows.append((9, 1, "view", gap_start + dt.timedelta(hours=80), "ios", "ads", "X", None, None, None))
+    chat_rows = [(1, 2, start, "ios", "ads", "X", None, None, None)]
+    feed_dir, chat_dir = f"{scratch_dir}/feed", f"{scratch_dir}/chat"
+    spark.createDataFrame(feed_rows, SCHEMAS["feed_actions"]).coalesce(1).write.parquet(feed_dir)
+    spark.createDataFrame(chat_rows, SCHEMAS["chat_messages"]).coalesce(1).write.parquet(chat_dir)
+    got = stream_alerts.streaming_metric_alerts(spark, "unused", out_dir=f"{scratch_dir}/alerts",
+                                                feed_path=feed_dir, chat_path=chat_dir)
+    views = {r["bucket"]: r for r in got.where("metric = 'views'").collect()}
+    assert gap_start in views
+    assert views[gap_start]["value"] == 0.0
