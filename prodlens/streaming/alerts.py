@@ -134,6 +134,14 @@ def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     progress = q.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
     if watermark and path_exists(spark, f"{out}/series"):
-        # Buckets ending at the final watermark are closed even when empty.
-        writer.rate(spark, int(progress["batchId"]), watermark.replace("T", " ").rstrip("Z"))
+        # Buckets ending at the final watermark are closed even when empty;
+        # re-rate only when such buckets lie beyond the last stored one.
+        import datetime as dt
+        wm = dt.datetime.fromisoformat(watermark.rstrip("Z"))
+        epoch = dt.datetime(1970, 1, 1)
+        step = dt.timedelta(minutes=minutes)
+        last_closed = epoch + ((wm - step - epoch) // step) * step
+        stored = spark.read.parquet(f"{out}/series").agg(F.max("bucket")).first()[0]
+        if stored is not None and last_closed > stored:
+            writer.rate(spark, int(progress["batchId"]), wm.isoformat(sep=" "))
     return latest_alerts(spark, out).select("metric", "bucket", "value", "lower", "upper")
