@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # coalescing, skew-join splitting and broadcast conversion) and Arrow transfer
@@ -59,6 +59,18 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to the shared folder once and read it from there.
+
+    This cuts the lineage like a checkpoint: what is read again is the same on every
+    read, whatever executor is lost. Unlike a checkpoint it makes no claim on how the
+    rows are partitioned, so later joins never rely on the partitions of an earlier plan.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can inspect a local path."""
     if path.startswith("file://"):
@@ -76,5 +88,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "new_output_dir",
+__all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "new_output_dir", "materialize",
            "local_path", "path_exists"]
