@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodlens.session import materialize
+
 #: Cells hold named categories only; all others of a dimension count as one.
 OTHER = "(other)"
 #: Rakings over all dimensions between two looks at the error.
@@ -45,7 +47,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], tolerance: floa
         for d in [*targets] * SWEEPS:
             fitted = fitted.withColumn("weight", F.coalesce(F.try_divide(
                 F.col("weight") * F.col(f"target_{d}"), F.sum("weight").over(Window.partitionBy(d))), F.lit(0.0)))
-        fitted = fitted.checkpoint()
+        fitted = materialize(fitted)
         off = [F.max(F.abs(F.col(f"sum_{d}") - F.col(f"target_{d}"))) for d in targets]
         error = fitted.withColumns({f"sum_{d}": F.sum("weight").over(Window.partitionBy(d)) for d in targets}).select(
             F.greatest(*off, F.lit(0.0))).first()[0]

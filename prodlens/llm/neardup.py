@@ -12,16 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.llm.graph import components
 from prodlens.llm.words import LETTERS, Words, join_hashes, mix, split_words, text_parts, whole_windows, window_hashes
+from prodlens.session import materialize
 
 SHINGLE = 5
 SIMILAR = 0.8
 #: Texts with similarity 0.8 share at least one of the buckets with a chance of 0.9994.
 BANDS, DRAWS = 14, 4
+#: Members of each bucket that all others are compared with.
+LEADS = 8
 #: Document frequencies are counted by hash in so many counters, in segments.
 COUNTERS, SEGMENT = 1 << 20, 1 << 14
 #: Bytes of text whose draws are made together; their arrays stay in the processor's cache.
@@ -166,39 +169,37 @@ def verified(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}, similarity double")
 
 
-def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR, rounds: int = 2) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
     """``key`` and ``class_id``, the smallest key of the document's class, for every document.
 
     Documents are in one class if a chain of texts with a weighted Jaccard similarity of at
     least ``least`` connects them. Equal word sequences are compared once. Buckets are
-    never expanded into all pairs: in each round every bucket compares one member with
-    those of other classes, and at last one member of each class that is left does so.
+    never expanded into all pairs: every member is compared with the ``LEADS`` members of
+    its bucket that have the most neighbours, unless it is in their class already. That is
+    complete for buckets of up to ``LEADS`` + 1 texts; in larger ones a link is missed only
+    if nothing else, in any bucket, connects its two texts.
     Null texts and texts without words are alike to nothing; rows without key are left out.
     """
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(texts))
-    sketches = sketch(texts.where("text is not null"), idf).checkpoint()
-    first = sketches.groupBy("content").agg(F.min("id").alias("first"), F.min_by("buckets", "id").alias("buckets")).checkpoint()
+    sketches = materialize(sketch(texts.where("text is not null"), idf))
+    first = materialize(sketches.groupBy("content").agg(F.min("id").alias("first"), F.min_by("buckets", "id").alias("buckets")))
     placed = first.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = placed.join(shared, "bucket").checkpoint()
-    texts = texts.join(members.select("id").distinct(), "id").checkpoint()
-    labels = texts.select("id", F.col("id").alias("label")).checkpoint()
-    tested = None
-    for turn in range(rounds + 1):
-        labelled = members.join(labels, "id")
-        mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                               F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "label")).alias("lead")).where("low < high")
-        leads = mixed.select("bucket", F.col("lead.id").alias("lead"), F.col("lead.label").alias("lead_label"))
-        if turn == rounds:
-            leads = labelled.join(mixed.select("bucket"), "bucket").groupBy("bucket", F.col("label").alias("lead_label")).agg(F.min("id").alias("lead"))
-        pairs = labelled.join(leads, "bucket").where("label <> lead_label").select(
-            F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        pairs = (pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs).checkpoint()
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(placed.join(shared, "bucket"))
+    # The text that others were copied from shares more buckets than each copy does.
+    central = members.groupBy("id").agg(F.sum("size").alias("links"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("links"), "id"))
+    leads = materialize(members.join(central, "id").select("bucket", F.col("id").alias("lead"), rank.alias("rank")).where(F.col("rank") <= LEADS))
+    texts = materialize(texts.join(members.select("id").distinct(), "id"))
+    labels = materialize(texts.select("id", F.col("id").alias("label")))
+    for turn in (F.col("rank") == 1, F.col("rank") > 1):
+        labelled, leading = members.select("id", "bucket").join(labels, "id"), leads.where(turn).join(labels.toDF("lead", "lead_label"), "lead")
+        pairs = materialize(labelled.join(leading, "bucket").where("label <> lead_label").select(
+            F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
         links = verified(pairs, texts, idf, least).select("a", "b")
         named = links.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-        labels = labels.join(components(named).toDF("label", "root"), "label", "left").select("id", F.coalesce("root", "label").alias("label")).checkpoint()
-        tested = pairs if tested is None else tested.unionByName(pairs)
+        labels = materialize(labels.join(components(named).toDF("label", "root"), "label", "left").select("id", F.coalesce("root", "label").alias("label")))
     classes = first.select("content", "first").join(labels.toDF("first", "label"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
     found = sketches.select("id", "content").join(classes, "content").select("id", "class_id")
     return docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("id")).join(found, "id", "left").select(

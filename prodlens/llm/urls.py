@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodlens.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,10 +66,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Filter]:
     cascade = [build_filter(listed, n, min(0.5, n / (math.sqrt(2) * total)), 1)]
     # Only keys that the first filter lets through go on: about as many as are listed.
     others = universe.where(cascade[0].holds(F.col("key"))).distinct().join(listed, "key", "left_anti")
-    mine, theirs = listed, others.checkpoint()
+    mine, theirs = listed, materialize(others)
     while left := theirs.count():
         cascade.append(build_filter(theirs, left, 0.5, len(cascade) + 1))
-        mine, theirs = theirs, mine.where(cascade[-1].holds(F.col("key"))).checkpoint()
+        mine, theirs = theirs, materialize(mine.where(cascade[-1].holds(F.col("key"))))
     return cascade
 
 

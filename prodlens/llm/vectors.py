@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodlens.session import materialize
+
 #: Vectors with a component of this size or more, after scaling, take no part.
 LARGEST = 1 << 24
 #: Cells of each component.
@@ -119,14 +121,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str =
     non-finite or huge component take no part; a shorter vector counts as filled up with
     zeros. Equal vectors are searched once and for once, however many rows share them.
     """
-    rows = vectors.select(F.col(f"`{key}`").cast("long").alias("key"), scaled(F.col(f"`{embedding}`"), scale).alias("vector"),
-                          F.coalesce(is_query, F.lit(False)).alias("asks")).where("key is not null and vector is not null").checkpoint()
+    rows = materialize(vectors.select(F.col(f"`{key}`").cast("long").alias("key"), scaled(F.col(f"`{embedding}`"), scale).alias("vector"),
+                          F.coalesce(is_query, F.lit(False)).alias("asks")).where("key is not null and vector is not null"))
     # Of equal vectors, only the first k + 1 can be among the results of any query.
     first = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
-    shared = rows.withColumn("place", first).where(F.col("place") <= k + 1).groupBy("vector").agg(
-        F.sort_array(F.collect_list("key")).alias("keys")).withColumn("key", F.get("keys", F.lit(0))).checkpoint()
-    asked = rows.where("asks").groupBy("vector").agg(F.min("key").alias("query")).checkpoint()
-    open_pairs = candidates(shared, asked, k + 1).checkpoint()
+    shared = materialize(rows.withColumn("place", first).where(F.col("place") <= k + 1).groupBy("vector").agg(
+        F.sort_array(F.collect_list("key")).alias("keys")).withColumn("key", F.get("keys", F.lit(0))))
+    asked = materialize(rows.where("asks").groupBy("vector").agg(F.min("key").alias("query")))
+    open_pairs = materialize(candidates(shared, asked, k + 1))
 
     def read_exact(pairs: DataFrame) -> DataFrame:
         product = F.aggregate(F.zip_with("vector", "other", lambda a, b: F.coalesce(a.cast("long") * b, F.lit(0).cast("long"))),
@@ -135,7 +137,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, *, key: str =
             "query", "key", "keys", product.alias("score"))
 
     ahead = best(open_pairs, "high", k + 1)
-    sure = read_exact(ahead).checkpoint()
+    sure = materialize(read_exact(ahead))
     kth = sure.groupBy("query").agg(F.min("score").alias("kth"))
     rest = open_pairs.join(ahead.select("query", "key"), ["query", "key"], "left_anti").join(kth, "query").where("high >= kth")
     found = sure.unionByName(read_exact(rest.select("query", "key"))).select("query", F.explode("keys").alias("key"), "score")
