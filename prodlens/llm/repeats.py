@@ -77,7 +77,7 @@ def repeated(texts: DataFrame, select: Callable[[Words, np.ndarray, int], tuple[
     ``texts`` has ``key``, ``text`` and, where places were marked before, ``at``. Hashes are
     packed into binary rows by hash range. What a task holds twice is settled there, and
     one copy goes on as witness, so a passage in a third of all documents costs its
-    receiving task one hash for each sending task.
+    receiving task one hash for each sending task. What is found goes back by text.
     """
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "keys", "places", "hashes"]
@@ -135,16 +135,30 @@ def repeated(texts: DataFrame, select: Callable[[Words, np.ndarray, int], tuple[
         found = found[place[found] != NOWHERE]
         key = np.concatenate([key[found], *(k for k, _ in sure)])
         place = np.concatenate([place[found], *(p for _, p in sure)])
+        owner = key.view(np.uint64) % np.uint64(buckets)
+        order = np.argsort(owner, kind="stable")
+        edges = np.searchsorted(owner[order], np.arange(buckets + 1))
+        parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(edges[:-1], edges[1:])) if i < j]
+        yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()), *(
+            pa.array([x[some].tobytes() for _, some in parts], pa.binary()) for x in (key, place))], names[:3])
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = [(np.frombuffer(k.as_buffer(), np.int64), np.frombuffer(p.as_buffer(), np.uint32))
+                  for batch in batches for k, p in zip(batch.column(1), batch.column(2))]
+        if not packed:
+            return
+        key, place = (np.concatenate(x) for x in zip(*packed))
         order = np.argsort(key, kind="stable")
         key, place = key[order], place[order].astype(np.int32)
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-        for lo in range(0, len(first), 10_000):
-            part = np.r_[first, len(key)][lo:lo + 10_001]
+        first = np.r_[np.flatnonzero(np.r_[True, key[1:] != key[:-1]]), len(key)]
+        for lo in range(0, len(first) - 1, 10_000):
+            part = first[lo:lo + 10_001]
             lists = pa.ListArray.from_arrays(pa.array((part - part[0]).astype(np.int32)), pa.array(place[part[0]:part[-1]]))
             yield pa.RecordBatch.from_arrays([pa.array(key[part[:-1]]), lists], ["key", "at"])
 
-    return texts.mapInArrow(read, "bucket long, keys binary, places binary, hashes binary").repartition("bucket").mapInArrow(
-        compare, "key long, at array<int>").groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at"))
+    sent = texts.mapInArrow(read, "bucket long, keys binary, places binary, hashes binary").repartition("bucket")
+    found = sent.mapInArrow(compare, "bucket long, keys binary, places binary").repartition("bucket")
+    return found.mapInArrow(collect, "key long, at array<int>")
 
 
 def cut(data: np.ndarray, offsets: np.ndarray, words: Words, kept: np.ndarray, whole_gaps: bool) -> list[bytes]:
