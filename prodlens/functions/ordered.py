@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodlens.session import materialize
+
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
                partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, F.col(key), F.col(ts)).withColumn("__pid", F.spark_partition_id())
+    # Written once, so that all branches below see the same (sampled) ranges.
+    r = materialize(df.repartitionByRange(n, F.col(key), F.col(ts)).withColumn("__pid", F.spark_partition_id()), "ranges")
     w = Window.partitionBy(key, "__pid").orderBy(ts)
     r = r.withColumn("__prev", F.lag(ts).over(w))
     bounds = r.groupBy(key, "__pid").agg(F.max(ts).alias("__last"))
@@ -34,8 +37,9 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
     gap_us = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
     r = r.withColumn("__start", F.when(prev.isNull() | (gap_us >= int(gap_seconds * 1e6)), 1)
                      .otherwise(0))
+    # A range frame, as rows with equal timestamps may be sorted differently this time.
     r = r.withColumn("__local", F.sum("__start").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     starts = r.groupBy(key, "__pid").agg(F.sum("__start").alias("__s"))
     starts = starts.withColumn("__off", F.coalesce(F.sum("__s").over(
         wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("__s")

@@ -15,9 +15,9 @@ def step_times(events: DataFrame, entity: list[str], steps: list[str], step_col:
 
     Step 1 is the earliest event of step 1 (at or after ``start_col`` when
     given); step k is the earliest event of step k strictly after step k - 1,
-    and no later than step 1 + ``within_seconds`` when given. Each step is one
-    join of that step's events to the previous step's times followed by a
-    partially aggregated ``min``, so no entity's history is ever sorted in
+    and no later than step 1 + ``within_seconds`` when given. Each step joins
+    its events to the times reached so far and takes a partially aggregated
+    ``min``: one more scan per step, and no entity's history is ever sorted in
     one task.
     """
     ev = events.select(*entity, F.col(step_col).alias("__step"), F.col(ts).alias("__ts"),
@@ -27,15 +27,13 @@ def step_times(events: DataFrame, entity: list[str], steps: list[str], step_col:
         first = first.where(F.col("__ts") >= F.col("__start"))
     reached = first.groupBy(*entity).agg(F.min("__ts").alias("t1"))
     for k, step in enumerate(steps[1:], start=2):
-        prev = f"t{k - 1}"
+        prev = F.col(f"t{k - 1}")
         cur = ev.where(F.col("__step") == step).select(*entity, "__ts")
-        cond = reached.select(*entity, prev, "t1").where(F.col(prev).isNotNull())
-        j = cur.join(cond, entity).where(F.col("__ts") > F.col(prev))
+        counts = F.col("__ts") > prev
         if within_seconds is not None:
-            limit = F.col("t1") + F.make_dt_interval(secs=F.lit(float(within_seconds)))
-            j = j.where(F.col("__ts") <= limit)
-        nxt = j.groupBy(*entity).agg(F.min("__ts").alias(f"t{k}"))
-        reached = reached.join(nxt, entity, "left")
+            counts &= F.col("__ts") <= F.col("t1") + F.make_dt_interval(secs=F.lit(float(within_seconds)))
+        reached = reached.join(cur, entity, "left").groupBy(*entity, *[f"t{i}" for i in range(1, k)]).agg(
+            F.min(F.when(counts, F.col("__ts"))).alias(f"t{k}"))
     return reached
 
 

@@ -40,34 +40,20 @@ def active_users(feed: DataFrame, grains=GRAINS, by: str = "country") -> DataFra
         "active_users")
 
 
-def approx_active_users(feed: DataFrame, by: str = "country", rsd: float = 0.01,
-                        exact_below: int = 200) -> DataFrame:
-    """Approximate daily active users per ``by`` value and 'all' (HyperLogLog++).
+def approx_active_users(feed: DataFrame, by: str = "country", lg_entries: int = 14) -> DataFrame:
+    """Approximate daily active users per ``by`` value and 'all' (theta sketches).
 
-    Groups whose estimate is small are recounted exactly from their own rows
-    only, so small groups are exact while large ones cost one sketch each.
+    A sketch keeps up to 2^``lg_entries`` hashed ids: it counts exactly until it is
+    full and then within about 1%, under one rule for groups of every size.
     """
     rows = feed.select(F.to_date("ts").alias("day"), by, "user_id")
-    est = (rows.rollup("day", by)
-           .agg(F.approx_count_distinct("user_id", rsd).alias("dau"),
-                F.grouping_id("day", by).alias("gid"))
-           .where(F.col("gid").isin(0, 1)))
-    small = est.where(F.col("dau") < exact_below)
-    small_pairs = small.where(F.col("gid") == 0).select("day", by)
-    small_days = small.where(F.col("gid") == 1).select("day")
-    exact_pairs = (rows.join(small_pairs, ["day", by], "left_semi")
-                   .groupBy("day", by).agg(F.countDistinct("user_id").alias("exact"))
-                   .withColumn("gid", F.lit(0)))
-    exact_days = (rows.join(small_days, "day", "left_semi")
-                  .groupBy("day").agg(F.countDistinct("user_id").alias("exact"))
-                  .withColumn(by, F.lit(None).cast("string")).withColumn("gid", F.lit(1)))
-    exact = exact_pairs.unionByName(exact_days)
-    out = est.join(exact, (est["day"] == exact["day"]) & (est["gid"] == exact["gid"])
-                   & est[by].eqNullSafe(exact[by]), "left")
-    return out.select(
-        est["day"].alias("day"),
-        F.when(est["gid"] == 1, F.lit("all")).otherwise(est[by]).alias(by),
-        F.coalesce(exact["exact"], est["dau"]).cast("bigint").alias("dau"))
+    sketches = (rows.rollup("day", by)
+                .agg(F.theta_sketch_agg("user_id", lg_entries).alias("users"),
+                     F.grouping_id("day", by).alias("gid"))
+                .where(F.col("gid").isin(0, 1)))
+    return sketches.select(
+        "day", F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.col(by)).alias(by),
+        F.theta_sketch_estimate("users").cast("bigint").alias("dau"))
 
 
 def rolling_audience(feed: DataFrame, windows=(7, 30)) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prodlens.operators import etl
 from prodlens.plans.common import resolve_out_dir
 from prodlens.session import path_exists
-from prodlens.sources.files import read_files, write_partitions
+from prodlens.sources.files import read_files, with_day_markers, write_partitions
 from prodlens.sources.tables import SCHEMAS, load_table, table_path
 
 EVENT_START = "2026-02-01"
@@ -34,8 +34,8 @@ def load_slices(spark: SparkSession, data_dir: str, start: str, end: str, target
     users = load_table(spark, data_dir, "app_users")
     slices = etl.feed_messenger_slices(feed, chat, users, start, end)
     # One day's slices are a few rows per dimension value, so one file per day.
-    write_partitions(slices, target, ["event_date"], one_file_per_partition=True)
-    back = spark.read.parquet(target).where(
+    write_partitions(with_day_markers(slices, start, end), target, ["event_date"], one_file_per_partition=True)
+    back = spark.read.parquet(target).where(F.col("dimension").isNotNull()).where(
         (F.col("event_date") >= F.to_date(F.lit(start))) & (F.col("event_date") < F.to_date(F.lit(end))))
     return back.select(*SLICE_COLUMNS)
 
@@ -73,12 +73,13 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str, start: str = EVENT_START
     # Quarantined rows are partitioned by their (possibly NULL) date like the
     # clean rows, so a rerun of a day replaces that day's quarantine too.
     bad = rows.where(F.col("reason").isNotNull()).withColumn("event_date", F.to_date("ts"))
-    write_partitions(bad, f"{out}/quarantine", ["event_date"])
+    write_partitions(with_day_markers(bad, start, end).hint("rebalance", "event_date"), f"{out}/quarantine", ["event_date"])
     clean = (rows.where(F.col("reason").isNull()).drop("reason")
              .select(*FEED_COLUMNS[:-1]).distinct()
              .withColumn("event_date", F.to_date("ts")))
-    write_partitions(clean, f"{out}/clean", ["event_date"])
-    return spark.read.parquet(f"{out}/clean").select(*FEED_COLUMNS)
+    # Rebalancing splits large days over several files and gathers small ones into one.
+    write_partitions(with_day_markers(clean, start, end).hint("rebalance", "event_date"), f"{out}/clean", ["event_date"])
+    return spark.read.parquet(f"{out}/clean").where(F.col("user_id").isNotNull()).select(*FEED_COLUMNS)
 
 
 def latest_user_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -166,6 +166,7 @@ def experiment_by_segment(spark: SparkSession, data_dir: str,
                                    F.count_if(F.col("exp_group") == 1).alias("n_treatment"))
     r = ex.t_test(lin, "l", by=keys).join(sizes, keys)
     r = stats.adjust_pvalues(r, "p", "bh", out="p_bh")
+    r = r.withColumn("diff", F.when((F.col("n_control") >= 2) & (F.col("n_treatment") >= 2), F.col("diff")))
     return r.select("dimension", "value", "n_control", "n_treatment", "diff", "t", "df", "p", "p_bh")
 
 

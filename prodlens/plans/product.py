@@ -115,9 +115,9 @@ def dashboard_mart_refresh(spark: SparkSession, data_dir: str, start: str = EVEN
         & (F.col("ts") < F.to_timestamp_ntz(F.lit(end))))
     mart = pm.dashboard_slices(clean_feed(feed))
     path = resolve_out_dir(spark, target, "dashboard_mart")
-    from prodlens.sources.files import write_partitions
+    from prodlens.sources.files import with_day_markers, write_partitions
     # A day of the mart has one row per slice value, so one file per day.
-    write_partitions(mart, path, ["event_date"], one_file_per_partition=True)
-    back = spark.read.parquet(path).where(
+    write_partitions(with_day_markers(mart, start, end), path, ["event_date"], one_file_per_partition=True)
+    back = spark.read.parquet(path).where(F.col("slice_type").isNotNull()).where(
         (F.col("event_date") >= F.to_date(F.lit(start))) & (F.col("event_date") < F.to_date(F.lit(end))))
     return back.select("event_date", "slice_type", "slice_value", "users", "views", "likes", "ctr")

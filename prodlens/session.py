@@ -40,14 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder under the SQL warehouse is used and made the
-    checkpoint folder, so lineage cuts and outputs land in the same place.
+    When neither is set, a local session uses a folder under its SQL warehouse and
+    makes it the checkpoint folder. On a cluster that folder could lie on each
+    machine's own disk, so there a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = path.get() if path.isDefined() else None
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = warehouse.rstrip("/") + "/_prodlens_checkpoints"
         spark.sparkContext.setCheckpointDir(path)

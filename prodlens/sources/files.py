@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -24,6 +25,19 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     return reader.schema(schema).load(path)
 
 
+def with_day_markers(df: DataFrame, start: str, end: str, day: str = "event_date") -> DataFrame:
+    """Add one row for each day of [start, end) that is null but for ``day``.
+
+    Dynamic overwrite replaces only partitions that get rows. With a marker every
+    loaded day gets one, so a rerun also empties a day whose rows are gone. Readers
+    leave markers out by a column that is never null in real rows.
+    """
+    days = df.sparkSession.range(1).select(F.explode(F.sequence(
+        F.to_date(F.lit(start)), F.date_sub(F.to_date(F.lit(end)), 1))).alias(day)).where(
+        F.lit(start) < F.lit(end))
+    return df.unionByName(days, allowMissingColumns=True)
+
+
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",
                      one_file_per_partition: bool = False) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions present.

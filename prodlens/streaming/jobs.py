@@ -55,9 +55,13 @@ def _dedup(stream: DataFrame, lateness: str) -> DataFrame:
 
 def active_users_stream(feed: DataFrame, chat: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per hour and user: whether they used the feed and sent a message."""
-    f = feed.select("user_id", "event_time", F.lit(1).alias("f"), F.lit(0).alias("m"))
-    m = chat.select("user_id", "event_time", F.lit(0).alias("f"), F.lit(1).alias("m"))
-    u = f.unionByName(m).withWatermark("event_time", lateness)
+    # A watermark on each stream: the union then waits for the slower one, so a stream
+    # that lags behind the other loses no rows.
+    f = feed.withWatermark("event_time", lateness).select(
+        "user_id", "event_time", F.lit(1).alias("f"), F.lit(0).alias("m"))
+    m = chat.withWatermark("event_time", lateness).select(
+        "user_id", "event_time", F.lit(0).alias("f"), F.lit(1).alias("m"))
+    u = f.unionByName(m)
     agg = u.groupBy(F.window("event_time", "1 hour"), "user_id").agg(
         F.max("f").alias("f"), F.max("m").alias("m"))
     return agg.select(instant_to_ntz(F.col("window.start")).alias("hour"), "user_id", "f", "m")
