@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodlens.session import materialize
+from prodlens.functions.ranges import fixed_ranges
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
@@ -23,10 +23,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
     ``gap_seconds`` after the key's previous row (rows with equal timestamps
     stay together). Returns the input columns plus ``session_seq``.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Written once, so that all branches below see the same (sampled) ranges.
-    r = materialize(df.repartitionByRange(n, F.col(key), F.col(ts)).withColumn("__pid", F.spark_partition_id()), "ranges")
+    r = fixed_ranges(df, [key, ts], partitions)
     w = Window.partitionBy(key, "__pid").orderBy(ts)
     r = r.withColumn("__prev", F.lag(ts).over(w))
     bounds = r.groupBy(key, "__pid").agg(F.max(ts).alias("__last"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodlens.operators import etl
 from prodlens.plans.common import resolve_out_dir
-from prodlens.session import path_exists
+from prodlens.session import materialize, path_exists
 from prodlens.sources.files import read_files, with_day_markers, write_partitions
 from prodlens.sources.tables import SCHEMAS, load_table, table_path
 
@@ -32,7 +32,7 @@ def load_slices(spark: SparkSession, data_dir: str, start: str, end: str, target
     feed = load_table(spark, data_dir, "feed_actions")
     chat = load_table(spark, data_dir, "chat_messages")
     users = load_table(spark, data_dir, "app_users")
-    slices = etl.feed_messenger_slices(feed, chat, users, start, end)
+    slices = materialize(etl.feed_messenger_slices(feed, chat, users, start, end), "slices")
     # One day's slices are a few rows per dimension value, so one file per day.
     write_partitions(with_day_markers(slices, start, end), target, ["event_date"], one_file_per_partition=True)
     back = spark.read.parquet(target).where(F.col("dimension").isNotNull()).where(

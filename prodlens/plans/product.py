@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prodlens.operators import product as pm
 from prodlens.operators.cleaning import clean_chat, clean_feed, latest_profiles, profile_quality as _pq
 from prodlens.plans.common import resolve_out_dir
+from prodlens.session import materialize
 from prodlens.sources.tables import load_table
 
 EVENT_START = "2026-02-01"
@@ -113,7 +114,7 @@ def dashboard_mart_refresh(spark: SparkSession, data_dir: str, start: str = EVEN
     feed = load_table(spark, data_dir, "feed_actions").where(
         (F.col("ts") >= F.to_timestamp_ntz(F.lit(start)))
         & (F.col("ts") < F.to_timestamp_ntz(F.lit(end))))
-    mart = pm.dashboard_slices(clean_feed(feed))
+    mart = materialize(pm.dashboard_slices(clean_feed(feed)), "mart")
     path = resolve_out_dir(spark, target, "dashboard_mart")
     from prodlens.sources.files import with_day_markers, write_partitions
     # A day of the mart has one row per slice value, so one file per day.

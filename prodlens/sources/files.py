@@ -26,16 +26,17 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
 
 
 def with_day_markers(df: DataFrame, start: str, end: str, day: str = "event_date") -> DataFrame:
-    """Add one row for each day of [start, end) that is null but for ``day``.
+    """Add a row, null but for ``day``, for each day of [start, end) without rows.
 
-    Dynamic overwrite replaces only partitions that get rows. With a marker every
-    loaded day gets one, so a rerun also empties a day whose rows are gone. Readers
-    leave markers out by a column that is never null in real rows.
+    Dynamic overwrite replaces only partitions that get rows. The marker makes a rerun
+    also replace a day whose rows are gone. Readers leave markers out by a column that is
+    never null in real rows. The days are found in a pass of their own over ``df``.
     """
     days = df.sparkSession.range(1).select(F.explode(F.sequence(
         F.to_date(F.lit(start)), F.date_sub(F.to_date(F.lit(end)), 1))).alias(day)).where(
         F.lit(start) < F.lit(end))
-    return df.unionByName(days, allowMissingColumns=True)
+    empty = days.join(df.select(day).distinct(), day, "left_anti")
+    return df.unionByName(empty, allowMissingColumns=True)
 
 
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",

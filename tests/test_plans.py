@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from prodlens.functions import ranges
 from prodlens.plans import alerts, app_study, experiments, product, reports
 
 
@@ -27,9 +28,14 @@ def test_columns_are_pruned(spark, sf001):
         assert set(f.split(":")[0] for f in schema.split(",")) <= {"user_id", "ts", "country"}
 
 
-def test_sessions_and_ranks_are_range_partitioned(spark, sf001):
-    assert "rangepartitioning(user_id" in _plan(product.sessionize(spark, sf001))
-    assert "rangepartitioning(" in _plan(experiments.mann_whitney(spark, sf001))
+def test_sessions_and_ranks_are_range_partitioned(spark, sf001, monkeypatch):
+    # Ranges are written before they are used, so their plan is taken where they are written.
+    written, write = [], ranges.materialize
+    monkeypatch.setattr(ranges, "materialize", lambda df, name: written.append(_plan(df)) or write(df, name))
+    product.sessionize(spark, sf001)
+    assert len(written) == 1 and "rangepartitioning(user_id" in written.pop()
+    experiments.mann_whitney(spark, sf001)
+    assert len(written) == 1 and "rangepartitioning(" in written.pop()
 
 
 def test_daily_top_posts_spread_each_day_over_hash_slices(spark, sf001):
