@@ -14,7 +14,8 @@ from prodlens.llm.jobs import mixed, read
 from prodlens.session import new_output_dir
 
 #: Documents whose likeliest language is less likely than this are in none that the model knows.
-LEAST_SURE = 0.5
+#: Clean texts of a few words, and texts in two languages, lie around one half.
+LEAST_SURE = 0.35
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
