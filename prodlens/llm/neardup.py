@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.llm.graph import components
@@ -23,8 +23,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: Texts with similarity 0.8 share at least one of the buckets with a chance of 0.9994.
 BANDS, DRAWS = 14, 4
-#: Members of each bucket that all others are compared with.
-LEADS = 8
+#: Characters of a bucket's texts that are compared with another such block at once, and what a text counts at least.
+BLOCK, LEAST_LOAD = 1 << 20, 2000
 #: Document frequencies are counted by hash in so many counters, in segments.
 COUNTERS, SEGMENT = 1 << 20, 1 << 14
 #: Bytes of text whose draws are made together; their arrays stay in the processor's cache.
@@ -101,9 +101,10 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + np.minimum(table.ravel(), total)))).astype(np.float32)
 
 
-def band_hashes(values: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One hash per band for every text; ``first`` is where each text's shingles start."""
+def sample(values: np.ndarray, weights: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per band and one byte per draw for every text; ``first`` is where each text's shingles start."""
     log_weight, out = np.log(weights).astype(np.float32), np.zeros((len(first), BANDS), np.uint64)
+    draws = np.empty((len(first), BANDS * DRAWS), np.uint8)
     for k in range(BANDS * DRAWS):
         x = (values + np.uint64(2 * k + 1)) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -114,13 +115,14 @@ def band_hashes(values: np.ndarray, weights: np.ndarray, first: np.ndarray) -> n
         order = LOG_GAMMA[bits[:, 1]] - r * (level - shift + 1) + np.float32(64)
         # The smallest value wins; its shingle and level, hashed, are the draw.
         draw = (order.view(np.uint32).astype(np.uint64) << np.uint64(32)) | ((x >> np.uint64(32)) ^ level.astype(np.int32).view(np.uint32))
-        band = k // DRAWS
-        out[:, band] = join_hashes(out[:, band] + np.uint64(band + 1), np.minimum.reduceat(draw, first))
-    return out.view(np.int64)
+        band, drawn = k // DRAWS, np.minimum.reduceat(draw, first)
+        out[:, band] = join_hashes(out[:, band] + np.uint64(band + 1), drawn)
+        draws[:, k] = drawn & np.uint64(255)
+    return out.view(np.int64), draws
 
 
 def sketch(texts: DataFrame, idf) -> DataFrame:
-    """``id``, ``content`` (equal for equal word sequences) and ``buckets`` of every text with words."""
+    """``id``, ``content`` (equal for equal word sequences), ``buckets`` and ``draws`` of every text with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,15 +132,15 @@ def sketch(texts: DataFrame, idf) -> DataFrame:
                 if not len(some):
                     continue
                 values, counts, bounds = shingles(words)
-                bands = band_hashes(values, weigh(values, counts, idf.value), bounds[:-1][some])
+                bands, draws = sample(values, weigh(values, counts, idf.value), bounds[:-1][some])
                 place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
                 content = [np.add.reduceat(mix(words.hashes + salt * place.astype(np.uint64)), words.bounds[:-1][some]).view(np.int64)
                            for salt in (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + some)), pa.StructArray.from_arrays([pa.array(c) for c in content], ["x", "y"]), lists],
-                                                 ["id", "content", "buckets"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + some)), pa.StructArray.from_arrays([pa.array(c) for c in content], ["x", "y"]), lists,
+                                                  pa.array([d.tobytes() for d in draws], pa.binary())], ["id", "content", "buckets", "draws"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, content struct<x: long, y: long>, buckets array<long>")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, content struct<x: long, y: long>, buckets array<long>, draws binary")
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -149,55 +151,117 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full texts are similar enough, with their similarity."""
+def weighed(column: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted shingles and weights of every text."""
+    for _, _, data, offsets in text_parts(column):
+        values, counts, bounds = shingles(split_words(data, offsets, LETTERS))
+        weights = weigh(values, counts, idf)
+        yield from ((values[i:j], weights[i:j]) for i, j in zip(bounds[:-1], bounds[1:]))
+
 
-    def weighed(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, _, data, offsets in text_parts(column):
-            values, counts, bounds = shingles(split_words(data, offsets, LETTERS))
-            weights = weigh(values, counts, idf.value)
-            yield from ((values[i:j], weights[i:j]) for i, j in zip(bounds[:-1], bounds[1:]))
+def verified(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full texts are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = np.array([similarity(x, y) for x, y in zip(weighed(batch.column(2)), weighed(batch.column(3)))])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score, pa.float64())], ["a", "b", "similarity"]).filter(pa.array(score >= least))
+            score = np.array([similarity(x, y) for x, y in zip(weighed(batch.column(2), idf.value), weighed(batch.column(3), idf.value))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(score >= least))
 
     kind = texts.schema["id"].dataType.simpleString()
     joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}, similarity double")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def split_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold several labels, with the bucket's commonest label as ``main``."""
+    rows = members.join(labels, "id")
+    main = rows.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("load").alias("load")).groupBy("bucket").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("load").alias("whole"), F.count("*").alias("labels"))
+    return rows.join(main.where("labels > 1").drop("labels"), "bucket")
+
+
+def lead_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of each bucket's best connected text with all others that have another label."""
+    leads = rows.groupBy("bucket").agg(F.min_by(F.struct("id", "label"), F.struct(-F.col("links"), "id")).alias("lead"))
+    pairs = rows.join(leads, "bucket").where("label <> lead.label")
+    return pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+
+
+def remaining_links(rows: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between texts that share a bucket and have different labels.
+
+    One of the two never has the bucket's main label, so such texts are compared with the
+    whole bucket, block by block: a large bucket is many small tasks, and only links become
+    rows. Of a text's links to one label in a block, one is returned. Full texts are compared
+    unless their draws agree five standard deviations less often than similarity ``least`` makes likely.
+    """
+    n = BANDS * DRAWS
+    enough = n * least - 5 * (n * least * (1 - least)) ** 0.5
+
+    def links(a: pa.StructArray, b: pa.StructArray) -> Iterator[tuple[int, int]]:
+        signs = [np.frombuffer(b"".join(x.field("draws").to_pylist()), np.uint8).reshape(-1, n) for x in (a, b)]
+        agree = np.zeros((len(a), len(b)), np.uint8)
+        for k in range(n):
+            agree += signs[0][:, k, None] == signs[1][None, :, k]
+        labels = b.field("label").to_numpy()
+        agree[a.field("label").to_numpy()[:, None] == labels] = 0
+        close = agree >= enough
+        some, others = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        known = dict(zip(others.tolist(), weighed(b.field("text").take(pa.array(others)), idf.value)))
+        for i, own in zip(some.tolist(), weighed(a.field("text").take(pa.array(some)), idf.value)):
+            linked = set()
+            for j in np.flatnonzero(close[i]).tolist():
+                if labels[j] not in linked and similarity(own, known[j]) >= least:
+                    linked.add(labels[j])
+                    yield i, j
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                a, b = batch.column(0)[row].values, batch.column(1)[row].values
+                found = np.array([*links(a, b)], np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([a.field("id").take(pa.array(found[:, 0])), b.field("id").take(pa.array(found[:, 1]))], ["a", "b"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    blocks = lambda load: F.ceil(F.col(load) / BLOCK)
+    place = lambda load: F.pmod(F.xxhash64("id"), blocks(load))
+    held = rows.join(texts.select("id", "draws", "text"), "id").withColumn("member", F.struct("id", F.xxhash64("label").alias("label"), "draws", "text"))
+    every = held.groupBy("bucket", place("whole").alias("block")).agg(F.collect_list("member").alias("members"))
+    strange = held.where("label <> main").groupBy("bucket", blocks("whole").alias("blocks"), place("whole").alias("own")).agg(F.collect_list("member").alias("strangers"))
+    met = strange.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(every, ["bucket", "block"])
+    return met.select("strangers", "members").mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
     """``key`` and ``class_id``, the smallest key of the document's class, for every document.
 
     Documents are in one class if a chain of texts with a weighted Jaccard similarity of at
-    least ``least`` connects them. Equal word sequences are compared once. Buckets are
-    never expanded into all pairs: every member is compared with the ``LEADS`` members of
-    its bucket that have the most neighbours, unless it is in their class already. That is
-    complete for buckets of up to ``LEADS`` + 1 texts; in larger ones a link is missed only
-    if nothing else, in any bucket, connects its two texts.
+    least ``least`` connects them. Equal word sequences are compared once. Texts that share a
+    bucket are first compared with its best connected text, then those left over with the best
+    connected of them. That joins most copies with few comparisons. Last, all pairs that share
+    a bucket and still have different labels are compared, so no link in a bucket is missed.
     Null texts and texts without words are alike to nothing; rows without key are left out.
     """
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(texts))
     sketches = materialize(sketch(texts.where("text is not null"), idf))
-    first = materialize(sketches.groupBy("content").agg(F.min("id").alias("first"), F.min_by("buckets", "id").alias("buckets")))
+    first = materialize(sketches.groupBy("content").agg(
+        F.min("id").alias("first"), F.min_by(F.struct("buckets", "draws"), "id").alias("sketch")).select("content", "first", "sketch.*"))
     placed = first.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(placed.join(shared, "bucket"))
     # The text that others were copied from shares more buckets than each copy does.
     central = members.groupBy("id").agg(F.sum("size").alias("links"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("links"), "id"))
-    leads = materialize(members.join(central, "id").select("bucket", F.col("id").alias("lead"), rank.alias("rank")).where(F.col("rank") <= LEADS))
-    texts = materialize(texts.join(members.select("id").distinct(), "id"))
+    texts = materialize(texts.join(central, "id").join(first.select(F.col("first").alias("id"), "draws"), "id"))
+    members = materialize(members.select("id", "bucket").join(texts.select("id", "links", (F.length("text") + LEAST_LOAD).alias("load")), "id"))
     labels = materialize(texts.select("id", F.col("id").alias("label")))
-    for turn in (F.col("rank") == 1, F.col("rank") > 1):
-        labelled, leading = members.select("id", "bucket").join(labels, "id"), leads.where(turn).join(labels.toDF("lead", "lead_label"), "lead")
-        pairs = materialize(labelled.join(leading, "bucket").where("label <> lead_label").select(
-            F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
-        links = verified(pairs, texts, idf, least).select("a", "b")
+    for turn in ("best connected", "best connected of the rest", "all"):
+        rows = split_buckets(members, labels)
+        if turn == "all":
+            links = remaining_links(rows, texts, idf, least)
+        else:
+            links = verified(lead_pairs(rows if turn == "best connected" else rows.where("label <> main")), texts, idf, least)
         named = links.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         labels = materialize(labels.join(components(named).toDF("label", "root"), "label", "left").select("id", F.coalesce("root", "label").alias("label")))
     classes = first.select("content", "first").join(labels.toDF("first", "label"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
