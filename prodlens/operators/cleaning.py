@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from prodlens.functions.text import norm
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeats once, with the rows dealt out by all their columns.
+
+    After a join, a plain ``distinct`` would keep the join's partitions, and with
+    them all rows of a hot user in one task.
+    """
+    return df.repartition(*[F.col(c) for c in df.columns]).distinct()
+
+
 def clean_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Feed rows with exact repeats once and ``action`` trimmed and lower-cased."""
     out = feed.distinct() if dedupe else feed

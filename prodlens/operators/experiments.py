@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from prodlens.functions import stats
 from prodlens.functions.hashing import hash_arm
 from prodlens.functions.text import norm, safe_div
-from prodlens.operators.cleaning import clean_assignments
+from prodlens.operators.cleaning import clean_assignments, distinct_rows
 
 
 def assignment_summary(assignments: DataFrame) -> DataFrame:
@@ -50,21 +50,24 @@ def assign_arms(units: DataFrame, unit: str = "user_id", salt: str = "exp1",
             .withColumn("arm", F.pmod(F.col("h"), F.lit(arms)).cast("int")))
 
 
-def activity_after_enrolment(units: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per unit: likes and views from feed rows at or after enrolment, 0 if none.
+def rows_after_enrolment(units: DataFrame, facts: DataFrame) -> DataFrame:
+    """Distinct fact rows of every unit at or after its enrolment, with the unit's experiment.
 
-    ``feed`` is the raw feed: it is joined to the units first, so only the
-    experiment's rows after enrolment are de-duplicated (exact repeats once)
-    and normalised. Adaptive execution splits a hot user's partition in the
-    join, and the per-user counts aggregate partially before their shuffle.
+    The raw facts are joined to the units first, so only their rows are
+    de-duplicated. Adaptive execution splits a hot user's partition in the join,
+    and the rows then spread over all tasks before they are counted per user.
     """
-    u = units.select("user_id", "enrolled_at")
-    joined = feed.join(u, "user_id").where(F.col("ts") >= F.col("enrolled_at"))
-    rows = joined.select(*feed.columns).distinct().withColumn("action", norm("action"))
-    per_user = rows.groupBy("user_id").agg(
+    joined = facts.join(units.select("experiment", "user_id", "enrolled_at"), "user_id")
+    return distinct_rows(joined.where(F.col("ts") >= F.col("enrolled_at")).select("experiment", *facts.columns))
+
+
+def activity_after_enrolment(units: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per unit: likes and views from feed rows at or after enrolment, 0 if none."""
+    rows = rows_after_enrolment(units, feed).withColumn("action", norm("action"))
+    per_user = rows.groupBy("experiment", "user_id").agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"))
-    return (units.join(per_user, "user_id", "left")
+    return (units.join(per_user, ["experiment", "user_id"], "left")
             .withColumn("likes", F.coalesce("likes", F.lit(0)).cast("bigint"))
             .withColumn("views", F.coalesce("views", F.lit(0)).cast("bigint")))
 
@@ -73,13 +76,12 @@ def linearize(units: DataFrame, num: str, den: str, group: str = "exp_group",
               control: int = 0, by: list[str] | None = None, out: str = "l") -> DataFrame:
     """L = num - K x den, with K = sum(num) / sum(den) over the control group.
 
-    K is one number per ``by`` segment (one row per segment, joined back as a
-    broadcast since the segment table is tiny compared with the units).
+    K is one number per ``by`` segment (one row per segment, joined back).
     """
     by = by or []
     k = (units.where(F.col(group) == control).groupBy(*by)
          .agg(safe_div(F.sum(num), F.sum(den)).alias("k")))
-    joined = units.join(F.broadcast(k), by, "left") if by else units.crossJoin(F.broadcast(k))
+    joined = units.join(k, by, "left") if by else units.crossJoin(F.broadcast(k))
     return joined.withColumn(out, F.col(num) - F.col("k") * F.col(den))
 
 

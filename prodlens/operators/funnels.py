@@ -66,8 +66,7 @@ def event_reach(events: DataFrame, entity: str = "device_id", event: str = "even
     res = cube.where(F.col("gid").isin(0, 1))
     den = cube.where(F.col("gid").isin(2, 3)).select(
         F.col(group).alias("__g"), F.col("devices").alias("__den"), (F.col("gid") == 3).alias("__all"))
-    joined = res.join(F.broadcast(den),
-                      (F.col(group).eqNullSafe(F.col("__g"))) & ((F.col("gid") == 1) == F.col("__all")))
+    joined = res.join(den, (F.col(group).eqNullSafe(F.col("__g"))) & ((F.col("gid") == 1) == F.col("__all")))
     return joined.select(event, group, "events", "devices",
                          safe_div("devices", "__den").alias("share"))
 

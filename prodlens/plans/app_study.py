@@ -65,7 +65,8 @@ def font_change_study(spark: SparkSession, data_dir: str, test_start: str = TEST
     z = stats.pooled_z_columns("devices_a", "hits_a", "devices_b", "hits_b")
     res = (agg.withColumn("share_a", z["share0"]).withColumn("share_b", z["share1"])
            .withColumn("z", z["z"]).withColumn("p", stats.normal_pvalue("z")))
-    res = stats.adjust_pvalues(res, "p", "bonferroni", out="p_adjusted")
+    tests = len(APP_FUNNEL) * len(FONT_COMPARISONS)
+    res = res.withColumn("p_adjusted", F.when(F.col("p").isNotNull(), F.least(F.col("p") * tests, F.lit(1.0))))
     return res.select("event_name", "comparison",
                       *[F.col(c).cast("bigint").alias(c) for c in ("devices_a", "hits_a", "devices_b", "hits_b")],
                       "share_a", "share_b", "z", "p", "p_adjusted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prodlens.operators import callcentre as cc
 from prodlens.plans.common import resolve_out_dir, write_side_table
+from prodlens.session import materialize
 from prodlens.sources.tables import load_table
 
 MIN_CALLS = 10
@@ -38,7 +39,7 @@ def ineffective_operators(spark: SparkSession, data_dir: str, min_calls: int = M
     Writes the cut-offs used and the flagged operators under ``out_dir``.
     """
     out = resolve_out_dir(spark, out_dir, "ineffective_operators")
-    rated = _rated(spark, data_dir, min_calls).cache()
+    rated = materialize(_rated(spark, data_dir, min_calls), "operators")
     cut_path = write_side_table(cc.kpi_thresholds(rated), out, "cutoffs")
     flagged = cc.flag_operators(rated, spark.read.parquet(cut_path))
     res = flagged.select("operator_id", "calls", "missed_share", "avg_wait",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodlens.operators import etl
 from prodlens.plans.common import resolve_out_dir
-from prodlens.session import materialize, path_exists
+from prodlens.session import materialize, versions
 from prodlens.sources.files import read_files, with_day_markers, write_partitions
 from prodlens.sources.tables import SCHEMAS, load_table, table_path
 
@@ -85,21 +85,14 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str, start: str = EVENT_START
 def latest_user_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge profile history into the user dimension at ``target`` and return it.
 
-    Each merge writes a new version folder next to the previous one and
-    records it in ``_current``; newer rows win and re-merging the same rows
-    yields the same dimension.
+    Each merge writes a new version folder; the newest completed one is the
+    current dimension, so a merge that stops half-way changes nothing. Newer
+    rows win and re-merging the same rows yields the same dimension.
     """
     target = resolve_out_dir(spark, target, "user_dimension")
-    pointer = f"{target}/_current"
-    current = None
-    version = 0
-    if path_exists(spark, pointer):
-        row = spark.read.text(pointer).first()
-        if row is not None:
-            version = int(row[0])
-            current = spark.read.parquet(f"{target}/v{version}")
+    done, begun = versions(spark, target, "v"), versions(spark, target, "v", complete=False)
+    current = spark.read.parquet(f"{target}/v{done[-1]}") if done else None
     merged = etl.merge_profiles(current, load_table(spark, data_dir, "app_users"))
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{target}/v{nxt}")
-    spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
-    return spark.read.parquet(f"{target}/v{nxt}")
+    path = f"{target}/v{max(begun, default=0) + 1}"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)

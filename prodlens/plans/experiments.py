@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from prodlens.operators import experiments as ex
 from prodlens.operators import validity as va
-from prodlens.operators.cleaning import clean_feed
+from prodlens.functions.text import norm
+from prodlens.operators.cleaning import clean_feed, distinct_rows
 from prodlens.plans.common import log, resolve_out_dir, write_side_table
 from prodlens.session import shared_dir
 from prodlens.sources.tables import load_table
@@ -123,7 +124,7 @@ def aa_simulation(spark: SparkSession, data_dir: str, experiment: str = "aa_feed
     assignments = load_table(spark, data_dir, "exp_assignments")
     units = ex.experiment_units(assignments, experiment, require_enrolment=False)
     feed = load_table(spark, data_dir, "feed_actions")
-    rows = clean_feed(feed.join(units.select("user_id"), "user_id", "left_semi"))
+    rows = clean_feed(distinct_rows(feed.join(units.select("user_id"), "user_id", "left_semi")), dedupe=False)
     per_user = (rows.groupBy("user_id")
                 .agg(F.count_if(F.col("action") == "like").alias("likes"),
                      F.count_if(F.col("action") == "view").alias("views"))
@@ -173,25 +174,23 @@ def experiment_by_segment(spark: SparkSession, data_dir: str,
 def unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clean experiment user: activity after enrolment, zeros if none.
 
-    Feed, chat and order rows are unioned into one narrow activity stream,
-    joined once to the units and aggregated once per (experiment, user).
+    The units' feed, chat and order rows are unioned into one narrow activity
+    stream and aggregated once per (experiment, user).
     """
-    from prodlens.operators.cleaning import clean_chat, clean_orders
+    from prodlens.operators.cleaning import clean_orders
     units = ex.experiment_units(load_table(spark, data_dir, "exp_assignments"))
-    feed = clean_feed(load_table(spark, data_dir, "feed_actions")).select(
-        "user_id", "ts", (F.col("action") == "view").cast("int").alias("v"),
+    feed = ex.rows_after_enrolment(units, load_table(spark, data_dir, "feed_actions")).withColumn("action", norm("action")).select(
+        "experiment", "user_id", (F.col("action") == "view").cast("int").alias("v"),
         (F.col("action") == "like").cast("int").alias("lk"), F.lit(0).alias("m"),
         F.lit(None).cast("bigint").alias("order_id"), F.lit(0.0).alias("rev"))
-    chat = clean_chat(load_table(spark, data_dir, "chat_messages")).select(
-        "user_id", "ts", F.lit(0).alias("v"), F.lit(0).alias("lk"), F.lit(1).alias("m"),
+    chat = ex.rows_after_enrolment(units, load_table(spark, data_dir, "chat_messages")).select(
+        "experiment", "user_id", F.lit(0).alias("v"), F.lit(0).alias("lk"), F.lit(1).alias("m"),
         F.lit(None).cast("bigint").alias("order_id"), F.lit(0.0).alias("rev"))
-    orders = clean_orders(load_table(spark, data_dir, "purchases")).select(
-        "user_id", "ts", F.lit(0).alias("v"), F.lit(0).alias("lk"), F.lit(0).alias("m"),
+    orders = ex.rows_after_enrolment(units, clean_orders(load_table(spark, data_dir, "purchases"))).select(
+        "experiment", "user_id", F.lit(0).alias("v"), F.lit(0).alias("lk"), F.lit(0).alias("m"),
         "order_id", F.col("revenue").alias("rev"))
     activity = feed.unionByName(chat).unionByName(orders)
-    joined = (activity.join(units.select("experiment", "user_id", "enrolled_at"), "user_id")
-              .where(F.col("ts") >= F.col("enrolled_at")))
-    per = joined.groupBy("experiment", "user_id").agg(
+    per = activity.groupBy("experiment", "user_id").agg(
         F.sum("v").alias("views"), F.sum("lk").alias("likes"), F.sum("m").alias("messages_sent"),
         F.count("order_id").alias("orders"), F.sum("rev").alias("revenue"))
     out = units.join(per, ["experiment", "user_id"], "left")

@@ -10,6 +10,7 @@ from prodlens.operators import reporting as rp
 from prodlens.operators.cleaning import clean_chat, clean_feed
 from prodlens.operators.etl import day_range
 from prodlens.plans.common import resolve_out_dir
+from prodlens.session import materialize
 from prodlens.sources.tables import load_table
 
 
@@ -26,7 +27,7 @@ def daily_metrics_digest(spark: SparkSession, data_dir: str, run_date: str = "20
     feed = clean_feed(day_range(load_table(spark, data_dir, "feed_actions"), "ts", lo, hi))
     chat = clean_chat(day_range(load_table(spark, data_dir, "chat_messages"), "ts", lo, hi))
     daily = rp.daily_feed_messenger_metrics(feed, chat)
-    digest = rp.daily_digest(daily, d.isoformat()).cache()
+    digest = materialize(rp.daily_digest(daily, d.isoformat()), "digest")
     out = resolve_out_dir(spark, out_dir, "daily_metrics_digest")
     rp.write_outbox(spark, rp.render_digest(digest), f"{out}/outbox")
     return digest.select("report_date", "metric", "value", "value_1d", "value_7d",

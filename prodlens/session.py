@@ -91,5 +91,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def versions(spark: SparkSession, folder: str, prefix: str, complete: bool = True) -> list[int]:
+    """The numbers n of the folders ``<prefix><n>`` in ``folder``, by default of completed writes only."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}*{'/_SUCCESS' if complete else ''}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    paths = [status.getPath() for status in found]
+    return sorted(int((p.getParent() if complete else p).getName()[len(prefix):]) for p in paths)
+
+
 __all__ = ["RECOMMENDED_CONF", "build_session", "shared_dir", "new_output_dir", "materialize",
-           "local_path", "path_exists"]
+           "local_path", "path_exists", "versions"]

@@ -3,14 +3,15 @@
 The stream aggregates closed (bucket, user) cells in append mode, so each
 bucket is emitted exactly once, when the watermark (greatest event time
 seen in either stream minus the allowed lateness) passes its end. Each
-micro-batch adds the new buckets to a small series table, recomputes the
-bands over that series (its size is set by the time range, not by the
-events), and writes the alerts of all closed buckets and their messages
+micro-batch adds the new buckets to a small series table, rates them against
+the buckets just before them, and writes their alerts and messages
 idempotently.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def closed_cells(feed: DataFrame, chat: DataFrame, minutes: int = 15,
 
 
 class AlertBatchWriter:
-    """foreachBatch handler: extend the series, re-rate it, write alerts and messages."""
+    """foreachBatch handler: extend the series, rate the new buckets, write alerts and messages."""
 
     def __init__(self, out: str, start: str, minutes: int, dashboard_url: str,
                  lookback: int = 24, k: float = 1.5):
@@ -69,48 +70,51 @@ class AlertBatchWriter:
         self.rate(cells.sparkSession, batch_id)
 
     def rate(self, spark: SparkSession, batch_id: int, closed_until: str | None = None) -> None:
-        """Rate every closed bucket and write the alert snapshot of ``batch_id``.
+        """Rate the buckets that ``batch_id`` closed and write their alerts.
 
-        Closed buckets run up to the last stored bucket, or up to the last
-        bucket ending at ``closed_until`` (a watermark) when that is later,
-        so trailing empty buckets are rated as zeros.
+        They follow the last bucket of earlier batches and run up to the last
+        stored one, or up to the last bucket ending at ``closed_until`` (a
+        watermark) when that is later, so empty buckets are rated as zeros.
+        Only these buckets and the ``lookback`` before them are read.
         """
-        stored = spark.read.parquet(f"{self.out}/series").drop("batch_id")
-        last = stored.agg(F.max("bucket").alias("hi")).first()["hi"]
+        stored = spark.read.parquet(f"{self.out}/series")
+        rated, last = stored.agg(F.max(F.when(F.col("batch_id") < int(batch_id), F.col("bucket"))), F.max("bucket")).first()
         if last is None:
             return
+        instant = lambda value: F.lit(value).cast("timestamp_ntz")
         step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.minutes))
-        hi = F.lit(last).cast("timestamp_ntz")
+        hi = instant(last)
         if closed_until is not None:
             limit = F.to_timestamp_ntz(F.lit(closed_until)) - step
             aligned = F.window(limit, f"{self.minutes} minutes")["start"].cast("timestamp_ntz")
             hi = F.greatest(hi, aligned)
-        cal = spark.range(1).select(F.explode(F.sequence(
-            F.to_timestamp_ntz(F.lit(self.start)), hi, step)).alias("bucket"))
-        g = cal.join(stored, "bucket", "left")
+        first = F.to_timestamp_ntz(F.lit(self.start))
+        if rated is not None:
+            first = F.greatest(first, instant(rated - dt.timedelta(minutes=self.minutes * (self.lookback - 1))))
+        cal = spark.range(1).select(first.alias("lo"), hi.alias("hi")).where("lo <= hi").select(
+            F.explode(F.sequence("lo", "hi", step)).alias("bucket"))
+        g = cal.join(stored.drop("batch_id").where(F.col("bucket") >= first), "bucket", "left")
         for m in ("users", "views", "likes", "messages"):
             g = g.withColumn(m, F.coalesce(F.col(m), F.lit(0.0)))
         g = g.withColumn("ctr", safe_div("likes", "views"))
         stack = ", ".join(f"'{m}', {m}" for m in ALERT_METRICS)
         series = g.selectExpr("bucket", f"stack({len(ALERT_METRICS)}, {stack}) as (metric, value)")
-        flagged = (al.iqr_band(series, self.lookback, self.k, key=["metric"]).where("anomaly")
-                   .select("metric", "bucket", "value", "lower", "upper"))
-        snap = f"{self.out}/alerts/batch_id={int(batch_id)}"
-        flagged.write.mode("overwrite").parquet(snap)
-        written = spark.read.parquet(snap)
-        rp.write_outbox(spark, al.alert_messages(written, self.dashboard_url, self.minutes),
+        flagged = al.iqr_band(series, self.lookback, self.k, key=["metric"]).where("anomaly")
+        if rated is not None:
+            flagged = flagged.where(F.col("bucket") > instant(rated))
+        flagged.select("metric", "bucket", "value", "lower", "upper").write.mode("overwrite").parquet(
+            f"{self.out}/alerts/batch_id={int(batch_id)}")
+        rp.write_outbox(spark, al.alert_messages(alerts_so_far(spark, self.out), self.dashboard_url, self.minutes),
                         f"{self.out}/outbox")
 
 
-def latest_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts of the most recent rated batch."""
+def alerts_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts of all batches; empty buckets rated at the end of a run may be rated again by the next."""
     path = f"{out}/alerts"
     if not path_exists(spark, path):
         return spark.createDataFrame(
             [], "metric string, bucket timestamp_ntz, value double, lower double, upper double")
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id").distinct()
 
 
 def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -136,7 +140,6 @@ def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     if watermark and path_exists(spark, f"{out}/series"):
         # Buckets ending at the final watermark are closed even when empty;
         # re-rate only when such buckets lie beyond the last stored one.
-        import datetime as dt
         wm = dt.datetime.fromisoformat(watermark.rstrip("Z"))
         epoch = dt.datetime(1970, 1, 1)
         step = dt.timedelta(minutes=minutes)
@@ -144,4 +147,4 @@ def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
         stored = spark.read.parquet(f"{out}/series").agg(F.max("bucket")).first()[0]
         if stored is not None and last_closed > stored:
             writer.rate(spark, int(progress["batchId"]), wm.isoformat(sep=" "))
-    return latest_alerts(spark, out).select("metric", "bucket", "value", "lower", "upper")
+    return alerts_so_far(spark, out).select("metric", "bucket", "value", "lower", "upper")

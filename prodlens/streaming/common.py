@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodlens.session import path_exists
+from prodlens.session import path_exists, versions
 from prodlens.sources.tables import SCHEMAS, table_path
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -51,6 +51,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+#: Batches after which an upsert table is compacted.
+COMPACT_EVERY = 16
+
+
 class UpsertTable:
     """A keyed table kept current by a stream's update-mode output.
 
@@ -58,25 +62,38 @@ class UpsertTable:
     (overwriting that folder, so a replayed batch writes the same files);
     reading the table keeps, per key, the row of the latest batch. This is a
     merge-on-read upsert: it needs no table format beyond Parquet and is
-    safe under at-least-once batch delivery.
+    safe under at-least-once batch delivery. Every ``COMPACT_EVERY`` batches the
+    current rows are written as one state, so reads never go through all batches.
     """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
+        self.compacted = f"{self.path}_compacted"
         self.keys = keys
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        (df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}"))
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact(df.sparkSession)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """Each key's latest row with its ``batch_id``: the last compacted state and newer batches."""
         if not path_exists(spark, self.path):
             raise FileNotFoundError(self.path)
-        raw = spark.read.parquet(self.path)
+        rows = spark.read.parquet(self.path)
+        done = versions(spark, self.compacted, "v")
+        if done:
+            state = spark.read.parquet(f"{self.compacted}/v{done[-1]}")
+            upto = state.agg(F.max("batch_id")).first()[0]
+            if upto is not None:
+                rows = state.unionByName(rows.where(F.col("batch_id") > upto))
         w = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        latest = raw.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-        return latest.drop("__rn", "batch_id")
+        return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.latest(spark).drop("batch_id")
 
-    def compact(self, spark: SparkSession, out_path: str) -> DataFrame:
-        """Write the current state to ``out_path`` (a new folder) and return it."""
-        self.read(spark).write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current state as a new version, which later reads start from."""
+        begun = versions(spark, self.compacted, "v", complete=False)
+        self.latest(spark).write.parquet(f"{self.compacted}/v{max(begun, default=0) + 1}")

@@ -43,8 +43,12 @@ def test_daily_top_posts_spread_each_day_over_hash_slices(spark, sf001):
     assert re.search(r"pmod\(hash\(post_id", text)
 
 
-def test_digest_reads_only_eight_days(spark, sf001, scratch_dir):
-    text = _plan(reports.daily_metrics_digest(spark, sf001, out_dir=scratch_dir))
+def test_digest_reads_only_eight_days(spark, sf001, scratch_dir, monkeypatch):
+    # The digest is written before it is used, so its plan is taken where it is written.
+    written, write = [], reports.materialize
+    monkeypatch.setattr(reports, "materialize", lambda df, name: written.append(_plan(df)) or write(df, name))
+    reports.daily_metrics_digest(spark, sf001, out_dir=scratch_dir)
+    text, = written
     assert re.search(r"GreaterThanOrEqual\(ts,2026-03-24", text)
     assert re.search(r"LessThan\(ts,2026-04-01", text)
 
@@ -52,3 +56,13 @@ def test_digest_reads_only_eight_days(spark, sf001, scratch_dir):
 def test_alert_series_are_dense_calendars(spark, sf001):
     rows = alerts.interval_metrics(spark, sf001, "2026-03-10 00:00:00", "2026-03-11 00:00:00").count()
     assert rows == 96 * 6
+
+
+def test_a_hot_users_rows_are_spread_before_they_are_counted(spark, sf001):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (experiments.t_test, experiments.unit_metrics, experiments.aa_simulation):
+            assert re.search(r"Exchange hashpartitioning\((experiment#\d+, )?user_id#\w+, post_id#\w+, action", _plan(job(spark, sf001))), job
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
