@@ -117,3 +117,16 @@ def test_the_mix_has_the_target_shares(spark):
     assert found["x"] / found["y"] == pytest.approx(3, abs=1e-3) and found["(other)"] == pytest.approx(1 / 3, abs=0.01)
     assert got.where("m.chance > 0").count() == 3000 and 0 < got.where("m.drawn").count() < 3000
     assert mixing.mix(table.limit(0), {"source": F.col("source")}, {"source": {"a": 1.0}}, F.col("mix")).count() == 0
+
+
+def test_a_chain_of_small_edits_is_one_class(spark):
+    # Neighbours are alike, the ends aren't: only comparing all texts left in a bucket joins them.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(100, "something else altogether that nobody copied")]
+    for step in range(14):
+        rows.append((step, " ".join(words)))
+        words[10 + 13 * step] = f"new{step}"
+        words[205 + 13 * step] = f"other{step}"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in neardup.group_near_duplicates(docs).collect()}
+    assert found == {100: 100} | dict.fromkeys(range(14), 0)
