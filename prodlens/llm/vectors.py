@@ -99,8 +99,9 @@ def candidates(vectors: DataFrame, queries: DataFrame, wanted: int) -> DataFrame
                 out.append(pa.table({"query": names[at + q], "key": keys[k], "low": least[q, k].astype(np.int64), "high": most[q, k].astype(np.int64)}))
         return pa.concat_tables(out)
 
-    found = left.groupBy("slab", "block").cogroup(right.groupBy("slab", "block")).applyInArrow(
-        scan, "query long, key long, low long, high long")
+    # Written once, since both the limit of each query and the pairs above it are read from the scan.
+    found = materialize(left.groupBy("slab", "block").cogroup(right.groupBy("slab", "block")).applyInArrow(
+        scan, "query long, key long, low long, high long"))
     kth = best(found, "low", wanted).groupBy("query").agg(F.min("low").alias("kth"), F.count("*").alias("n"))
     return found.join(kth, "query").where((F.col("high") >= F.col("kth")) | (F.col("n") < wanted)).drop("kth", "n")
 
