@@ -32,7 +32,9 @@ def step_times(events: DataFrame, entity: list[str], steps: list[str], step_col:
         counts = F.col("__ts") > prev
         if within_seconds is not None:
             counts &= F.col("__ts") <= F.col("t1") + F.make_dt_interval(secs=F.lit(float(within_seconds)))
-        reached = reached.join(cur, entity, "left").groupBy(*entity, *[f"t{i}" for i in range(1, k)]).agg(
+        joined = reached.join(cur, entity, "left")
+        # Spread by time too, so that an entity with very many events is reduced in many tasks first.
+        reached = joined.repartition(*joined.columns).groupBy(*entity, *[f"t{i}" for i in range(1, k)]).agg(
             F.min(F.when(counts, F.col("__ts"))).alias(f"t{k}"))
     return reached
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from prodlens.functions import ranges
+from prodlens.operators.funnels import step_times
 from prodlens.plans import alerts, app_study, experiments, product, reports
 
 
@@ -66,3 +67,14 @@ def test_a_hot_users_rows_are_spread_before_they_are_counted(spark, sf001):
             assert re.search(r"Exchange hashpartitioning\((experiment#\d+, )?user_id#\w+, post_id#\w+, action", _plan(job(spark, sf001))), job
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_a_hot_devices_events_are_spread_before_the_next_step_is_found(spark, sf001):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = spark.read.parquet(f"{sf001}/app_events.parquet")
+        times = step_times(events, ["device_id"], ["main_screen", "catalog_screen"], "event_name")
+        assert re.search(r"Exchange hashpartitioning\(device_id#\w+, t1#\w+, __ts#\w+", _plan(times))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
