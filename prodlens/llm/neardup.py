@@ -1,9 +1,11 @@
-"""Group near-duplicate texts by weighted MinHash.
+"""Group near-duplicate texts by weighted and plain MinHash.
 
 Texts are bags of shingles (runs of five words) weighted by TF-IDF. Improved consistent
 weighted sampling draws shingles so that two texts draw the same one with a chance equal
-to their weighted Jaccard similarity. Texts that agree in all draws of a band share a
-bucket, and candidates from buckets are verified on their full texts.
+to their weighted Jaccard similarity. In a large group of copies the shingles that all
+share weigh little and every edit much, so shingles are also drawn with equal weights, and
+either similarity is enough. Texts that agree in all draws of a band share a bucket, and
+candidates from buckets are verified on their full texts.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from prodlens.session import materialize
 SHINGLE = 5
 SIMILAR = 0.8
 #: Texts with similarity 0.8 share at least one of the buckets with a chance of 0.9994.
+#: There are so many bands for the weighted and as many for the plain similarity.
 BANDS, DRAWS = 14, 4
+#: Factors and offsets of the plain draws' hash functions.
+FACTORS, OFFSETS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS * DRAWS), np.uint32) | np.array([[1], [0]], np.uint32)
 #: Characters of a bucket's texts that are compared with another such block at once, and what a text counts at least.
 BLOCK, LEAST_LOAD = 1 << 20, 2000
 #: Document frequencies are counted by hash in so many counters, in segments.
@@ -102,9 +107,12 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def sample(values: np.ndarray, weights: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per band and one byte per draw for every text; ``first`` is where each text's shingles start."""
-    log_weight, out = np.log(weights).astype(np.float32), np.zeros((len(first), BANDS), np.uint64)
-    draws = np.empty((len(first), BANDS * DRAWS), np.uint8)
+    """One hash per band and one byte per draw for every text; ``first`` is where each text's shingles start.
+
+    The weighted bands and draws come first, then the plain ones.
+    """
+    log_weight, out = np.log(weights).astype(np.float32), np.zeros((len(first), 2 * BANDS), np.uint64)
+    draws = np.empty((len(first), 2 * BANDS * DRAWS), np.uint8)
     for k in range(BANDS * DRAWS):
         x = (values + np.uint64(2 * k + 1)) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -118,6 +126,11 @@ def sample(values: np.ndarray, weights: np.ndarray, first: np.ndarray) -> tuple[
         band, drawn = k // DRAWS, np.minimum.reduceat(draw, first)
         out[:, band] = join_hashes(out[:, band] + np.uint64(band + 1), drawn)
         draws[:, k] = drawn & np.uint64(255)
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    for k in range(BANDS * DRAWS):
+        band, drawn = BANDS + k // DRAWS, np.minimum.reduceat(short * FACTORS[k] + OFFSETS[k], first)
+        out[:, band] = join_hashes(out[:, band] + np.uint64(band + 1), drawn.astype(np.uint64))
+        draws[:, BANDS * DRAWS + k] = drawn & np.uint32(255)
     return out.view(np.int64), draws
 
 
@@ -136,7 +149,7 @@ def sketch(texts: DataFrame, idf) -> DataFrame:
                 place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
                 content = [np.add.reduceat(mix(words.hashes + salt * place.astype(np.uint64)), words.bounds[:-1][some]).view(np.int64)
                            for salt in (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, 2 * BANDS, dtype=np.int32)), pa.array(bands.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + some)), pa.StructArray.from_arrays([pa.array(c) for c in content], ["x", "y"]), lists,
                                                   pa.array([d.tobytes() for d in draws], pa.binary())], ["id", "content", "buckets", "draws"])
 
@@ -144,11 +157,12 @@ def sketch(texts: DataFrame, idf) -> DataFrame:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets of sorted shingles with weights."""
+    """The larger of the weighted and the plain Jaccard similarity of two sets of sorted shingles with weights."""
     at = np.minimum(np.searchsorted(a[0], b[0]), len(a[0]) - 1)
     common = a[0][at] == b[0]
     shared = np.minimum(a[1][at[common]], b[1][common]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
+    same = np.count_nonzero(common)
+    return max(float(shared / (a[1].sum() + b[1].sum() - shared)), same / (len(a[0]) + len(b[0]) - same))
 
 
 def weighed(column: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -194,19 +208,22 @@ def remaining_links(rows: DataFrame, texts: DataFrame, idf, least: float) -> Dat
     One of the two never has the bucket's main label, so such texts are compared with the
     whole bucket, block by block: a large bucket is many small tasks, and only links become
     rows. Of a text's links to one label in a block, one is returned. Full texts are compared
-    unless their draws agree five standard deviations less often than similarity ``least`` makes likely.
+    unless both their weighted and their plain draws agree five standard deviations less often
+    than similarity ``least`` makes likely.
     """
     n = BANDS * DRAWS
     enough = n * least - 5 * (n * least * (1 - least)) ** 0.5
 
     def links(a: pa.StructArray, b: pa.StructArray) -> Iterator[tuple[int, int]]:
-        signs = [np.frombuffer(b"".join(x.field("draws").to_pylist()), np.uint8).reshape(-1, n) for x in (a, b)]
-        agree = np.zeros((len(a), len(b)), np.uint8)
-        for k in range(n):
-            agree += signs[0][:, k, None] == signs[1][None, :, k]
+        signs = [np.frombuffer(b"".join(x.field("draws").to_pylist()), np.uint8).reshape(-1, 2 * n) for x in (a, b)]
         labels = b.field("label").to_numpy()
-        agree[a.field("label").to_numpy()[:, None] == labels] = 0
-        close = agree >= enough
+        close = np.zeros((len(a), len(b)), bool)
+        for kind in (range(n), range(n, 2 * n)):
+            agree = np.zeros(close.shape, np.uint8)
+            for k in kind:
+                agree += signs[0][:, k, None] == signs[1][None, :, k]
+            close |= agree >= enough
+        close &= a.field("label").to_numpy()[:, None] != labels
         some, others = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         known = dict(zip(others.tolist(), weighed(b.field("text").take(pa.array(others)), idf.value)))
         for i, own in zip(some.tolist(), weighed(a.field("text").take(pa.array(some)), idf.value)):
@@ -236,8 +253,8 @@ def remaining_links(rows: DataFrame, texts: DataFrame, idf, least: float) -> Dat
 def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
     """``key`` and ``class_id``, the smallest key of the document's class, for every document.
 
-    Documents are in one class if a chain of texts with a weighted Jaccard similarity of at
-    least ``least`` connects them. Equal word sequences are compared once. Texts that share a
+    Documents are in one class if a chain of texts with a weighted or plain Jaccard similarity
+    of at least ``least`` connects them. Equal word sequences are compared once. Texts that share a
     bucket are first compared with its best connected text, then those left over with the best
     connected of them. That joins most copies with few comparisons. Last, all pairs that share
     a bucket and still have different labels are compared, so no link in a bucket is missed.

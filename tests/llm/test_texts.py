@@ -130,3 +130,17 @@ def test_a_chain_of_small_edits_is_one_class(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in neardup.group_near_duplicates(docs).collect()}
     assert found == {100: 100} | dict.fromkeys(range(14), 0)
+
+
+def test_edited_copies_in_a_very_large_group_share_a_class(spark):
+    # Every third text is a copy of text 0 with 1% of its words changed.
+    base = words(300, "large")
+    rows = [(0, " ".join(base))]
+    for i in range(1, 3000):
+        own = words(300, f"own{i}-")
+        if i % 3 == 0:
+            own = [own[j] if j % 100 == i % 89 else w for j, w in enumerate(base)]
+        rows.append((i, " ".join(own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {r.doc_id: r.class_id for r in neardup.group_near_duplicates(table).collect()}
+    assert found == {i: i if i % 3 else 0 for i in range(3000)}
