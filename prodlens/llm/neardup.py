@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.llm.graph import components
@@ -250,27 +250,27 @@ def remaining_links(rows: DataFrame, texts: DataFrame, idf, least: float) -> Dat
     return met.select("strangers", "members").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
-    """``key`` and ``class_id``, the smallest key of the document's class, for every document.
+def row_number(key: str, text: str) -> Column:
+    """A number for every pair of key and text; only rows equal in both share it."""
+    return F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
 
-    Documents are in one class if a chain of texts with a weighted or plain Jaccard similarity
-    of at least ``least`` connects them. Equal word sequences are compared once. Texts that share a
-    bucket are first compared with its best connected text, then those left over with the best
-    connected of them. That joins most copies with few comparisons. Last, all pairs that share
-    a bucket and still have different labels are compared, so no link in a bucket is missed.
-    Null texts and texts without words are alike to nothing; rows without key are left out.
+
+def find_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """``id``, the row number, and ``head``, the smallest ``key`` of its class with that row's ``id``.
+
+    There is one row for every row number whose text has words.
     """
-    texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
+    texts = docs.select(row_number(key, text).alias("id"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).where("text is not null")
     idf = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(texts))
-    sketches = materialize(sketch(texts.where("text is not null"), idf))
+    sketches = materialize(sketch(texts.select(F.struct("key", "id").alias("id"), "text"), idf))
     first = materialize(sketches.groupBy("content").agg(
         F.min("id").alias("first"), F.min_by(F.struct("buckets", "draws"), "id").alias("sketch")).select("content", "first", "sketch.*"))
-    placed = first.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
+    placed = first.select("first.id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(placed.join(shared, "bucket"))
     # The text that others were copied from shares more buckets than each copy does.
     central = members.groupBy("id").agg(F.sum("size").alias("links"))
-    texts = materialize(texts.join(central, "id").join(first.select(F.col("first").alias("id"), "draws"), "id"))
+    texts = materialize(texts.select("id", "text").dropDuplicates(["id"]).join(central, "id").join(first.select("first.id", "draws"), "id"))
     members = materialize(members.select("id", "bucket").join(texts.select("id", "links", (F.length("text") + LEAST_LOAD).alias("load")), "id"))
     labels = materialize(texts.select("id", F.col("id").alias("label")))
     for turn in ("best connected", "best connected of the rest", "all"):
@@ -281,7 +281,34 @@ def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
             links = verified(lead_pairs(rows if turn == "best connected" else rows.where("label <> main")), texts, idf, least)
         named = links.join(labels.toDF("a", "x"), "a").join(labels.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         labels = materialize(labels.join(components(named).toDF("label", "root"), "label", "left").select("id", F.coalesce("root", "label").alias("label")))
-    classes = first.select("content", "first").join(labels.toDF("first", "label"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
-    found = sketches.select("id", "content").join(classes, "content").select("id", "class_id")
-    return docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("id")).join(found, "id", "left").select(
-        F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
+    labelled = first.select("content", "first", "first.id").join(labels, "id", "left").select("content", "first", F.coalesce("label", "id").alias("label"))
+    heads = labelled.groupBy("label").agg(F.min("first").alias("head"))
+    classes = labelled.join(heads, "label").select("content", "head")
+    return sketches.select("id.id", "content").distinct().join(classes, "content").select("id", "head")
+
+
+def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
+    """``key`` and ``class_id``, the smallest key of the document's class, for every document.
+
+    Documents are in one class if a chain of texts with a weighted or plain Jaccard similarity
+    of at least ``least`` connects them. Equal word sequences are compared once. Texts that share a
+    bucket are first compared with its best connected text, then those left over with the best
+    connected of them. That joins most copies with few comparisons. Last, all pairs that share
+    a bucket and still have different labels are compared, so no link in a bucket is missed.
+    Null texts and texts without words are alike to nothing; rows without key are left out.
+    Keys may repeat: every row is classed by its own text.
+    """
+    docs = docs.where(F.col(f"`{key}`").isNotNull())
+    rows = docs.select(row_number(key, text).alias("id"), F.col(f"`{key}`").alias("key"))
+    return rows.join(find_classes(docs, key, text, least), "id", "left").select(
+        F.col("key").alias(key), F.coalesce("head.key", "key").alias("class_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
+    """One row of every class of near-duplicates, that with the smallest key.
+
+    Of rows with the same key and text one is kept, also if the text is null or has no words.
+    """
+    name = "_row"
+    copies = find_classes(docs, key, text, least).where("id <> head.id").select(F.col("id").alias(name))
+    return docs.withColumn(name, row_number(key, text)).dropDuplicates([name]).join(copies, name, "left_anti").drop(name)

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from prodlens.llm import decontaminate, language, licences, mixing, neardup, repeats
 
 DOCS = "doc_id long, text string, found string, n_words string"
@@ -144,3 +145,16 @@ def test_edited_copies_in_a_very_large_group_share_a_class(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     found = {r.doc_id: r.class_id for r in neardup.group_near_duplicates(table).collect()}
     assert found == {i: i if i % 3 else 0 for i in range(3000)}
+
+
+def test_repeated_rows_are_classed_once_each_and_kept_once(spark):
+    a, b, c = (" ".join(words(60, x)) for x in ("ra", "rb", "rc"))
+    # Document 3 occurs with two texts: one is a copy, the other occurs nowhere else.
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, a), (3, c), (4, None), (4, None), (5, b), (5, b)]
+    table = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = sorted((r.doc_id, r.class_id) for r in neardup.group_near_duplicates(table).collect())
+    assert found == [(1, 1), (1, 1), (1, 1), (2, 2), (3, 1), (3, 3), (4, 4), (4, 4), (5, 2), (5, 2)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    whole = corpus_pipeline.cut_repeated_passages(spark, kept, "").where("text is not null")
+    assert sorted((r.doc_id, r.text) for r in whole.collect()) == [(1, a), (2, b), (3, c)]
