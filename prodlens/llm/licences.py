@@ -3,7 +3,9 @@
 A multinomial logistic regression over hashed word n-grams, trained on the standard
 notices below with words changed and on ordinary paragraphs of the corpus, names the
 licence family of every paragraph, or "unknown". A prediction only stands if the
-paragraph also shares enough word sequences with a notice of that family.
+paragraph also shares enough word sequences with a notice of that family. Notices that
+are wrapped over lines, or stand within a longer line, are found as runs of words that
+hold most of a standard notice's word pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from prodlens.llm.words import LETTERS, Words, join_hashes, split_words, text_pa
 
 #: Standard notices by licence family, as their authors ask to place them in a work.
 NOTICES = {
-    "AGPL": ["This program is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+             "This program is licensed under the GNU Affero General Public License, version 3.",
              "SPDX-License-Identifier: AGPL-3.0-only"],
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -36,7 +39,8 @@ NOTICES = {
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+             "This library is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
             "SPDX-License-Identifier: MIT"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
@@ -49,6 +53,8 @@ ORDINARY = 4000
 VERSIONS = 40
 #: Share of the paragraph's and the notice's word pairs that must be common.
 LIKENESS = 0.5
+#: Share of a notice's word pairs that a run of about its length must hold.
+HELD = 0.7
 
 
 class LicenceModel(NamedTuple):
@@ -100,6 +106,51 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / max(len(np.unique(a)) + len(np.unique(b)) - common, 1)
 
 
+class NoticePairs:
+    """The word pairs of all notices, to find notices anywhere in texts."""
+
+    def __init__(self, notices: list[list[np.ndarray]]):
+        # The n-grams of a notice are its words, then its pairs.
+        pairs = [(family, np.unique(n[len(n) // 2 + 1:])) for family, all_of in enumerate(notices) for n in all_of]
+        self.known = np.unique(np.concatenate([p for _, p in pairs]))
+        self.hint = np.zeros(1 << 20, bool)
+        self.hint[self.known >> np.uint64(44)] = True
+        self.notices = []
+        for family, own in pairs:
+            others = np.concatenate([p for f, p in pairs if f != family] or [own[:0]])
+            self.notices.append((family, len(own), np.isin(self.known, own), np.isin(self.known, np.setdiff1d(own, others))))
+
+    def runs(self, hashes: np.ndarray, texts: np.ndarray, free: np.ndarray) -> list[tuple[float, int, int, int]]:
+        """Share, family, first and last word of runs of free words that hold a notice; none overlap.
+
+        A run needs a pair that only notices of its family have: most of the GPL's are the LGPL's too.
+        """
+        pairs = join_hashes(hashes[:-1], hashes[1:])
+        at = np.flatnonzero(self.hint[pairs >> np.uint64(44)] & free[:-1] & free[1:] & (texts[:-1] == texts[1:]))
+        which = np.minimum(np.searchsorted(self.known, pairs[at]), len(self.known) - 1)
+        same = self.known[which] == pairs[at]
+        at, which, found = at[same], which[same], []
+        for family, size, own, telling in self.notices:
+            mine = own[which]
+            place, pair = at[mine], which[mine]
+            need, width = int(np.ceil(HELD * size)), size + size // 4 + 1
+            if not size or len(place) < need:
+                continue
+            first, last = place[:len(place) - need + 1], place[need - 1:]
+            for i in np.flatnonzero((last - first < width) & (texts[first] == texts[last])).tolist():
+                end = np.searchsorted(place, place[i] + width)
+                end = i + int(np.searchsorted(texts[place[i:end]], texts[place[i]], "right"))
+                held = np.unique(pair[i:end])
+                if len(held) >= need and telling[held].any():
+                    found.append((len(held) / size, size, family, int(place[i]), int(place[end - 1]) + 1))
+        taken, out = np.zeros(len(hashes), bool), []
+        for share, _, family, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[4] - x[3], x[3])):
+            if not taken[start:end + 1].any():
+                taken[start:end + 1] = True
+                out.append((share, family, start, end))
+        return out
+
+
 def train_licences(docs: DataFrame, *, text: str = "text", notices: dict[str, list[str]] = NOTICES, ordinary: int = ORDINARY,
                    seed: int = 0) -> LicenceModel:
     """Fit the classifier on changed notices and a bounded sample of the corpus's paragraphs."""
@@ -131,7 +182,8 @@ def find_licences(docs: DataFrame, model: LicenceModel, keep: list[str] | None =
     """The licence notices of every document, as an array beside the ``keep`` columns.
 
     Each entry has the ``family``, its ``probability``, the ``likeness`` to the closest
-    standard notice, and the ``paragraph`` (from 0, counted by line breaks). Documents
+    standard notice, and the ``paragraph`` it starts in (from 0, counted by line breaks). For
+    a notice over several lines or within one, the likeness is the share of its word pairs. Documents
     without a notice, null and empty texts have an empty array.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -143,22 +195,37 @@ def find_licences(docs: DataFrame, model: LicenceModel, keep: list[str] | None =
         telling = np.unique(np.concatenate([n for family in model.notices for n in family]))
         hint = np.zeros(1 << 20, bool)
         hint[telling >> np.uint64(44)] = True
+        anywhere = NoticePairs(model.notices)
         found: list[list[dict]] = [[] for _ in range(len(column))]
         for row, _, data, offsets in text_parts(column):
             owner, words = paragraphs(data, offsets)
             bounds = words.bounds
             common = np.r_[0, np.cumsum(hint[words.hashes >> np.uint64(44)])]
             share = (common[bounds[1:]] - common[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
-            for p in np.flatnonzero(share >= least / 2):
-                own = words.hashes[bounds[p]:bounds[p + 1]]
+            free = np.ones(len(words.hashes), bool)
+
+            def judge(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+                own = words.hashes[start:end]
                 hashes = np.r_[own, join_hashes(own[:-1], own[1:])]
                 at, value = unit(hashes)
-                chance = softmax(value @ model.weights[at] / model.temperature)
+                return hashes, softmax(value @ model.weights[at] / model.temperature)
+
+            def add(p: int, family: int, chance: float, alike: float) -> None:
+                line = int(p) - int(np.searchsorted(owner, owner[p]))
+                found[row + owner[p]].append({"family": model.families[family], "probability": chance, "likeness": alike, "paragraph": line})
+
+            for p in np.flatnonzero(share >= least / 2):
+                hashes, chance = judge(bounds[p], bounds[p + 1])
                 best = int(chance.argmax())
                 alike = max((likeness(hashes, n) for n in model.notices[best]), default=0.0)
                 if best and alike >= least:
-                    line = p - int(np.searchsorted(owner, owner[p]))
-                    found[row + owner[p]].append({"family": model.families[best], "probability": float(chance[best]), "likeness": alike, "paragraph": line})
+                    add(p, best, float(chance[best]), alike)
+                    free[bounds[p]:bounds[p + 1]] = False
+            lines = words.texts
+            for held, family, start, end in anywhere.runs(words.hashes, owner[lines], free):
+                add(lines[start], family, float(judge(start, end + 1)[1][family]), held)
+        for notices in found:
+            notices.sort(key=lambda x: x["paragraph"])
         return pa.StructArray.from_arrays([pa.array(found, pa.list_(entry))], ["all"])
 
     kind = "all array<struct<family string, probability double, likeness double, paragraph long>>"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -158,3 +159,18 @@ def test_repeated_rows_are_classed_once_each_and_kept_once(spark):
     assert kept.columns == table.columns
     whole = corpus_pipeline.cut_repeated_passages(spark, kept, "").where("text is not null")
     assert sorted((r.doc_id, r.text) for r in whole.collect()) == [(1, a), (2, b), (3, c)]
+
+
+def test_wrapped_full_length_and_inline_notices_are_found(spark):
+    header = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by "
+              "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    wrapped = lambda *names: "\n".join("# " + line for line in textwrap.wrap(header.format(*names), 70))
+    permission = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+                  "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+                  "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.")
+    inline = " ".join(words(15, "inline")) + " Released under the MIT License."
+    texts = ["Title\n\n" + wrapped("program", ""), wrapped("library", "Lesser "), wrapped("program", "Affero "), permission, inline,
+             " ".join(words(15, "other")) + " was released under the terms of the agreement by the author of the work"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(x.family, x.paragraph) for x in r.licences] for r in licences.find_licences(table, licences.train_licences(table.limit(0))).collect()}
+    assert got == {0: [("GPL", 2)], 1: [("LGPL", 0)], 2: [("AGPL", 0)], 3: [("MIT", 0)], 4: [("MIT", 0)], 5: []}
