@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from prodlens.llm.decontaminate import runs
-from prodlens.llm.words import SPACED, split_words, text_parts
+from prodlens.llm.words import SPACED, WordRule, split_words, text_parts
 
 #: Examples that a task chooses from.
 POOL = 512
@@ -31,6 +32,12 @@ KNOWN = 1 << 20
 #: Tokens sent back at once.
 SENT = 1 << 20
 
+#: Words between white space, A-Z equal to a-z.
+FOLDED = WordRule(b" \t\n\x0b\x0c\r", fold_case=True)
+LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+#: Marks that never share a token with a letter before them; special tokens have bars inside.
+MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) != "|" for b in range(256)])
+
 PIECES = "start long, length long, doc_tokens long, loss_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -67,14 +74,15 @@ class Piece(NamedTuple):
 class WordTokens:
     """Token ids of texts, each different word being tokenised once.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that ignore case and white space and whose tokens never reach from a
+    word into the next one or into the mark that follows.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        one, two = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("so", "so so"))
-        if two != one + one:
-            raise ValueError("the tokenizer's tokens depend on the white space between words")
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if ids("So, it\n is.") != [i for word in ("so", ",", "it", "is", ".") for i in ids(word)]:
+            raise ValueError("the tokenizer's tokens depend on more than single words")
         self.forget()
 
     def forget(self) -> None:
@@ -93,19 +101,28 @@ class WordTokens:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive texts, and where each text's begin."""
-        words = split_words(data, offsets, SPACED)
+        raw = data.tobytes()
+        inner = 1 + np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]])
+        # The names of special tokens are only known in their own case.
+        words = split_words(data, np.union1d(offsets, inner), SPACED if b"<|" in raw else FOLDED)
         if not len(words.hashes):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self.hashes) > KNOWN:
             self.forget()
         different, at = np.unique(words.hashes, return_index=True)
         known = np.isin(different, self.hashes, assume_unique=True)
-        new, raw = at[~known], data.tobytes()
+        new = at[~known]
         if len(new):
             self.learn(different[~known], [raw[i:j].decode() for i, j in zip(words.starts[new].tolist(), words.ends[new].tolist())])
         at = np.searchsorted(self.hashes, words.hashes)
         size = self.size[at]
-        return self.ids[runs(self.first[at], size)], np.r_[0, np.cumsum(size)][words.bounds]
+        return self.ids[runs(self.first[at], size)], np.r_[0, np.cumsum(size)][np.searchsorted(words.starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(model: str) -> WordTokens:
+    """The tokenizer, with the words that earlier tasks of this process have met."""
+    return WordTokens(model)
 
 
 class Pool:
@@ -214,7 +231,7 @@ def pack(examples: DataFrame, *, key: str = "doc_id", text: str = "text", prompt
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, first_id, key_type = WordTokens(model.value), TaskContext.get().partitionId() << 40, None
+        words, first_id, key_type = word_tokens(model.value), TaskContext.get().partitionId() << 40, None
 
         def read() -> Iterator[Piece]:
             nonlocal key_type
