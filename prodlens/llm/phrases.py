@@ -160,12 +160,18 @@ def spell(texts: DataFrame, longest: int, bits: list[np.ndarray]) -> DataFrame:
                     names.append(part.names[i])
                     phrases.append("")
             raw = part.data.tobytes().translate(LOWER)
-            for length in range(1, longest + 1):
-                at = open_phrases(hashes, shared.value[length - 2], length)
-                at = at[marked(hashes[length - 1][at], shared.value[length - 1])]
+            needed = np.zeros(len(part.follows), bool)
+            for length in range(longest, 0, -1):
+                if length > 1 or longest == 1:
+                    at = open_phrases(hashes, shared.value[length - 2], length)
+                    at = at[marked(hashes[length - 1][at], shared.value[length - 1])]
+                    needed[at[:, None] + np.arange(length)] = True
+                else:  # single words only matter as parts of phrases
+                    at = np.flatnonzero(needed)
                 different, first = np.unique(hashes[length - 1][at], return_index=True)
-                new = ~np.isin(different, written, assume_unique=True)
-                written, at = np.concatenate([written, different[new]]), at[first[new]]
+                place = np.minimum(np.searchsorted(written, different), max(len(written) - 1, 0))
+                new = written[place] != different if len(written) else np.ones(len(different), bool)
+                written, at = np.sort(np.concatenate([written, different[new]]), kind="stable"), at[first[new]]
                 columns = [[raw[i:j].decode() for i, j in zip(part.words.starts[at + k].tolist(), part.words.ends[at + k].tolist())] for k in range(length)]
                 phrases += map(" ".join, zip(*columns))
                 names += [part.names[i] for i in part.language[at].tolist()]
@@ -197,19 +203,25 @@ def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.
     one by one, at the first fit; the others draw bases at random until they fit.
     """
     size, step, few = np.diff(first), 1 << 12, 6
-    base, reach = np.zeros(len(size), np.int64), int(symbols.max()) + step
+    base, reach, at, started = np.zeros(len(size), np.int64), int(symbols.max()) + step, 0, 0
+    end = int(np.flatnonzero(used).max(initial=-1)) + 1
     for i in np.argsort(-size, kind="stable")[:int((size > few).sum())].tolist():
-        mine, at, free = symbols[first[i]:first[i + 1]], -step, np.zeros(step, bool)
-        while not free.any():
-            at += step
+        mine = symbols[first[i]:first[i + 1]]
+        if 2 * len(mine) < started or not started:  # smaller states fit into the gaps that larger ones left
+            at, started = 0, len(mine)
+        skip = step
+        while True:
             if at + reach > len(used):
-                used = np.r_[used, np.zeros(len(used), bool)]
-            free = np.ones(step, bool)
-            for symbol in mine.tolist():
-                free &= ~used[at + symbol:at + symbol + step]
-                if not free.any():
+                used = np.r_[used, np.zeros(len(used) // 2 + reach, bool)]
+            fits = at + np.flatnonzero(~used[at + mine[0]:at + mine[0] + step])
+            for symbol in mine[1:].tolist():
+                fits = fits[~used[fits + symbol]]
+                if not len(fits):
                     break
-        base[i] = at + int(free.argmax())
+            if len(fits):
+                break
+            at, skip = min(at + skip, end), skip * 2  # from the end on, everything is free
+        base[i], end = fits[0], max(end, int(fits[0] + mine[-1]) + 1)
         used[base[i] + mine] = True
     left, draw = np.flatnonzero(size <= few), np.random.default_rng(11)
     while len(left):
