@@ -15,12 +15,13 @@ word shorter, are. Three kinds of pass are made over the texts:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.functions.ordered import top_k
@@ -31,8 +32,9 @@ from prodlens.session import materialize
 
 #: Bits, as a power of two, that tell which phrases may be frequent.
 BITS = 27
-#: Phrases in one trie; more are counted by further tries.
-PHRASES = 1 << 20
+#: Phrases in one trie (about), and tries that tasks hold at once; more are counted in further passes.
+PHRASES = 1 << 19
+TRIES = 4
 #: Phrase hashes a task holds before it sends them on.
 HELD = 1 << 22
 
@@ -78,6 +80,14 @@ def phrase_hashes(part: Part, longest: int) -> list[np.ndarray]:
     return hashes
 
 
+def beginning(hashes: np.ndarray) -> np.ndarray:
+    """24 bits of a hash: of a word, or of the first two words of a longer phrase.
+
+    They decide which trie a phrase is in, so that each word position is looked up in two at most.
+    """
+    return (hashes >> np.uint64(40)).astype(np.int32)
+
+
 def open_phrases(hashes: list[np.ndarray], bits: np.ndarray | None, length: int) -> np.ndarray:
     """Words where a phrase of this length starts whose shorter phrases may all be frequent."""
     found = hashes[length - 1] > 0
@@ -154,11 +164,13 @@ def spell(texts: DataFrame, longest: int, bits: list[np.ndarray]) -> DataFrame:
         written, languages = np.zeros(0, np.uint64), set()
         for part in read_parts(batches):
             hashes, names, phrases = phrase_hashes(part, longest), [], []
+            begin = [np.zeros(0, np.int32)]
             for i in np.unique(part.language).tolist():
                 if part.names[i] not in languages:
                     languages.add(part.names[i])
                     names.append(part.names[i])
                     phrases.append("")
+                    begin.append(np.zeros(1, np.int32))
             raw = part.data.tobytes().translate(LOWER)
             needed = np.zeros(len(part.follows), bool)
             for length in range(longest, 0, -1):
@@ -175,25 +187,27 @@ def spell(texts: DataFrame, longest: int, bits: list[np.ndarray]) -> DataFrame:
                 columns = [[raw[i:j].decode() for i, j in zip(part.words.starts[at + k].tolist(), part.words.ends[at + k].tolist())] for k in range(length)]
                 phrases += map(" ".join, zip(*columns))
                 names += [part.names[i] for i in part.language[at].tolist()]
+                begin.append(beginning(hashes[min(length, 2) - 1][at]))
             if len(written) > HELD:
                 written = written[:0]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.string()), pa.array(np.concatenate(begin))],
+                                             ["lang", "phrase", "begin"])
 
-    return texts.mapInArrow(write, "lang string, phrase string").distinct()
+    return texts.mapInArrow(write, "lang string, phrase string, begin int").distinct()
 
 
 class Trie(NamedTuple):
     """A double-array trie over languages and words.
 
     From state s, word w leads to state ``base[s] + w`` if ``check`` holds s there. The first
-    states are the languages'. ``phrase`` is the phrase that ends in a state, or -1.
+    states are the languages'. ``ends`` is the state that each phrase ends in.
     """
 
     languages: dict[str, int]
     vocabulary: np.ndarray
     base: np.ndarray
     check: np.ndarray
-    phrase: np.ndarray
+    ends: np.ndarray
 
 
 def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,8 +238,11 @@ def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.
         base[i], end = fits[0], max(end, int(fits[0] + mine[-1]) + 1)
         used[base[i] + mine] = True
     left, draw = np.flatnonzero(size <= few), np.random.default_rng(11)
+    room = max(end, 2 * (int(used.sum()) + int(size[left].sum())))
+    if room + reach > len(used):
+        used = np.r_[used, np.zeros(room + reach - len(used), bool)]
     while len(left):
-        base[left] = draw.integers(0, len(used) - reach, len(left))
+        base[left] = draw.integers(0, room, len(left))
         owner = np.repeat(left, size[left])
         slots = base[owner] + symbols[runs(first[left], size[left])]
         order = np.argsort(slots, kind="stable")
@@ -236,17 +253,17 @@ def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.
     return base, used
 
 
-def build_trie(names: list[str], phrases: list[str]) -> Trie:
+def build_trie(names: pa.Array, phrases: pa.Array) -> Trie:
     """A trie of all phrases, each in its language; the empty phrase is the language itself."""
-    (_, _, data, offsets), = text_parts(pa.array(phrases, pa.large_string()), 1 << 40)
+    (_, _, data, offsets), = text_parts(phrases, 1 << 40)
     words = split_words(data, offsets, PARTED)
     vocabulary, symbol = np.unique(words.hashes, return_inverse=True)
-    languages = {name: i for i, name in enumerate(dict.fromkeys(names))}
+    names = names.dictionary_encode()
+    languages = {name: i for i, name in enumerate(names.dictionary.to_pylist())}
     size = np.diff(words.bounds)
-    used = np.zeros(3 * (len(languages) + len(symbol)) + 2 * len(vocabulary) + (1 << 14), bool)
+    used = np.zeros(2 * len(phrases) + 2 * len(vocabulary) + (1 << 14), bool)
     used[:len(languages)] = True
-    state = np.array([languages[name] for name in names], np.int64)
-    ends, steps_down = [(state[size == 0], np.flatnonzero(size == 0))], []
+    state, steps_down = np.asarray(names.indices, np.int64), []
     for level in range(int(size.max(initial=0))):
         on = np.flatnonzero(size > level)
         steps, which = np.unique(state[on] * len(vocabulary) + symbol[words.bounds[on] + level], return_inverse=True)
@@ -257,60 +274,59 @@ def build_trie(names: list[str], phrases: list[str]) -> Trie:
         slots = np.repeat(bases, np.diff(first)) + symbols
         steps_down.append((parents, bases, above, slots))
         state[on] = slots[which]
-        last = on[size[on] == level + 1]
-        ends.append((state[last], last))
-    base, check, phrase = np.zeros(len(used), np.int32), np.full(len(used), -1, np.int32), np.full(len(used), -1, np.int32)
+    length = max((int(slots.max()) for *_, slots in steps_down), default=len(languages)) + len(vocabulary) + 1
+    base, check = np.zeros(length, np.int32), np.full(length, -1, np.int32)
     for parents, bases, above, slots in steps_down:
         base[parents], check[slots] = bases, above
-    for states, which in ends:
-        phrase[states] = which
-    return Trie(languages, vocabulary, base, check, phrase)
+    return Trie(languages, vocabulary, base, check, state.astype(np.int32))
 
 
-def visits(part: Part, trie: Trie, longest: int) -> np.ndarray:
-    """How often each state is reached when a phrase is begun at every word."""
+def visits(part: Part, trie: Trie, at: np.ndarray, longest: int) -> np.ndarray:
+    """How often each phrase occurs at the word positions ``at``; an empty one, anywhere."""
     known = np.array([trie.languages.get(name, -1) for name in part.names])[part.language]
     total = np.bincount(known[known >= 0], minlength=len(trie.check))
-    if not len(trie.vocabulary):
-        return total
-    symbol = np.minimum(np.searchsorted(trie.vocabulary, part.words.hashes), len(trie.vocabulary) - 1)
-    symbol = np.where(trie.vocabulary[symbol] == part.words.hashes, symbol, -1)
-    at = np.flatnonzero(known >= 0)
+    at = at[known[at] >= 0] if len(trie.vocabulary) else at[:0]
     state = known[at]
     for level in range(longest):
         if level:
             on = part.follows[at + level - 1]
             at, state = at[on], state[on]
-        word = symbol[at + level]
+        hashes = part.words.hashes[at + level]
+        word = np.minimum(np.searchsorted(trie.vocabulary, hashes), len(trie.vocabulary) - 1)
         to = trie.base[state] + word
-        on = (word >= 0) & (trie.check[to] == state)
+        on = (trie.vocabulary[word] == hashes) & (trie.check[to] == state)
         at, state = at[on], to[on]
         total += np.bincount(state, minlength=len(total))
-    return total
+    return total[trie.ends]
 
 
 def count(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """``candidates`` (id, lang, phrase) with ``f``, how often each occurs."""
+    """``candidates`` (id, lang, phrase, begin) with ``f``, how often each occurs."""
     tries = -(-candidates.count() // PHRASES)
-    found = None
-    for i in range(tries):
-        some = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == i).toArrow()
-        trie = build_trie(some["lang"].to_pylist(), some["phrase"].to_pylist())
-        shared = texts.sparkSession.sparkContext.broadcast((trie, np.asarray(some["id"])))
+    if not tries:
+        return candidates.withColumn("f", F.lit(0).cast("long"))
+    number = F.shiftright(F.col("begin").cast("long") * tries, 24)
+    context, found = texts.sparkSession.sparkContext, []
+    for first in range(0, tries, TRIES):
+        shared = []
+        for i in range(first, min(first + TRIES, tries)):
+            some = candidates.where(number == i).toArrow()
+            trie = build_trie(*(some[c].combine_chunks() for c in ("lang", "phrase")))
+            shared.append((i, context.broadcast((trie, np.asarray(some["id"])))))
 
         def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            (trie, ids), total = shared.value, 0
+            totals = {i: 0 for i, _ in shared}
             for part in read_parts(batches):
-                total = total + visits(part, trie, longest)
-            if not isinstance(total, int):
-                at = np.flatnonzero((trie.phrase >= 0) & (total > 0))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[trie.phrase[at]]), pa.array(total[at])], ["id", "f"])
-
-        counted = texts.mapInArrow(add, "id long, f long")
-        found = counted if found is None else found.unionAll(counted)
-    if found is None:
-        return candidates.withColumn("f", F.lit(0).cast("long"))
-    return candidates.join(found.groupBy("id").agg(F.sum("f").alias("f")), "id")
+                word, pair = (beginning(h).astype(np.int64) * tries >> 24 for h in phrase_hashes(part, 2))
+                for i, here in shared:
+                    totals[i] = totals[i] + visits(part, here.value[0], np.flatnonzero((word == i) | (pair == i)), longest)
+            for i, here in shared:
+                if not isinstance(totals[i], int):
+                    on = totals[i] > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(here.value[1][on]), pa.array(totals[i][on])], ["id", "f"])
+
+        found.append(texts.mapInArrow(add, "id long, f long"))
+    return candidates.join(reduce(DataFrame.unionAll, found).groupBy("id").agg(F.sum("f").alias("f")), "id")
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang", longest: int = 3, minimum: int = 10) -> DataFrame:

@@ -127,7 +127,37 @@ def plain_phrases(docs) -> dict:
     return out
 
 
-def test_phrases_equal_counting_all(spark, corpus):
+@pytest.mark.parametrize("size", [phrases.PHRASES, 150])
+def test_phrases_equal_counting_all(spark, corpus, size, monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASES", size)  # 150: many tries in several passes
     folder, docs = corpus
     found = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in jobs.corpus_phrases(spark, folder).collect()}
     assert found == plain_phrases(docs)
+
+
+def test_empty_tables_and_clashing_names(spark):
+    kind = "doc_id long, text string, lang string, source string, n_chars long, tree string, at long, key string, ids string"
+    empty = spark.createDataFrame([], kind)
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    for found in (packing.pack(empty), merkle.manifest(empty, columns), phrases.collocations(empty)):
+        assert found.collect() == []
+    rows = spark.createDataFrame([(i, t, "en", "s", 1, "x", 7, "y", "z") for i, t in enumerate([None, "", " , ", *["So it is."] * 12, "w " * 9000])], kind)
+    assert packing.pack(rows).agg(F.sum("length")).first()[0] == 16 + 12 * 4 + 9000
+    assert merkle.manifest(rows.unionAll(rows), columns).where("root is not null").count() == 32
+    best = {r.phrase: (r.a, r.l, r.r, r.score) for r in phrases.collocations(rows).collect()}
+    assert best == {"so it is": (12, 12, 12, 1_000_000), "w w w": (8998, 9000, 8999, 8998 ** 2 * 10 ** 6 // (9000 * 8999))}
+
+
+def test_instruction_examples_keep_all_limits(spark):
+    """Whole examples with masked prompts; only those that no sequence can hold are cut."""
+    rows = [(i, "w " * (i * 37 % 90), "p " * (i * 53 % 60)) for i in range(700)] + [(700, "w " * 400, "p " * 150)]
+    limits = packing.Limits(tokens=128, segments=4, loss=70)
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, prompt string").coalesce(2), prompt="prompt", limits=limits, cut=False)
+    totals = found.groupBy("sequence_id").agg(F.sum("length").alias("t"), F.count("*").alias("s"), F.sum("loss_tokens").alias("l")).collect()
+    assert all(r.t <= 128 and r.s <= 4 and r.l <= 70 for r in totals)
+    by_doc = {r.doc_id: r for r in found.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum("length").alias("t"), F.sum("loss_tokens").alias("l")).collect()}
+    for i, text, prompt in rows:
+        loss, masked = len(text) // 2 + 1, len(prompt) // 2
+        assert (by_doc[i].t, by_doc[i].l) == (loss + masked, loss)
+        assert by_doc[i].n == 1 or loss > 70 or loss + masked > 128
+    assert len(totals) < 1.15 * max(sum(r.t for r in totals) / 128, sum(r.l for r in totals) / 70, len(rows) / 4)
