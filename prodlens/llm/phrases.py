@@ -5,8 +5,8 @@ found length by length: a phrase can only be frequent if both phrases inside it,
 word shorter, are. Three kinds of pass are made over the texts:
 
 * ``survey`` adds up hashed counts of the phrases that may still be frequent. What comes
-  back is a table of bits of fixed size, which may let a rare phrase pass but never stops
-  a frequent one.
+  back is a table of fixed size, which may let a rare phrase pass but never stops a
+  frequent one. It also names, by a tag, the texts that are to spell each phrase.
 * ``spell`` writes out each phrase that passed: the candidates.
 * ``count`` sends the candidates to every task as double-array tries of bounded size and
   moves all word positions of a text through them at once, level by level.
@@ -30,11 +30,15 @@ from prodlens.llm.sizes import parts_for
 from prodlens.llm.words import WordRule, Words, join_hashes, mix, split_words, text_parts
 from prodlens.session import materialize
 
-#: Bits, as a power of two, that tell which phrases may be frequent.
-BITS = 27
+#: Bits of a phrase's hash that give its place in the table of phrases that may be frequent.
+BITS = 24
+#: Stands for every tag, where phrases of different tags share a place.
+ANY = 255
 #: Phrases in one trie (about), and tries that tasks hold at once; more are counted in further passes.
 PHRASES = 1 << 19
 TRIES = 4
+#: Counts sent in one row.
+SLICE = 1 << 13
 #: Phrase hashes a task holds before it sends them on.
 HELD = 1 << 22
 
@@ -46,12 +50,13 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 class Part(NamedTuple):
-    """Some texts of one task: their bytes and words, each word's language, and whether the next word may follow in a phrase."""
+    """Some texts of one task: their bytes and words, each word's language and its text's tag (1 to 254), and whether the next word may follow in a phrase."""
 
     data: np.ndarray
     words: Words
     language: np.ndarray
     names: list[str]
+    tags: np.ndarray
     follows: np.ndarray
 
 
@@ -66,7 +71,9 @@ def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
                 piece = np.cumsum(STOPS[data])[words.starts]
                 text = words.texts
                 follows = np.r_[(piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False]
-                yield Part(data, words, number[row:end][text], names, follows)
+                total = np.r_[np.uint64(0), np.cumsum(words.hashes)]
+                tag = mix(total[words.bounds[1:]] - total[words.bounds[:-1]]) % np.uint64(ANY - 1) + np.uint64(1)
+                yield Part(data, words, number[row:end][text], names, tag.astype(np.uint8)[text], follows)
 
 
 def phrase_hashes(part: Part, longest: int) -> list[np.ndarray]:
@@ -88,50 +95,55 @@ def beginning(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int32)
 
 
-def open_phrases(hashes: list[np.ndarray], bits: np.ndarray | None, length: int) -> np.ndarray:
+def open_phrases(hashes: list[np.ndarray], table: np.ndarray | None, length: int) -> np.ndarray:
     """Words where a phrase of this length starts whose shorter phrases may all be frequent."""
     found = hashes[length - 1] > 0
     if length > 1:
-        may = marked(hashes[length - 2], bits)
+        may = (hashes[length - 2] > 0) & (elected(hashes[length - 2], table) > 0)
         # The phrase without its first word is hashed in the same way, from the next word on.
         found &= may & np.r_[may[1:], False]
     return np.flatnonzero(found)
 
 
-def marked(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - BITS)
-    return (hashes > 0) & ((bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1).astype(bool)
+def elected(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The tag of the texts that are to spell each phrase; 0 if it can't be frequent."""
+    return table[hashes >> np.uint64(64 - BITS)]
 
 
-def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each different hash, in ascending order, with the sum of its counts."""
+def summed(hashes: np.ndarray, counts: np.ndarray | None, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different hash, in ascending order, with the sum of its counts (or its number) and its smallest tag."""
     order = np.argsort(hashes)
     hashes = hashes[order]
     first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    return hashes[first], np.add.reduceat(counts[order], first, dtype=np.int64)
+    total = np.diff(np.r_[first, len(hashes)]) if counts is None else np.add.reduceat(counts[order], first, dtype=np.int64)
+    return hashes[first], total, np.minimum.reduceat(tags[order], first)
 
 
-def survey(texts: DataFrame, length: int, minimum: int, bits: np.ndarray | None, parts: int) -> np.ndarray:
-    """The bits of ``length``-word phrases that may occur ``minimum`` times."""
-    share = min(max(parts - 1, 1).bit_length(), BITS - 3)
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+def survey(texts: DataFrame, length: int, minimum: int, table: np.ndarray | None, parts: int) -> np.ndarray:
+    """The table of ``length``-word phrases that may occur ``minimum`` times.
 
-    def pack(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        hashes = np.concatenate(held)
-        hashes, counts = summed(hashes, np.ones(len(hashes), np.int32))
-        counts = np.minimum(counts, minimum).astype(np.int32)
+    Counts are sent as single bytes: one that is cut off there is high enough by itself.
+    """
+    share, enough = min(max(parts - 1, 1).bit_length(), BITS), min(minimum, 255)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        hashes, tags = (np.concatenate(x) for x in zip(*held))
+        hashes, counts, tags = summed(hashes, None, tags)
+        counts = np.minimum(counts, 255).astype(np.uint8)
         edges = np.searchsorted(hashes >> np.uint64(64 - share), np.arange((1 << share) + 1).astype(np.uint64))
         for i in np.flatnonzero(np.diff(edges)).tolist():
             some = slice(edges[i], edges[i + 1])
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *(pa.array([x[some].tobytes()], pa.binary()) for x in (hashes, counts))],
-                                             ["part", "hashes", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *(pa.array([x[some].tobytes()], pa.binary()) for x in (hashes, counts, tags))],
+                                             ["part", "hashes", "counts", "tags"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in read_parts(batches):
             hashes = phrase_hashes(part, length)
-            held.append(hashes[-1][open_phrases(hashes, shared.value, length)])
-            size += len(held[-1])
+            at = open_phrases(hashes, shared.value, length)
+            held.append((hashes[-1][at], part.tags[at]))
+            size += len(at)
             if size >= HELD:
                 yield from pack(held)
                 held, size = [], 0
@@ -141,24 +153,27 @@ def survey(texts: DataFrame, length: int, minimum: int, bits: np.ndarray | None,
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received: dict[int, list] = {}
         for batch in batches:
-            for i, hashes, counts in zip(*(batch.column(c) for c in range(3))):
-                received.setdefault(i.as_py(), []).append((np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int32)))
+            for i, *packed in zip(*(batch.column(c) for c in range(4))):
+                received.setdefault(i.as_py(), []).append([np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, (np.uint64, np.uint8, np.uint8))])
         for i, packed in received.items():
-            hashes, counts = summed(*(np.concatenate(x) for x in zip(*packed)))
-            on = np.zeros(1 << (BITS - share), bool)
-            on[((hashes[counts >= minimum] >> np.uint64(64 - BITS)) & np.uint64(len(on) - 1)).astype(np.int64)] = True
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([zlib.compress(np.packbits(on).tobytes(), 1)], pa.binary())], ["part", "bits"])
-
-    sent = texts.mapInArrow(send, "part int, hashes binary, counts binary").repartitionById(1 << share, F.col("part"))
-    out = np.zeros((1 << share, 1 << (BITS - share - 3)), np.uint8)
-    for row in sent.mapInArrow(add, "part int, bits binary").collect():
-        out[row.part] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
+            hashes, counts, tags = summed(*(np.concatenate(x) for x in zip(*packed)))
+            hashes, tags = hashes[counts >= enough], tags[counts >= enough]
+            place = ((hashes >> np.uint64(64 - BITS)) & np.uint64((1 << (BITS - share)) - 1)).astype(np.int64)
+            out = np.zeros(1 << (BITS - share), np.uint8)
+            out[place] = tags
+            out[place[out[place] != tags]] = ANY
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([zlib.compress(out.tobytes(), 1)], pa.binary())], ["part", "tags"])
+
+    sent = texts.mapInArrow(send, "part int, hashes binary, counts binary, tags binary").repartitionById(1 << share, F.col("part"))
+    out = np.zeros((1 << share, 1 << (BITS - share)), np.uint8)
+    for row in sent.mapInArrow(add, "part int, tags binary").collect():
+        out[row.part] = np.frombuffer(zlib.decompress(row.tags), np.uint8)
     return out.reshape(-1)
 
 
-def spell(texts: DataFrame, longest: int, bits: list[np.ndarray]) -> DataFrame:
+def spell(texts: DataFrame, longest: int, tables: list[np.ndarray]) -> DataFrame:
     """Every phrase that passed its survey, in words, and an empty one for each language."""
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written, languages = np.zeros(0, np.uint64), set()
@@ -172,14 +187,10 @@ def spell(texts: DataFrame, longest: int, bits: list[np.ndarray]) -> DataFrame:
                     phrases.append("")
                     begin.append(np.zeros(1, np.int32))
             raw = part.data.tobytes().translate(LOWER)
-            needed = np.zeros(len(part.follows), bool)
-            for length in range(longest, 0, -1):
-                if length > 1 or longest == 1:
-                    at = open_phrases(hashes, shared.value[length - 2], length)
-                    at = at[marked(hashes[length - 1][at], shared.value[length - 1])]
-                    needed[at[:, None] + np.arange(length)] = True
-                else:  # single words only matter as parts of phrases
-                    at = np.flatnonzero(needed)
+            for length in range(1, longest + 1):
+                at = open_phrases(hashes, shared.value[length - 2], length)
+                tag = elected(hashes[length - 1][at], shared.value[length - 1])
+                at = at[(tag == part.tags[at]) | (tag == ANY)]
                 different, first = np.unique(hashes[length - 1][at], return_index=True)
                 place = np.minimum(np.searchsorted(written, different), max(len(written) - 1, 0))
                 new = written[place] != different if len(written) else np.ones(len(different), bool)
@@ -204,7 +215,6 @@ class Trie(NamedTuple):
     """
 
     languages: dict[str, int]
-    vocabulary: np.ndarray
     base: np.ndarray
     check: np.ndarray
     ends: np.ndarray
@@ -253,15 +263,18 @@ def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.
     return base, used
 
 
-def build_trie(names: pa.Array, phrases: pa.Array) -> Trie:
-    """A trie of all phrases, each in its language; the empty phrase is the language itself."""
+def phrase_words(phrases: pa.Array) -> Words:
     (_, _, data, offsets), = text_parts(phrases, 1 << 40)
-    words = split_words(data, offsets, PARTED)
-    vocabulary, symbol = np.unique(words.hashes, return_inverse=True)
+    return split_words(data, offsets, PARTED)
+
+
+def build_trie(names: pa.Array, words: Words, vocabulary: np.ndarray) -> Trie:
+    """A trie of phrases, each in its language; the empty phrase is the language itself."""
+    symbol = np.searchsorted(vocabulary, words.hashes)
     names = names.dictionary_encode()
     languages = {name: i for i, name in enumerate(names.dictionary.to_pylist())}
     size = np.diff(words.bounds)
-    used = np.zeros(2 * len(phrases) + 2 * len(vocabulary) + (1 << 14), bool)
+    used = np.zeros(2 * len(size) + 2 * len(vocabulary) + (1 << 14), bool)
     used[:len(languages)] = True
     state, steps_down = np.asarray(names.indices, np.int64), []
     for level in range(int(size.max(initial=0))):
@@ -278,55 +291,89 @@ def build_trie(names: pa.Array, phrases: pa.Array) -> Trie:
     base, check = np.zeros(length, np.int32), np.full(length, -1, np.int32)
     for parents, bases, above, slots in steps_down:
         base[parents], check[slots] = bases, above
-    return Trie(languages, vocabulary, base, check, state.astype(np.int32))
+    return Trie(languages, base, check, state.astype(np.int32))
 
 
-def visits(part: Part, trie: Trie, at: np.ndarray, longest: int) -> np.ndarray:
-    """How often each phrase occurs at the word positions ``at``; an empty one, anywhere."""
+def visits(part: Part, word: np.ndarray, trie: Trie, at: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """The states reached from the word positions ``at``, and each word's language."""
     known = np.array([trie.languages.get(name, -1) for name in part.names])[part.language]
-    total = np.bincount(known[known >= 0], minlength=len(trie.check))
-    at = at[known[at] >= 0] if len(trie.vocabulary) else at[:0]
+    yield known[known >= 0]
+    at = at[known[at] >= 0]
     state = known[at]
     for level in range(longest):
         if level:
             on = part.follows[at + level - 1]
             at, state = at[on], state[on]
-        hashes = part.words.hashes[at + level]
-        word = np.minimum(np.searchsorted(trie.vocabulary, hashes), len(trie.vocabulary) - 1)
-        to = trie.base[state] + word
-        on = (trie.vocabulary[word] == hashes) & (trie.check[to] == state)
+        symbol = word[at + level]
+        to = trie.base[state] + symbol
+        on = (symbol >= 0) & (trie.check[to] == state)
         at, state = at[on], to[on]
-        total += np.bincount(state, minlength=len(total))
-    return total[trie.ends]
+        yield state
 
 
-def count(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """``candidates`` (id, lang, phrase, begin) with ``f``, how often each occurs."""
+def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) -> DataFrame:
+    """``candidates`` (id, lang, phrase, begin) with ``f``, how often each occurs.
+
+    A task sends its counts as vectors, in slices that are then added up.
+    """
     tries = -(-candidates.count() // PHRASES)
     if not tries:
         return candidates.withColumn("f", F.lit(0).cast("long"))
     number = F.shiftright(F.col("begin").cast("long") * tries, 24)
     context, found = texts.sparkSession.sparkContext, []
     for first in range(0, tries, TRIES):
-        shared = []
-        for i in range(first, min(first + TRIES, tries)):
-            some = candidates.where(number == i).toArrow()
-            trie = build_trie(*(some[c].combine_chunks() for c in ("lang", "phrase")))
-            shared.append((i, context.broadcast((trie, np.asarray(some["id"])))))
-
-        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            totals = {i: 0 for i, _ in shared}
-            for part in read_parts(batches):
-                word, pair = (beginning(h).astype(np.int64) * tries >> 24 for h in phrase_hashes(part, 2))
-                for i, here in shared:
-                    totals[i] = totals[i] + visits(part, here.value[0], np.flatnonzero((word == i) | (pair == i)), longest)
-            for i, here in shared:
-                if not isinstance(totals[i], int):
-                    on = totals[i] > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(here.value[1][on]), pa.array(totals[i][on])], ["id", "f"])
+        last = min(first + TRIES, tries)
+        some = [candidates.where(number == i).select("id", "lang", "phrase").toArrow().combine_chunks() for i in range(first, last)]
+        words = [phrase_words(t["phrase"].combine_chunks()) if len(t) else None for t in some]
+        vocabulary = np.unique(np.concatenate([w.hashes for w in words if w] or [np.zeros(0, np.uint64)]))
+        shared = context.broadcast(vocabulary)
+        built = [(first + i, context.broadcast(build_trie(t["lang"].combine_chunks(), w, vocabulary)), context.broadcast(np.asarray(t["id"])))
+                 for i, (t, w) in enumerate(zip(some, words)) if w]
+
+        def visit(batches: Iterator[pa.RecordBatch], shared=shared, built=built) -> Iterator[pa.RecordBatch]:
+            vocabulary, held, size = shared.value, [[] for _ in built], 0
+            totals = [np.zeros(len(trie.value.check), np.int64) for _, trie, _ in built]
+
+            def add_up() -> None:
+                for total, states in zip(totals, held):
+                    if states:
+                        total += np.bincount(np.concatenate(states), minlength=len(total))
+                        states.clear()
 
-        found.append(texts.mapInArrow(add, "id long, f long"))
-    return candidates.join(reduce(DataFrame.unionAll, found).groupBy("id").agg(F.sum("f").alias("f")), "id")
+            for part in read_parts(batches):
+                word = np.full(len(part.follows), -1)
+                if len(vocabulary):
+                    at = np.minimum(np.searchsorted(vocabulary, part.words.hashes), len(vocabulary) - 1)
+                    word = np.where(vocabulary[at] == part.words.hashes, at, -1)
+                one, two = (beginning(h).astype(np.int64) * tries >> 24 for h in phrase_hashes(part, 2))
+                for states, (i, trie, _) in zip(held, built):
+                    states += visits(part, word, trie.value, np.flatnonzero((one == i) | (two == i)), longest)
+                size += len(word)
+                if size >= HELD:
+                    add_up()
+                    size = 0
+            add_up()
+            for total, (i, trie, _) in zip(totals, built):
+                total = total[trie.value.ends]
+                for lo in range(0, len(total), SLICE):
+                    piece = total[lo:lo + SLICE]
+                    if piece.any():
+                        yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([lo // SLICE], pa.int32()), pa.array([piece.tobytes()], pa.binary())],
+                                                         ["trie", "slice", "counts"])
+
+        def add(batches: Iterator[pa.RecordBatch], built=built) -> Iterator[pa.RecordBatch]:
+            ids, totals = {i: own for i, _, own in built}, {}
+            for batch in batches:
+                for i, piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                    totals[i, piece] = totals.get((i, piece), 0) + np.frombuffer(counts.as_buffer(), np.int64)
+            for (i, piece), total in totals.items():
+                on = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i].value[piece * SLICE + on]), pa.array(total[on])], ["id", "f"])
+
+        vectors = texts.mapInArrow(visit, "trie int, slice int, counts binary")
+        owner = F.pmod(F.col("trie") * (PHRASES // SLICE) + F.col("slice"), F.lit(parts)).cast("int")
+        found.append(vectors.repartitionById(parts, owner).mapInArrow(add, "id long, f long"))
+    return candidates.join(reduce(DataFrame.unionAll, found), "id")
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang", longest: int = 3, minimum: int = 10) -> DataFrame:
@@ -336,12 +383,12 @@ def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    parts, bits = parts_for(texts), []
+    parts, tables = parts_for(texts), []
     for length in range(1, longest + 1):
-        bits.append(survey(texts, length, minimum, bits[-1] if bits else None, parts))
-    candidates = materialize(spell(texts, longest, bits).withColumn("id", F.monotonically_increasing_id()), "phrases")
+        tables.append(survey(texts, length, minimum, tables[-1] if tables else None, parts))
+    candidates = materialize(spell(texts, longest, tables).withColumn("id", F.monotonically_increasing_id()), "phrases")
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return materialize(count(texts, candidates, longest).select("lang", "phrase", words.alias("size"), "f").where(
+    return materialize(count(texts, candidates, longest, parts).select("lang", "phrase", words.alias("size"), "f").where(
         (F.col("size") == 0) | (F.col("f") >= minimum)), "phrases")
 
 

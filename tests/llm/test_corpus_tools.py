@@ -142,7 +142,7 @@ def test_empty_tables_and_clashing_names(spark):
     for found in (packing.pack(empty), merkle.manifest(empty, columns), phrases.collocations(empty)):
         assert found.collect() == []
     rows = spark.createDataFrame([(i, t, "en", "s", 1, "x", 7, "y", "z") for i, t in enumerate([None, "", " , ", *["So it is."] * 12, "w " * 9000])], kind)
-    assert packing.pack(rows).agg(F.sum("length")).first()[0] == 16 + 12 * 4 + 9000
+    assert packing.pack(rows).agg(F.sum("length")).first()[0] == 16 + 1 + 12 * 4 + 9000
     assert merkle.manifest(rows.unionAll(rows), columns).where("root is not null").count() == 32
     best = {r.phrase: (r.a, r.l, r.r, r.score) for r in phrases.collocations(rows).collect()}
     assert best == {"so it is": (12, 12, 12, 1_000_000), "w w w": (8998, 9000, 8999, 8998 ** 2 * 10 ** 6 // (9000 * 8999))}
