@@ -45,6 +45,24 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float,
             .drop("__pid", "__prev", "__carry", "__start", "__local", "__off"))
 
 
+def running_sums(df: DataFrame, key: str, order: list[str], values: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to this one.
+
+    Rows that are equal in ``order`` count as one step: each gets the sum that
+    includes all of them.
+    """
+    r = fixed_ranges(df, [key, *order], partitions)
+    inside = Window.partitionBy(key, "__pid").orderBy(*order).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = r.groupBy(key, "__pid").agg(*[F.sum(v).alias(f"__{v}") for v in values])
+    before = before.select(key, "__pid", *[F.coalesce(F.sum(f"__{v}").over(earlier), F.lit(0)).alias(f"__{v}")
+                                           for v in values])
+    r = r.withColumns({v: F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values}).join(before, [key, "__pid"])
+    return r.withColumns({v: F.col(v) + F.col(f"__{v}") for v in values}).drop("__pid", *[f"__{v}" for v in values])
+
+
 def top_k(df: DataFrame, group: list[str], order: list, k: int,
           spread: int = 64, spread_key: str | None = None) -> DataFrame:
     """Rows ranked 1..k per group under a total ``order``, with ``rank`` added.

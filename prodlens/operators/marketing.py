@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodlens.functions.ordered import running_sums
 from prodlens.functions.text import safe_div
+from prodlens.session import materialize
 
 
 def first_visits(sessions: DataFrame) -> DataFrame:
@@ -199,3 +201,59 @@ def visit_length_quantiles(sessions: DataFrame, by=("device", "channel"),
                              F.percentile_approx("len", list(qs), accuracy).alias("q"))
     names = [f"p{int(round(q * 100))}" for q in qs]
     return agg.select(*by, "visits", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def channel_attribution(sessions: DataFrame, orders: DataFrame, costs: DataFrame,
+                        lookback_days: int = 30) -> DataFrame:
+    """Orders and revenue credited to the channels of the visits before them, against spend.
+
+    A touch is a visit of the buyer that began at most ``lookback_days`` before the
+    order. Models: ``first`` and ``last`` credit one touch (at equal times the first
+    channel by name), ``linear`` all equally. Orders without a touch go to ``none``.
+
+    Orders and visits are never paired. A buyer's visit times are numbered, running
+    counts tell which numbers an order spans, and its share is switched on at the first
+    and off after the last of them; running sums of the switches are the credit of every
+    visit. So a buyer with very many visits and orders costs no more than others' rows.
+    """
+    visits = sessions.select("user_id", "channel", "session_start", "region", "device", "session_end", "landing_url").distinct()
+    touches = visits.groupBy("user_id", F.col("session_start").alias("at"), "channel").agg(F.count("*").alias("visits"))
+    times = touches.groupBy("user_id", "at").agg(F.min("channel").alias("channel"), F.sum("visits").alias("visits"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    no_text, no_order = F.lit(None).cast("string"), F.lit(None).cast("long")
+    # At equal times a span begins before the visits and ends after them.
+    begins = orders.select("user_id", (F.col("ts") - F.expr(f"INTERVAL {int(lookback_days)} DAYS")).alias("at"), F.lit(0).alias("side"),
+                           no_text.alias("channel"), "order_id", none.alias("number"), none.alias("visits"))
+    ends = orders.select("user_id", F.col("ts").alias("at"), F.lit(2).alias("side"), no_text.alias("channel"), "order_id",
+                         none.alias("number"), none.alias("visits"))
+    steps = times.select("user_id", "at", F.lit(1).alias("side"), "channel", no_order.alias("order_id"), one.alias("number"), "visits")
+    counted = materialize(running_sums(begins.unionAll(steps).unionAll(ends), "user_id", ["at", "side"], ["number", "visits"]), "touches")
+    limit = lambda side, column: F.max(F.when(F.col("side") == side, F.col(column)))
+    spans = counted.where("side != 1").groupBy("order_id").agg(
+        (limit(0, "number") + 1).alias("first"), limit(2, "number").alias("last"), (limit(2, "visits") - limit(0, "visits")).alias("touches"))
+    spans = materialize(orders.select("order_id", "user_id", "revenue").join(spans, "order_id"), "spans")
+    numbered = counted.where("side = 1").select("user_id", "at", "number", "channel")
+    single = spans.select("user_id", "revenue", "touches", F.explode(F.create_map(
+        F.lit("first"), F.col("first"), F.lit("last"), F.col("last"))).alias("model", "number"))
+    single = single.where("touches > 0").join(numbered.drop("at"), ["user_id", "number"]).groupBy("model", "channel").agg(
+        F.count("*").cast("double").alias("orders"), F.sum("revenue").alias("revenue"))
+    share, nothing = 1 / F.col("touches"), F.lit(0.0)
+    on = spans.where("touches > 0").select("user_id", F.explode(F.array(
+        F.struct(F.col("first").alias("number"), one.alias("open"), share.alias("orders"), (F.col("revenue") * share).alias("revenue")),
+        F.struct((F.col("last") + 1).alias("number"), (-one).alias("open"), (-share).alias("orders"), (-F.col("revenue") * share).alias("revenue"))
+    )).alias("s"))
+    switches = on.select("user_id", "s.number", no_text.alias("channel"), none.alias("visits"), "s.open", "s.orders", "s.revenue")
+    credited = touches.join(numbered.drop("channel"), ["user_id", "at"]).select(
+        "user_id", "number", "channel", "visits", none.alias("open"), nothing.alias("orders"), nothing.alias("revenue"))
+    # Shares cancel only up to rounding, so whole numbers tell which visits an order spans.
+    linear = running_sums(switches.unionAll(credited), "user_id", ["number"], ["open", "orders", "revenue"]).where("visits > 0 and open > 0").groupBy(
+        F.lit("linear").alias("model"), "channel").agg(*[F.sum(F.col("visits") * F.col(c)).alias(c) for c in ("orders", "revenue")])
+    models = F.explode(F.array(*map(F.lit, ("first", "last", "linear")))).alias("model")
+    lost = spans.where("touches = 0").agg(F.count("*").cast("double").alias("orders"), F.sum("revenue").alias("revenue")).where("orders > 0")
+    lost = lost.select(models, F.lit("none").alias("channel"), "orders", "revenue")
+    credit = single.unionByName(linear).unionByName(lost).groupBy("model", "channel").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    spend = costs.distinct().groupBy("channel").agg(F.sum("costs").alias("spend")).select(models, "channel", "spend")
+    out = credit.join(spend, ["model", "channel"], "full")
+    return out.select("model", "channel", F.coalesce("orders", nothing).alias("orders"), F.coalesce("revenue", nothing).alias("revenue"),
+                      "spend", (F.coalesce("revenue", nothing) / F.when(F.col("spend") != 0, F.col("spend"))).alias("roas"))

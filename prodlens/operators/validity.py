@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.functions import stats
+from prodlens.functions.text import norm
 from prodlens.operators.cleaning import clean_assignments
 
 
@@ -51,45 +52,36 @@ def contaminated_units(assignments: DataFrame) -> DataFrame:
     return both.unionByName(overlap)
 
 
-def enrolment_audit(assignments: DataFrame, feed: DataFrame,
-                    windows: dict[str, tuple[str, str]] | None = None,
+def enrolment_audit(assignments: DataFrame, feed: DataFrame, plans: DataFrame,
                     follow_days: int = 7, data_end: str = "2026-04-01") -> DataFrame:
     """Per experiment and group: units, and units with enrolment problems.
 
-    no_enrolment: no enrolled_at at all; outside: enrolment outside the
-    experiment's [start, end) window (NULL when no window is given);
+    A unit is a user in a group; its enrolment is the earliest one there.
+    no_enrolment: no enrolled_at at all; outside: enrolment in none of the
+    experiment's planned windows [starts_at, ends_at) (NULL without a plan);
     inactive: no feed row at or after enrolment; short_followup: enrolled
     later than ``data_end`` minus ``follow_days``.
     """
-    a = clean_assignments(assignments)
-    enrol = a.groupBy("experiment", "user_id").agg(F.min("enrolled_at").alias("enrolled_at"))
-    members = a.select("experiment", "user_id", "exp_group").distinct().join(
-        enrol, ["experiment", "user_id"])
+    units = clean_assignments(assignments).groupBy("experiment", "exp_group", "user_id").agg(
+        F.min("enrolled_at").alias("enrolled_at"))
     # A unit is active after enrolment exactly when its latest feed row is at
     # or after it, so the feed is reduced to one row per user before the join.
     last_seen = feed.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
-    active = (enrol.where(F.col("enrolled_at").isNotNull()).join(last_seen, "user_id")
-              .where(F.col("last_ts") >= F.col("enrolled_at"))
-              .select("experiment", "user_id", F.lit(True).alias("active")))
-    m = members.join(active, ["experiment", "user_id"], "left")
-    windows = windows or {}
-    outside = F.lit(None).cast("boolean")
-    has_window = F.lit(False)
-    for name, (start, end) in windows.items():
-        cond = (F.col("enrolled_at") < F.to_timestamp_ntz(F.lit(start))) | (
-            F.col("enrolled_at") >= F.to_timestamp_ntz(F.lit(end)))
-        outside = F.when(F.col("experiment") == name, cond).otherwise(outside)
-        has_window = has_window | (F.col("experiment") == name)
+    windows = plans.groupBy(norm("experiment").alias("experiment")).agg(
+        F.collect_set(F.struct("starts_at", "ends_at")).alias("windows"))
+    units = units.join(last_seen, "user_id", "left").join(windows, "experiment", "left")
+    enrolled = F.col("enrolled_at")
+    planned = F.exists("windows", lambda w: (w.starts_at <= enrolled) & (enrolled < w.ends_at))
     cutoff = F.to_timestamp_ntz(F.lit(data_end)) - F.expr(f"INTERVAL {int(follow_days)} DAYS")
-    res = m.groupBy("experiment", "exp_group").agg(
-        F.countDistinct("user_id").alias("units"),
-        F.count_if(F.col("enrolled_at").isNull()).alias("no_enrolment"),
-        F.count_if(outside).alias("__outside"),
-        F.max(has_window).alias("__has_window"),
-        F.count_if(F.col("active").isNull()).alias("inactive"),
-        F.count_if(F.col("enrolled_at") > cutoff).alias("short_followup"))
+    res = units.groupBy("experiment", "exp_group").agg(
+        F.count("*").alias("units"),
+        F.count_if(enrolled.isNull()).alias("no_enrolment"),
+        F.count_if(enrolled.isNotNull() & ~planned).alias("__outside"),
+        F.count("windows").alias("__planned"),
+        F.count_if(~F.coalesce(F.col("last_ts") >= enrolled, F.lit(False))).alias("inactive"),
+        F.count_if(enrolled > cutoff).alias("short_followup"))
     return res.select("experiment", "exp_group", "units", "no_enrolment",
-                      F.when(F.col("__has_window"), F.col("__outside")).alias("outside"),
+                      F.when(F.col("__planned") > 0, F.col("__outside")).alias("outside"),
                       "inactive", "short_followup")
 
 

@@ -219,12 +219,12 @@ def contaminated_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrolment_audit(spark: SparkSession, data_dir: str,
-                    windows: dict[str, tuple[str, str]] | None = None,
                     follow_days: int = 7, data_end: str = "2026-04-01") -> DataFrame:
     """Per experiment and group: enrolment problems (outside window, missing, inactive)."""
     assignments = load_table(spark, data_dir, "exp_assignments")
     feed = load_table(spark, data_dir, "feed_actions")
-    return va.enrolment_audit(assignments, feed, windows, follow_days, data_end)
+    plans = load_table(spark, data_dir, "experiment_plans")
+    return va.enrolment_audit(assignments, feed, plans, follow_days, data_end)
 
 
 def segment_balance(spark: SparkSession, data_dir: str,

@@ -92,3 +92,9 @@ def extract_utm_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of visit length per device and channel."""
     return mk.visit_length_quantiles(load_table(spark, data_dir, "app_sessions"))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+    """Orders and revenue credited to channels by first, last and equal touch, against ad spend."""
+    return mk.channel_attribution(load_table(spark, data_dir, "app_sessions"), _orders(spark, data_dir),
+                                  load_table(spark, data_dir, "ad_costs"), lookback_days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodlens.operators import churn
 from prodlens.operators import product as pm
 from prodlens.operators.cleaning import clean_chat, clean_feed, latest_profiles, profile_quality as _pq
 from prodlens.plans.common import resolve_out_dir
@@ -122,3 +123,8 @@ def dashboard_mart_refresh(spark: SparkSession, data_dir: str, start: str = EVEN
     back = spark.read.parquet(path).where(F.col("slice_type").isNotNull()).where(
         (F.col("event_date") >= F.to_date(F.lit(start))) & (F.col("event_date") < F.to_date(F.lit(end))))
     return back.select("event_date", "slice_type", "slice_value", "users", "views", "likes", "ctr")
+
+
+def churn_risk(spark: SparkSession, data_dir: str, day: str = "2026-03-18") -> DataFrame:
+    """Each active feed user's chance of staying away for two weeks, and what they did."""
+    return churn.churn_risk(load_table(spark, data_dir, "feed_actions"), day)

@@ -110,6 +110,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("call_duration", T.IntegerType()),
         T.StructField("total_call_duration", T.IntegerType()),
     ]),
+    "experiment_plans": T.StructType([
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("experiment", T.StringType()),
+        T.StructField("starts_at", _TS),
+        T.StructField("ends_at", _TS),
+        T.StructField("metric", T.StringType()),
+        T.StructField("treatment_share", T.DoubleType()),
+        T.StructField("target_effect", T.DoubleType()),
+    ]),
+    "incidents": T.StructType([
+        T.StructField("incident_id", T.LongType()),
+        T.StructField("service", T.StringType()),
+        T.StructField("started_at", _TS),
+        T.StructField("ended_at", _TS),
+        T.StructField("note", T.StringType()),
+    ]),
 }
 
 

@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["feed_actions", "chat_messages", "app_users", "exp_assignments", "app_events",
-          "app_sessions", "purchases", "ad_costs", "game_titles", "call_centres", "phone_calls"]
+          "app_sessions", "purchases", "ad_costs", "game_titles", "call_centres", "phone_calls",
+          "experiment_plans", "incidents"]
 
 
 def data_root() -> str:
