@@ -8,6 +8,8 @@ nothing fact-sized ever reaches one task or the driver.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -263,3 +265,45 @@ def bootstrap_ratio_difference(units: DataFrame, num: str, den: str, reps: int =
                       (F.col("ctr_treatment") - F.col("ctr_control")).alias("diff"),
                       F.lit(reps).alias("reps"), "boot_mean", "boot_se",
                       F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))
+
+
+def power_curve(plans: DataFrame, feed: DataFrame, chat: DataFrame, as_of: str,
+                sizes: tuple[int, ...], power: float = 0.8) -> DataFrame:
+    """The smallest effect each coming experiment can detect at each sample size.
+
+    ``n`` is the users of both groups together. Mean and deviation of the planned metric come
+    from the feed's users in a period before ``as_of`` as long as the experiment, zeros
+    included. ``users_needed`` is the sample that its target effect takes. Without a share
+    between 0 and 1 there is no result, nor where a divisor is 0 or missing.
+
+    Periods all end at ``as_of``, so each row is counted in the shortest one that holds it,
+    and users' counts are then added up from shorter to longer periods.
+    """
+    end = F.to_timestamp_ntz(F.lit(as_of))
+    coming = plans.where(F.col("starts_at") >= end).select(
+        "plan_id", norm("experiment").alias("experiment"), norm("metric").alias("metric"), "treatment_share", "target_effect",
+        (end - (F.col("ends_at") - F.col("starts_at"))).alias("since")).where(F.col("metric").isin("views", "likes", "messages"))
+    starts = F.broadcast(coming.agg(F.array_sort(F.collect_set("since")).alias("starts")))  # one row, one entry a plan at most
+
+    def in_period(rows: DataFrame) -> DataFrame:
+        held = rows.where(F.col("ts") < end).join(starts, F.col("ts") >= F.col("starts")[0])
+        return distinct_rows(held.drop("starts")).join(starts).withColumn("since", F.array_max(F.filter("starts", lambda s: s <= F.col("ts"))))
+
+    action, zero = norm("action"), F.lit(0).cast("long")
+    seen = in_period(feed).groupBy("user_id", "since").agg(
+        F.count("*").alias("rows"), F.count_if(action == "view").alias("views"), F.count_if(action == "like").alias("likes"), zero.alias("messages"))
+    sent = in_period(chat).groupBy("user_id", "since").agg(
+        zero.alias("rows"), zero.alias("views"), zero.alias("likes"), F.count("*").alias("messages"))
+    longer = F.explode(F.filter("starts", lambda s: s <= F.col("since")))
+    users = seen.unionAll(sent).join(starts).withColumn("since", longer).groupBy("since", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "views", "likes", "messages")]).where("rows > 0")
+    long = users.select("since", F.explode(F.create_map(*[x for m in ("views", "likes", "messages") for x in (F.lit(m), F.col(m))])).alias("metric", "value"))
+    observed = long.groupBy("since", "metric").agg(F.count("*").alias("audience"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    z = round(NormalDist().inv_cdf(1 - stats.ALPHA / 2) + NormalDist().inv_cdf(power), 6)
+    share, mean = F.col("treatment_share"), F.when(F.col("mean") != 0, F.col("mean"))
+    per_user = F.when((share > 0) & (share < 1), 1 / share + 1 / (1 - share))
+    out = coming.join(observed, ["since", "metric"], "left").withColumn("n", F.explode(F.array(*[F.lit(n).cast("long") for n in sizes])))
+    out = out.withColumn("mde", z * F.col("sd") * F.sqrt(per_user / F.col("n")))
+    effect = mean * F.when(F.col("target_effect") != 0, F.col("target_effect"))
+    return out.select("plan_id", "experiment", "metric", "n", F.coalesce("audience", zero).alias("audience"), "mean", "sd", "mde",
+                      (F.col("mde") / mean).alias("relative_mde"), (F.pow(z * F.col("sd") / effect, 2) * per_user).alias("users_needed"))

@@ -429,3 +429,14 @@ def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("both_groups", F.lit(0)).alias("both_groups"),
                       F.coalesce("overlapping", F.lit(0)).alias("overlapping"),
                       "no_enrolment", "clean_units")
+
+
+#: Users in both groups together for which planned experiments are sized.
+SAMPLE_SIZES = (1_000, 2_000, 5_000, 10_000, 20_000, 50_000, 100_000, 200_000, 500_000, 1_000_000)
+
+
+def experiment_power_curve(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01",
+                           sizes: tuple[int, ...] = SAMPLE_SIZES) -> DataFrame:
+    """For each planned experiment: detectable effect per sample size, and users its target needs."""
+    return ex.power_curve(load_table(spark, data_dir, "experiment_plans"), load_table(spark, data_dir, "feed_actions"),
+                          load_table(spark, data_dir, "chat_messages"), as_of, sizes)
