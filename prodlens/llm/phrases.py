@@ -37,6 +37,8 @@ ANY = 255
 #: Phrases in one trie (about), and tries that tasks hold at once; more are counted in further passes.
 PHRASES = 1 << 19
 TRIES = 4
+#: Words whose states a task holds before it counts them.
+VISITED = 1 << 19
 #: Counts sent in one row.
 SLICE = 1 << 13
 #: Phrase hashes a task holds before it sends them on.
@@ -295,11 +297,10 @@ def build_trie(names: pa.Array, words: Words, vocabulary: np.ndarray) -> Trie:
 
 
 def visits(part: Part, word: np.ndarray, trie: Trie, at: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """The states reached from the word positions ``at``, and each word's language."""
-    known = np.array([trie.languages.get(name, -1) for name in part.names])[part.language]
-    yield known[known >= 0]
-    at = at[known[at] >= 0]
-    state = known[at]
+    """The states reached from the word positions ``at``."""
+    known = np.array([trie.languages.get(name, -1) for name in part.names])[part.language[at]]
+    at, known = at[known >= 0], known[known >= 0]
+    state = known
     for level in range(longest):
         if level:
             on = part.follows[at + level - 1]
@@ -346,10 +347,14 @@ def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) ->
                     at = np.minimum(np.searchsorted(vocabulary, part.words.hashes), len(vocabulary) - 1)
                     word = np.where(vocabulary[at] == part.words.hashes, at, -1)
                 one, two = (beginning(h).astype(np.int64) * tries >> 24 for h in phrase_hashes(part, 2))
-                for states, (i, trie, _) in zip(held, built):
+                spoken = np.bincount(part.language, minlength=len(part.names))
+                for states, total, (i, trie, _) in zip(held, totals, built):
+                    for name, n in zip(part.names, spoken.tolist()):
+                        if name in trie.value.languages:
+                            total[trie.value.languages[name]] += n
                     states += visits(part, word, trie.value, np.flatnonzero((one == i) | (two == i)), longest)
                 size += len(word)
-                if size >= HELD:
+                if size >= VISITED:
                     add_up()
                     size = 0
             add_up()
