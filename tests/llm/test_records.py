@@ -5,23 +5,25 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from prodlens.llm import chat, urls, vectors, warc
 
 
-def test_nearest_vectors_equal_a_full_scan(spark):
+@pytest.mark.parametrize("size", [1.0, 1e6, 1e10])  # the last makes scores beyond 64 bits
+def test_nearest_vectors_equal_a_full_scan(spark, size):
     random = np.random.default_rng(3)
-    rows = [(i, [float(x) for x in random.normal(0, 0.3, 12)]) for i in range(300)]
+    rows = [(i, [float(x) for x in random.normal(0, 0.3 * size, 12)]) for i in range(300)]
     rows += [(i, rows[7][1]) for i in range(300, 360)]  # ties: many copies of one vector
     odd = [(400, None), (401, [1.0, None]), (402, [float("nan")] * 12), (403, [float("inf")] * 12), (404, []), (405, [0.5])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").repartition(4)
     got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in vectors.top_matches(table, F.col("vec_id") % 10 == 0).collect())
-    known = {i: np.floor(256 * np.array(v + [0.0] * (12 - len(v)))).astype(int) for i, v in [*rows, odd[4], odd[5]]}
+    known = {i: np.floor(256 * np.array(v + [0.0] * (12 - len(v)))).astype(int).astype(object) for i, v in [*rows, odd[4], odd[5]]}
     want = []
     for q in (i for i in known if i % 10 == 0):
         best = sorted((-int(known[q] @ v), i) for i, v in known.items() if i != q)[:5]
-        want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
+        want += [(q, k, i, max(min(-s, 2 ** 63 - 1), -2 ** 63)) for k, (s, i) in enumerate(best, 1)]
     assert got == sorted(want)
     assert vectors.top_matches(table.limit(0), F.lit(True)).count() == 0
 
