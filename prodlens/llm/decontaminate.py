@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 
 from prodlens.llm.annotate import annotate
 from prodlens.llm.words import LETTERS, split_words, text_parts
+from prodlens.session import materialize
 
 #: Words of a benchmark window; a shorter item is one window as a whole.
 WINDOW = 13
-#: Benchmark text that may be sent to every task.
+#: Benchmark text that is sent to every task at once; a larger benchmark is searched for in parts.
 MAX_BENCHMARK_BYTES = 64 << 20
+#: Words of a shard, at least (a longer text is one shard).
+SHARD = 1 << 20
 
 OVERLAP = "n_words long, n_hit long, longest long, items array<string>"
+SPANS = "spans array<struct<start: long, end: long>>"
 
 
 class Benchmark(NamedTuple):
@@ -72,7 +76,7 @@ def numbered(hashes: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) ->
 def index_benchmark(items: list[str], texts: list[str | None], window: int) -> Benchmark | None:
     """Index every window of the benchmark; None if no item has a word."""
     parts = [split_words(data, offsets, LETTERS) for _, _, data, offsets in
-             text_parts(pa.array(texts, pa.large_string()), MAX_BENCHMARK_BYTES)]
+             text_parts(pa.array(texts, pa.large_string()), 1 << 40)]
     if not parts or not len(parts[0].hashes):
         return None
     words = parts[0]
@@ -111,8 +115,8 @@ def longest_matches(ids: np.ndarray, at: np.ndarray, found: np.ndarray, bench: B
 
 
 def search_shard(hashes: np.ndarray, bounds: np.ndarray, bench: Benchmark, window: int
-                 ) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-    """Per text: words inside benchmark windows, longest match, and the items found."""
+                 ) -> tuple[np.ndarray, np.ndarray, list[list[str]], list[list[dict]]]:
+    """Per text: words inside benchmark windows, longest match, the items found, and the runs of words hit."""
     n = len(bounds) - 1
     ids = numbered(hashes, bounds, bench.vocabulary)
     breaks = np.r_[-1, np.flatnonzero(ids == 0)]
@@ -120,7 +124,7 @@ def search_shard(hashes: np.ndarray, bounds: np.ndarray, bench: Benchmark, windo
     room = np.maximum(np.diff(breaks) - shortest, 0)
     suffixes = runs(breaks[:-1] + 1, room)
     if not len(suffixes):
-        return np.zeros(n, np.int64), np.zeros(n, np.int64), [[]] * n
+        return np.zeros(n, np.int64), np.zeros(n, np.int64), [[]] * n, [[]] * n
     keys = word_keys(ids, suffixes, window)
     order = np.argsort(keys, kind="stable")
     keys, suffixes = keys[order], suffixes[order]
@@ -130,8 +134,14 @@ def search_shard(hashes: np.ndarray, bounds: np.ndarray, bench: Benchmark, windo
     change = np.zeros(len(ids) + 1, np.int64)
     np.add.at(change, at, 1)
     np.add.at(change, at + bench.lengths[found], -1)
-    hit = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
+    inside = np.cumsum(change[:-1]) > 0
+    hit = np.r_[0, np.cumsum(inside)]
     first = bounds + np.arange(n + 1)
+    spans: list[list[dict]] = [[] for _ in range(n)]
+    starts, ends = np.flatnonzero(inside & ~np.r_[False, inside[:-1]]), np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
+    of = np.searchsorted(first, starts, "right") - 1
+    for i, start, end in zip(of.tolist(), (starts - first[of]).tolist(), (ends - first[of]).tolist()):
+        spans[i].append({"start": start, "end": end})
     text = np.searchsorted(first, at, "right") - 1
     longest = np.zeros(n, np.int64)
     np.maximum.at(longest, text, longest_matches(ids, at, found, bench))
@@ -142,7 +152,7 @@ def search_shard(hashes: np.ndarray, bounds: np.ndarray, bench: Benchmark, windo
     items: list[list[str]] = [[] for _ in range(n)]
     for pair in pairs.tolist():
         items[pair // len(bench.items)].append(bench.items[pair % len(bench.items)])
-    return hit[first[1:]] - hit[first[:-1]], longest, [sorted(set(x)) for x in items]
+    return hit[first[1:]] - hit[first[:-1]], longest, [sorted(set(x)) for x in items], spans
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, *,
@@ -155,35 +165,72 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
     benchmark window; ``longest``, the words of the longest verbatim match;
     ``items``, the ids of all items with an occurring window, sorted as strings.
     Null and empty texts have no words; items without words or id are not searched
-    for; an empty benchmark hits nothing. The benchmark goes to every task, so one
-    of more than ``MAX_BENCHMARK_BYTES`` is refused: split it and call once per part.
+    for; an empty benchmark hits nothing. A benchmark of more than
+    ``MAX_BENCHMARK_BYTES`` is searched for in parts, one pass over the texts for each,
+    and the words hit by any part are counted together.
     """
     tests = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"),
                              F.col(f"`{item_text}`").cast("string").alias("text")).where("item is not null and text is not null")
     size = tests.select(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; at most {MAX_BENCHMARK_BYTES} can be searched for at once")
+    if size <= MAX_BENCHMARK_BYTES:
+        return search(docs, tests, keep, text, window, name)
+    keep = [c for c in (docs.columns if keep is None else keep) if c != name]
+    parts, found = -(-2 * size // MAX_BENCHMARK_BYTES), None
+    texts = docs.select(F.sha2(F.col(f"`{text}`").cast("string").cast("binary"), 256).alias("key"), F.col(f"`{text}`").alias("text"))
+    for i in range(parts):
+        some = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == i)
+        # Equal texts have equal hits, so one row for each text with any is kept.
+        hits = search(texts, some, ["key"], "text", window, "found", with_spans=True).where("found.n_hit > 0").dropDuplicates(["key"])
+        hits = materialize(hits.select("key", "found.spans", "found.longest", "found.items"), "benchmark")
+        found = hits if found is None else found.unionAll(hits)
+    zero = F.lit(0).cast("long")
+    covered = F.aggregate(F.array_sort("spans"), F.struct(zero.alias("end"), zero.alias("n")), lambda done, s: F.struct(
+        F.greatest(done.end, s.end).alias("end"), (done.n + F.greatest(zero, s.end - F.greatest(done.end, s.start))).alias("n")), lambda done: done.n)
+    found = found.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"), F.max("longest").alias("longest"),
+                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    found = found.select("key", covered.alias("n_hit"), "longest", "items")
+    counted = search(docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(f"`{text}`").alias("text")),
+                     tests.limit(0), None, "text", window, "found")
+    joined = counted.withColumn("key", F.sha2(F.col("text").cast("string").cast("binary"), 256)).join(found, "key", "left")
+    none = F.array().cast("array<string>")
+    return joined.select("row.*", F.struct("found.n_words", F.coalesce("n_hit", zero).alias("n_hit"), F.coalesce("longest", zero).alias("longest"),
+                                           F.coalesce("items", none).alias("items")).alias(name))
+
+
+def search(docs: DataFrame, tests: DataFrame, keep: list[str] | None, text: str, window: int, name: str, with_spans: bool = False) -> DataFrame:
+    """What each document shares with ``tests`` (item, text), which go to every task."""
     rows = tests.collect()
     bench = index_benchmark([r.item for r in rows], [r.text for r in rows], window)
     shared = docs.sparkSession.sparkContext.broadcast(bench)
-    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()),
-                      ("items", pa.list_(pa.string()))])
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    fields = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()), ("items", pa.list_(pa.string())), ("spans", span)]
+    fields = fields if with_spans else fields[:-1]
 
     def compute(column: pa.Array) -> pa.Array:
-        bench, hashes, sizes = shared.value, [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        bench, out = shared.value, [pa.array([], pa.struct(fields))]
+
+        def finish(held: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            sizes = np.concatenate([s for _, s in held])
+            n, bounds = len(sizes), np.r_[0, np.cumsum(sizes)]
+            hit, longest, items, spans = (np.zeros(n, np.int64), np.zeros(n, np.int64), [[]] * n, [[]] * n) if bench is None \
+                else search_shard(np.concatenate([h for h, _ in held]), bounds, bench, window)
+            columns = [pa.array(x, kind) for x, (_, kind) in zip((sizes, hit, longest, items, spans), fields)]
+            out.append(pa.StructArray.from_arrays(columns, fields=list(pa.struct(fields))))
+
+        # Each shard is searched for every window, so it isn't made much smaller than the benchmark.
+        held, size, enough = [], 0, max(SHARD, 0 if bench is None else len(bench.low))
         for _, _, data, offsets in text_parts(column):
             words = split_words(data, offsets, LETTERS)
-            hashes.append(words.hashes)
-            sizes.append(np.diff(words.bounds))
-        bounds = np.cumsum(np.concatenate(sizes))
-        n = len(bounds) - 1
-        hit, longest, items = (np.zeros(n, np.int64), np.zeros(n, np.int64), [[]] * n) if bench is None \
-            else search_shard(np.concatenate(hashes), bounds, bench, window)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(bounds)), pa.array(hit), pa.array(longest), pa.array(items, pa.list_(pa.string()))],
-            fields=list(kind))
-
-    return annotate(docs, text, OVERLAP, compute, keep, name)
+            held.append((words.hashes, np.diff(words.bounds)))
+            size += len(words.hashes)
+            if size >= enough:
+                finish(held)
+                held, size = [], 0
+        if held:
+            finish(held)
+        return pa.concat_arrays(out)
+
+    return annotate(docs, text, OVERLAP + (f", {SPANS}" if with_spans else ""), compute, keep, name)
 
 
 def is_contaminated(found: str = "found"):

@@ -42,7 +42,9 @@ def test_repeated_windows_go_to_the_word(docs):
         assert r.n_words == "kept"
 
 
-def test_benchmark_words_match_a_plain_search(spark, docs):
+@pytest.mark.parametrize("at_once", [decontaminate.MAX_BENCHMARK_BYTES, 150])
+def test_benchmark_words_match_a_plain_search(spark, docs, at_once, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", at_once)  # 150 bytes: the benchmark is searched for in parts
     a, c = words(60, "a"), words(50, "c")
     items = [(1, " ".join(a[10:30]).upper()), (2, " ".join(c[18:22])), (3, None), (4, "..."), (10, " ".join(c[18:22])), (None, "one"), (5, "one!")]
     bench = spark.createDataFrame(items, "item_id long, text string")
