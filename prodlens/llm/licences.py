@@ -157,7 +157,9 @@ def train_licences(docs: DataFrame, *, text: str = "text", notices: dict[str, li
     random = np.random.default_rng(seed)
     known = {family: of_text(texts) for family, texts in notices.items()}
     lines = docs.select(F.explode(F.split(F.col(f"`{text}`"), "\n")).alias("line")).where("length(line) between 20 and 2000")
-    sample = [r.line for r in lines.orderBy(F.xxhash64("line", F.lit(seed)), "line").limit(ordinary).collect()]
+    # A draw by hash sends about ``ordinary`` lines to the driver, however many tasks there are.
+    draw, share = F.pmod(F.xxhash64("line", F.lit(seed)), F.lit(1 << 40)), min(ordinary / max(lines.count(), 1), 1.0)
+    sample = sorted(r.line for r in lines.where(draw < int(share * (1 << 40))).distinct().collect())
     plain = [x for x in of_text(sample) if len(x) and max(likeness(x, n) for all_of in known.values() for n in all_of) < LIKENESS / 2]
     rows, labels = [unit(x) for x in plain], [0] * len(plain)
     for label, texts in enumerate(notices.values(), 1):
