@@ -42,7 +42,7 @@ VISITED = 1 << 19
 #: Counts sent in one row.
 SLICE = 1 << 13
 #: Phrase hashes a task holds before it sends them on.
-HELD = 1 << 22
+HELD = 1 << 21
 
 #: Words between white space and punctuation marks; A-Z equal a-z.
 PARTED = WordRule(b" \t\n\x0b\x0c\r.,;:!?", fold_case=True)
@@ -170,6 +170,7 @@ def survey(texts: DataFrame, length: int, minimum: int, table: np.ndarray | None
     out = np.zeros((1 << share, 1 << (BITS - share)), np.uint8)
     for row in sent.mapInArrow(add, "part int, tags binary").collect():
         out[row.part] = np.frombuffer(zlib.decompress(row.tags), np.uint8)
+    shared.unpersist()
     return out.reshape(-1)
 
 
@@ -309,7 +310,7 @@ def visits(part: Part, word: np.ndarray, trie: Trie, at: np.ndarray, longest: in
         to = trie.base[state] + symbol
         on = (symbol >= 0) & (trie.check[to] == state)
         at, state = at[on], to[on]
-        yield state
+        yield state.astype(np.int32)
 
 
 def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) -> DataFrame:
@@ -333,12 +334,13 @@ def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) ->
 
         def visit(batches: Iterator[pa.RecordBatch], shared=shared, built=built) -> Iterator[pa.RecordBatch]:
             vocabulary, held, size = shared.value, [[] for _ in built], 0
-            totals = [np.zeros(len(trie.value.check), np.int64) for _, trie, _ in built]
+            totals = [np.zeros(len(trie.value.check), np.uint32) for _, trie, _ in built]
 
             def add_up() -> None:
                 for total, states in zip(totals, held):
                     if states:
-                        total += np.bincount(np.concatenate(states), minlength=len(total))
+                        reached, times = np.unique(np.concatenate(states), return_counts=True)
+                        total[reached] += times.astype(np.uint32)
                         states.clear()
 
             for part in read_parts(batches):
@@ -359,7 +361,7 @@ def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) ->
                     size = 0
             add_up()
             for total, (i, trie, _) in zip(totals, built):
-                total = total[trie.value.ends]
+                total = total[trie.value.ends].astype(np.int64)
                 for lo in range(0, len(total), SLICE):
                     piece = total[lo:lo + SLICE]
                     if piece.any():
