@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlens.llm import (decontaminate, language, licences, merkle, mixing, neardup, packing, phrases, repeats, urls, vectors,
+from prodlens.llm import (decontaminate, language, licences, mixing, neardup, packing, phrases, repeats, urls, vectors,
                           warc)
 from prodlens.session import new_output_dir
 
@@ -106,19 +106,6 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
-def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The proof that every document is in the corpus, tried out with a seventh of them altered.
-
-    An altered document claims one character more than it has; its proof must fail.
-    """
-    found = merkle.manifest(read(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
-                            changes={"n_chars": F.col("n_chars") + 1}, changed=F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0)
-    proof = F.array_join(F.transform("proof", lambda beside: F.substring(beside, 2, 64)), "")
-    folded = F.coalesce(F.element_at("copied", -1), F.col("root"))
-    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof.cast("binary"), 256).alias("proof_sha256"),
-                        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
-
-
 def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.collocations(read(spark, folder, "documents"))

@@ -81,23 +81,15 @@ def test_manifest_equals_whole_trees(spark, corpus, height):
     expected = {}
     for g, upper in zip(order, above):
         for r, proof in zip(sorted(groups[g], key=lambda r: r.doc_id), trees[g][1]):
-            changed = crc32(str(r.doc_id).encode()) % 7 == 0
-            expected[r.doc_id] = (leaf(r), trees[g][0], root, digest("".join(proof + upper)), changed and r.n_chars is not None)
-    if height == 10:
-        for r in jobs.corpus_manifest(spark, folder).collect():
-            *same, fails = expected.pop(r.doc_id)
-            assert [r.leaf, r.subroot, r.root, r.proof_sha256] == same
-            assert r.verified != fails and (r.folded_root == root) == r.verified
-    else:
-        rows = spark.createDataFrame(docs, spark.read.parquet(f"{folder}/documents.parquet").schema)
-        new = {r.doc_id: leaf(r, 5) for r in docs}
-        found = merkle.manifest(rows, ["doc_id", "source", "lang", "n_chars", "text"], changes={"n_chars": F.col("n_chars") + 5}, changed=F.col("doc_id") % 2 == 0, height=height)
-        for r in found.collect():
-            *same, _ = expected.pop(r.doc_id)
-            assert [r.leaf, r.subroot, r.root, digest("".join(p[1:] for p in r.proof))] == same
-            assert folded(r.leaf, r.proof) == root
-            assert (r.copied is None) == (r.doc_id % 2 == 1)
-            assert r.copied is None or (r.copied[0] == new[r.doc_id] and r.copied[-1] == folded(new[r.doc_id], r.proof))
+            expected[r.doc_id] = [leaf(r), trees[g][0], root, digest("".join(proof + upper))]
+    rows = spark.createDataFrame(docs, spark.read.parquet(f"{folder}/documents.parquet").schema)
+    new = {r.doc_id: leaf(r, 5) for r in docs}
+    found = merkle.manifest(rows, ["doc_id", "source", "lang", "n_chars", "text"], changes={"n_chars": F.col("n_chars") + 5}, changed=F.col("doc_id") % 2 == 0, height=height)
+    for r in found.collect():
+        assert [r.leaf, r.subroot, r.root, digest("".join(p[1:] for p in r.proof))] == expected.pop(r.doc_id)
+        assert folded(r.leaf, r.proof) == root
+        assert (r.copied is None) == (r.doc_id % 2 == 1)
+        assert r.copied is None or (r.copied[0] == new[r.doc_id] and r.copied[-1] == folded(new[r.doc_id], r.proof))
     assert not expected
 
 
