@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions.ordered import running_sums
 from prodlens.functions.text import safe_div
+from prodlens.operators.cleaning import clean_orders
 from prodlens.session import materialize
 
 
@@ -257,3 +258,35 @@ def channel_attribution(sessions: DataFrame, orders: DataFrame, costs: DataFrame
     out = credit.join(spend, ["model", "channel"], "full")
     return out.select("model", "channel", F.coalesce("orders", nothing).alias("orders"), F.coalesce("revenue", nothing).alias("revenue"),
                       "spend", (F.coalesce("revenue", nothing) / F.when(F.col("spend") != 0, F.col("spend"))).alias("roas"))
+
+
+def visit_conversion(visits: DataFrame, orders: DataFrame, hours: int = 24) -> DataFrame:
+    """Visits per hour and channel, and the orders that follow them.
+
+    An order belongs to its buyer's latest visit less than ``hours`` before it, and counts in
+    the visit's hour; of visits that start together, the first channel takes it. Orders find
+    their visit within the hour, or else in the last earlier hour with one, so a busy buyer's
+    rows spread over tasks.
+    """
+    visits = visits.select("user_id", "session_start", "channel").distinct()
+    orders = clean_orders(orders)
+    taking = visits.groupBy("user_id", "session_start").agg(F.min("channel").alias("channel"))
+    visit = F.struct("session_start", "channel")
+    rows = taking.select("user_id", F.col("session_start").alias("ts"), visit.alias("visit")).unionByName(
+        orders.select("user_id", "ts", "order_id", "revenue"), allowMissingColumns=True)
+    rows = rows.withColumn("hour", F.date_trunc("hour", "ts"))
+    keys = ["user_id", "hour"]
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys).agg(F.max("visit").alias("visit")).select(*keys, F.max("visit").over(earlier).alias("before"))
+    so_far = Window.partitionBy(*keys).orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("visit", F.max("visit").over(so_far)).where("order_id is not null").join(before, keys)
+    found = found.withColumn("visit", F.coalesce("visit", "before")).where(
+        F.col("visit.session_start") > F.col("ts") - F.make_dt_interval(F.lit(0), F.lit(hours)))
+    hour = F.date_trunc("hour", "session_start").cast("timestamp_ntz").alias("hour")
+    sold = found.groupBy("user_id", "visit.session_start", "visit.channel").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    sold = sold.groupBy(hour, "channel").agg(F.count("*").alias("converted"), F.sum("orders").alias("orders"),
+                                             F.sum("revenue").alias("revenue"))
+    out = visits.groupBy(hour, "channel").agg(F.count("*").alias("visits")).join(sold, ["hour", "channel"], "left").fillna(0)
+    return out.select("hour", "channel", "visits", "converted", (F.col("converted") / F.col("visits")).alias("conversion"),
+                      "orders", "revenue")

@@ -29,8 +29,9 @@ def instant_to_ntz(c) -> Column:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None, path: str | None = None) -> DataFrame:
-    """Stream of table ``name`` (its files in order) with an ``event_time`` column."""
+                max_files_per_trigger: int | None = None, path: str | None = None,
+                ts: str = "ts") -> DataFrame:
+    """Stream of table ``name`` (its files in order) with an ``event_time`` column made of ``ts``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -41,7 +42,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
         reader = reader.option("pathGlobFilter", fname)
         path = folder
     df = reader.parquet(path)
-    return df.withColumn("event_time", ntz_to_instant("ts"))
+    return df.withColumn("event_time", ntz_to_instant(ts))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -76,6 +77,10 @@ class UpsertTable:
         if (batch_id + 1) % COMPACT_EVERY == 0:
             self.compact(df.sparkSession)
 
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, read back instead of computed again."""
+        return spark.read.parquet(f"{self.path}/batch_id={int(batch_id)}")
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """Each key's latest row with its ``batch_id``: the last compacted state and newer batches."""
         if not path_exists(spark, self.path):
