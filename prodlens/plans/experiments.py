@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.operators import experiments as ex
+from prodlens.operators import monitoring
 from prodlens.operators import validity as va
 from prodlens.functions.text import norm
 from prodlens.operators.cleaning import clean_feed, distinct_rows
@@ -440,3 +441,23 @@ def experiment_power_curve(spark: SparkSession, data_dir: str, as_of: str = "202
     """For each planned experiment: detectable effect per sample size, and users its target needs."""
     return ex.power_curve(load_table(spark, data_dir, "experiment_plans"), load_table(spark, data_dir, "feed_actions"),
                           load_table(spark, data_dir, "chat_messages"), as_of, sizes)
+
+
+def experiment_monitor(spark: SparkSession, data_dir: str, end: str = "2026-03-31", aa_experiment: str = "aa_feed",
+                       splits: int = 200, out_dir: str | None = None) -> DataFrame:
+    """May a running experiment be stopped? Daily p-values that stay valid however often one looks.
+
+    Also splits the users of ``aa_experiment`` at random again and again, and writes how often
+    such a test without any difference ever gives an alarm to ``false_alarms`` under ``out_dir``.
+    """
+    out = resolve_out_dir(spark, out_dir, "experiment_monitor")
+    units = spark.read.parquet(write_side_table(monitoring.likes_after_enrolment(
+        load_table(spark, data_dir, "exp_assignments"), load_table(spark, data_dir, "feed_actions")), out, "units"))
+    write_side_table(monitoring.false_alarms(units.where(F.col("experiment") == aa_experiment), end, splits), out, "false_alarms")
+    return monitoring.running_pvalues(units, end)
+
+
+def experiment_scorecard(spark: SparkSession, data_dir: str, first: str = "2026-02-08", last: str = "2026-03-18") -> DataFrame:
+    """What each experiment changed per user, tested plainly and adjusted for the week before enrolment."""
+    return monitoring.scorecard(*[load_table(spark, data_dir, t) for t in ("exp_assignments", "feed_actions", "chat_messages", "purchases")],
+                                first, last)

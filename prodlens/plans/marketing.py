@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlens.operators import marketing as mk
+from prodlens.operators import survival
 from prodlens.operators.cleaning import clean_orders
 from prodlens.plans.common import resolve_out_dir, write_side_table
 from prodlens.sources.tables import load_table
@@ -98,3 +99,9 @@ def channel_attribution(spark: SparkSession, data_dir: str, lookback_days: int =
     """Orders and revenue credited to channels by first, last and equal touch, against ad spend."""
     return mk.channel_attribution(load_table(spark, data_dir, "app_sessions"), _orders(spark, data_dir),
                                   load_table(spark, data_dir, "ad_costs"), lookback_days)
+
+
+def first_purchase_survival(spark: SparkSession, data_dir: str, obs_date: str = OBS_DATE) -> DataFrame:
+    """How long new store visitors take to buy, per channel, with a log-rank test against the other channels."""
+    watched = survival.first_purchase_ages(load_table(spark, data_dir, "app_sessions"), load_table(spark, data_dir, "purchases"), obs_date)
+    return survival.survival_curves(watched, "channel").withColumnRenamed("events", "buyers")

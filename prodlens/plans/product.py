@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlens.operators import churn
+from prodlens.operators import audience, churn
 from prodlens.operators import product as pm
 from prodlens.operators.cleaning import clean_chat, clean_feed, latest_profiles, profile_quality as _pq
 from prodlens.plans.common import resolve_out_dir
 from prodlens.session import materialize
+from prodlens.sources.files import write_partitions
 from prodlens.sources.tables import load_table
 
 EVENT_START = "2026-02-01"
@@ -128,3 +129,24 @@ def dashboard_mart_refresh(spark: SparkSession, data_dir: str, start: str = EVEN
 def churn_risk(spark: SparkSession, data_dir: str, day: str = "2026-03-18") -> DataFrame:
     """Each active feed user's chance of staying away for two weeks, and what they did."""
     return churn.churn_risk(load_table(spark, data_dir, "feed_actions"), day)
+
+
+def store_daily_audience(spark: SparkSession, data_dir: str, target: str, start: str = EVENT_START, end: str = EVENT_END) -> None:
+    """Summarise the users of each day in [start, end) in ``target``; other days' summaries stay as they are."""
+    lo, hi = F.to_timestamp_ntz(F.lit(start)), F.to_timestamp_ntz(F.lit(end))
+    feed, chat = (load_table(spark, data_dir, t).where((F.col("ts") >= lo) & (F.col("ts") < hi)) for t in ("feed_actions", "chat_messages"))
+    write_partitions(audience.daily_audience(feed, chat), target, ["day", "service"])
+
+
+def audience_ranges(spark: SparkSession, data_dir: str, start: str = EVENT_START, end: str = "2026-03-31",
+                    target: str | None = None) -> DataFrame:
+    """Users of the feed, the messenger, either and both between any two dates, from stored daily summaries.
+
+    ``target`` holds the summaries; where it is given, ``store_daily_audience`` has filled it
+    and no event is read.
+    """
+    if target is None:
+        target = resolve_out_dir(spark, None, "audience_ranges")
+        store_daily_audience(spark, data_dir, target)
+    stored = spark.read.schema("users binary, day date, service string").parquet(target)
+    return audience.audience_ranges(stored, start, end)
