@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlens.operators import audience, churn
+from prodlens.operators import audience, churn, drivers
 from prodlens.operators import product as pm
 from prodlens.operators.cleaning import clean_chat, clean_feed, latest_profiles, profile_quality as _pq
 from prodlens.plans.common import resolve_out_dir
@@ -150,3 +150,9 @@ def audience_ranges(spark: SparkSession, data_dir: str, start: str = EVENT_START
         store_daily_audience(spark, data_dir, target)
     stored = spark.read.schema("users binary, day date, service string").parquet(target)
     return audience.audience_ranges(stored, start, end)
+
+
+def retention_drivers(spark: SparkSession, data_dir: str, first: str = "2026-02-01", last: str = "2026-03-04") -> DataFrame:
+    """Which first-week behaviour, and how much of it, goes with new users staying."""
+    tables = (load_table(spark, data_dir, t) for t in ("app_users", "feed_actions", "chat_messages"))
+    return drivers.retention_drivers(drivers.first_week(*tables, first, last))
