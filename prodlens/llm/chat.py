@@ -44,10 +44,11 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, *, key: str = "co
     ``prompt``. ``chosen`` and ``rejected`` hold the rest as pieces of text, in order, each
     marked with whether it is to be learned. Turns without role or text are left out and
     repeated ones count once; keys on one side only make no pair. Where one conversation
-    continues the other, the shorter has an empty completion.
+    continues the other, the shorter has an empty completion. Equal conversations prefer
+    nothing and make no pair.
     """
     pairs = conversations(chosen, key, "a").join(conversations(rejected, key, "b"), key)
-    pairs = pairs.withColumn("shared_turns", common_turns(F.col("a"), F.col("b")))
+    pairs = pairs.where(F.col("a") != F.col("b")).withColumn("shared_turns", common_turns(F.col("a"), F.col("b")))
     shared = F.col("shared_turns")
     return pairs.select(
         key, "shared_turns",

@@ -57,7 +57,7 @@ def mixed(docs: DataFrame, keep: list[str], name: str = "mix") -> DataFrame:
     """Documents with their chance in the training mix."""
     text = F.col("text")
     return mixing.mix(docs, {"source": F.col("source"), "language": F.col("lang"), "topic": topic(text)}, MIX_TARGETS,
-                      F.when(F.trim(text) != "", F.size(F.split(F.trim(text), r"\s+"))), keep=keep, name=name)
+                      F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), keep=keep, name=name)
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:

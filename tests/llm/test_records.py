@@ -65,11 +65,11 @@ def test_archives_give_back_every_payload(spark, scratch_dir):
 def test_preferences_share_their_prompt(spark):
     kind = "conv_id long, turn long, role string, text string"
     start = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "why?")]
-    good = spark.createDataFrame([*start, start[0], (1, 3, "assistant", "because"), (1, 4, None, "x"), (2, 0, "user", "only here"), (3, 0, "user", "same")], kind)
-    bad = spark.createDataFrame([*start, (1, 3, "assistant", "no"), (1, 4, "user", "oh"), (3, 0, "user", "same"), (3, 1, "assistant", None)], kind)
+    good = spark.createDataFrame([*start, start[0], (1, 3, "assistant", "because"), (1, 4, None, "x"), (2, 0, "user", "only here"), (3, 0, "user", "same"), (4, 0, "user", "go")], kind)
+    bad = spark.createDataFrame([*start, (1, 3, "assistant", "no"), (1, 4, "user", "oh"), (3, 0, "user", "same"), (3, 1, "assistant", None), (4, 0, "user", "go"), (4, 1, "assistant", "on")], kind)
     got = {r.conv_id: r for r in chat.format_preferences(good, bad).collect()}
-    assert set(got) == {1, 3} and got[1].shared_turns == 3
+    assert set(got) == {1, 4} and got[1].shared_turns == 3
     assert got[1].prompt == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n<|user|>\nwhy?<|end|>\n"
     assert [tuple(p) for p in got[1].chosen] == [("<|assistant|>\n", False), ("because<|end|>\n", True)]
     assert [p.learn for p in got[1].rejected] == [False, True, False, False]
-    assert got[3].chosen == got[3].rejected == []
+    assert got[4].chosen == [] and [p.text for p in got[4].rejected] == ["<|assistant|>\n", "on<|end|>\n"]

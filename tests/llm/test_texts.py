@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from prodlens.llm import decontaminate, language, licences, mixing, neardup, repeats
+from prodlens.llm.jobs import mixed
 
 DOCS = "doc_id long, text string, found string, n_words string"
 
@@ -109,6 +110,12 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     assert got == {0: [], 1: [("MIT", 40)], 2: [("CC-BY-NC", 0)], 3: [], 4: [], 5: []}
 
 
+def test_the_mix_counts_words_whatever_separates_them(spark):
+    texts = {" \n\t ": 0, "": 0, None: 0, "\nSphinx\n  of": 2, "black\u00a0quartz judge": 2, "my\r\nvow ": 2}
+    table = spark.createDataFrame([(i, t, "en", "src0") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.text: r.mix.tokens for r in mixed(table, ["text"]).collect()} == texts
+
+
 def test_the_mix_has_the_target_shares(spark):
     rows = [(i, "ab"[i % 7 > 4], [None, "x", "y"][i % 3], 10 + i % 5) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, lang string, mix int")
