@@ -1,10 +1,10 @@
 """Continuous 15-minute metric alerts over the feed and messenger streams.
 
-The stream aggregates closed (bucket, user) cells in append mode, so each
-bucket is emitted exactly once, when the watermark (greatest event time
-seen in either stream minus the allowed lateness) passes its end. Each
-micro-batch adds the new buckets to a small series table, rates them against
-the buckets just before them, and writes their alerts and messages
+A bucket is closed, and rated once, when the greatest event time seen in either stream
+has passed its end by the allowed lateness. Until then its rows wait in a log on disk,
+kept by batch like the series of closed buckets; together with the stream's checkpoint
+they are the job's state. Each micro-batch adds the buckets that it closes to the series,
+rates them against those just before them, and writes their alerts and messages
 idempotently.
 """
 
@@ -20,101 +20,82 @@ from prodlens.operators import alerts as al
 from prodlens.operators import reporting as rp
 from prodlens.plans.common import resolve_out_dir
 from prodlens.session import path_exists
-from prodlens.streaming.common import instant_to_ntz, read_stream
+from prodlens.streaming.common import RowLog, activity_rows, read_stream
 
-LATENESS = "72 hours"
+LATENESS = dt.timedelta(hours=72)
 ALERT_METRICS = ["users", "views", "likes", "ctr", "messages"]
-_UNIFIED = ["user_id", "post_id", "action", "receiver_id", "ts", "os", "source", "country",
-            "city", "age", "gender", "event_time"]
-
-
-def unified_stream(feed: DataFrame, chat: DataFrame) -> DataFrame:
-    """Feed and chat rows in one schema, tagged by source table."""
-    f = feed.select(F.lit("feed").alias("src"), *[
-        F.col(c) if c in feed.columns else F.lit(None).cast("bigint").alias(c) for c in _UNIFIED])
-    c = chat.select(F.lit("chat").alias("src"), *[
-        F.col(c) if c in chat.columns else
-        (F.lit(None).cast("string") if c == "action" else F.lit(None).cast("bigint")).alias(c)
-        for c in _UNIFIED])
-    return f.unionByName(c)
-
-
-def closed_cells(feed: DataFrame, chat: DataFrame, minutes: int = 15,
-                 lateness: str = LATENESS) -> DataFrame:
-    """(bucket, user) cells with view, like and message counts, for closed buckets."""
-    u = unified_stream(feed, chat).withWatermark("event_time", lateness)
-    u = u.dropDuplicates(["src"] + _UNIFIED)
-    u = u.withColumn("action", norm("action"))
-    agg = u.groupBy(F.window("event_time", f"{minutes} minutes"), "user_id").agg(
-        F.sum(((F.col("src") == "feed") & (F.col("action") == "view")).cast("int")).alias("v"),
-        F.sum(((F.col("src") == "feed") & (F.col("action") == "like")).cast("int")).alias("l"),
-        F.sum((F.col("src") == "chat").cast("int")).alias("m"),
-        F.max((F.col("src") == "feed").cast("int")).alias("isf"))
-    return agg.select(instant_to_ntz(F.col("window.start")).alias("bucket"), "user_id",
-                      "v", "l", "m", "isf")
+COUNTS = ["users", "views", "likes", "messages"]
+
+
+def bucket_counts(rows: DataFrame, minutes: int) -> DataFrame:
+    """Users, views, likes and messages per bucket, from different ``activity_rows``."""
+    feed, action = F.col("src") == "feed", norm("action")
+    count = lambda condition: F.sum(condition.cast("int"))
+    users = rows.groupBy(al.bucket_start("ts", minutes).alias("bucket"), "user_id").agg(
+        F.max(feed.cast("int")).alias("users"), count(feed & (action == "view")).alias("views"),
+        count(feed & (action == "like")).alias("likes"), count(~feed).alias("messages"))
+    return users.groupBy("bucket").agg(*[F.sum(c).cast("double").alias(c) for c in COUNTS])
 
 
 class AlertBatchWriter:
-    """foreachBatch handler: extend the series, rate the new buckets, write alerts and messages."""
+    """foreachBatch handler: extend the series by the buckets now closed, rate them, write alerts and messages."""
 
-    def __init__(self, out: str, start: str, minutes: int, dashboard_url: str,
+    def __init__(self, spark: SparkSession, out: str, start: str, minutes: int, dashboard_url: str,
                  lookback: int = 24, k: float = 1.5):
-        self.out, self.start, self.minutes = out, start, minutes
+        self.spark, self.out, self.log = spark, out, RowLog(f"{out}/rows")
+        self.start, self.step = dt.datetime.fromisoformat(start), dt.timedelta(minutes=minutes)
         self.dashboard_url, self.lookback, self.k = dashboard_url, lookback, k
 
-    def __call__(self, cells: DataFrame, batch_id: int) -> None:
-        per_bucket = cells.groupBy("bucket").agg(
-            F.sum("isf").cast("double").alias("users"), F.sum("v").cast("double").alias("views"),
-            F.sum("l").cast("double").alias("likes"), F.sum("m").cast("double").alias("messages"))
-        per_bucket.write.mode("overwrite").parquet(f"{self.out}/series/batch_id={int(batch_id)}")
-        self.rate(cells.sparkSession, batch_id)
-
-    def rate(self, spark: SparkSession, batch_id: int, closed_until: str | None = None) -> None:
-        """Rate the buckets that ``batch_id`` closed and write their alerts.
-
-        They follow the last bucket of earlier batches and run up to the last
-        stored one, or up to the last bucket ending at ``closed_until`` (a
-        watermark) when that is later, so empty buckets are rated as zeros.
-        Only these buckets and the ``lookback`` before them are read.
-        """
-        stored = spark.read.parquet(f"{self.out}/series")
-        rated, last = stored.agg(F.max(F.when(F.col("batch_id") < int(batch_id), F.col("bucket"))), F.max("bucket")).first()
-        if last is None:
+    def series(self) -> DataFrame:
+        """Every closed bucket since ``start``, with zeros where nothing happened."""
+        kind = ", ".join(f"{c} double" for c in COUNTS)
+        return self.spark.read.schema(f"bucket timestamp_ntz, {kind}, batch_id int").parquet(f"{self.out}/series")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.add(batch.where("ts is not null"), batch_id)
+        newest = self.log.added(self.spark, batch_id).agg(F.max("ts")).first()[0]
+        rated = None
+        if path_exists(self.spark, f"{self.out}/series"):
+            rated = self.series().where(F.col("batch_id") < int(batch_id)).agg(F.max("bucket")).first()[0]
+        first, epoch = self.start if rated is None else rated + self.step, dt.datetime(1970, 1, 1)
+        if newest is None or first + self.step + LATENESS > newest:
             return
-        instant = lambda value: F.lit(value).cast("timestamp_ntz")
-        step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.minutes))
-        hi = instant(last)
-        if closed_until is not None:
-            limit = F.to_timestamp_ntz(F.lit(closed_until)) - step
-            aligned = F.window(limit, f"{self.minutes} minutes")["start"].cast("timestamp_ntz")
-            hi = F.greatest(hi, aligned)
-        first = F.to_timestamp_ntz(F.lit(self.start))
-        if rated is not None:
-            first = F.greatest(first, instant(rated - dt.timedelta(minutes=self.minutes * (self.lookback - 1))))
-        cal = spark.range(1).select(first.alias("lo"), hi.alias("hi")).where("lo <= hi").select(
-            F.explode(F.sequence("lo", "hi", step)).alias("bucket"))
-        g = cal.join(stored.drop("batch_id").where(F.col("bucket") >= first), "bucket", "left")
-        for m in ("users", "views", "likes", "messages"):
-            g = g.withColumn(m, F.coalesce(F.col(m), F.lit(0.0)))
-        g = g.withColumn("ctr", safe_div("likes", "views"))
+        end = epoch + (newest - LATENESS - epoch) // self.step * self.step
+        self.close(first, end, batch_id)
+        self.rate(first, batch_id)
+
+    def close(self, first: dt.datetime, end: dt.datetime, batch_id: int) -> None:
+        """Add the buckets from ``first`` up to ``end`` to the series."""
+        minutes = self.step // dt.timedelta(minutes=1)
+        open_rows = (F.col("day") >= F.lit(first.date())) & (F.col("ts") >= F.lit(first).cast("timestamp_ntz")) & (
+            F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+        counts = bucket_counts(self.log.rows(self.spark, open_rows), minutes)
+        span = F.sequence(F.to_timestamp_ntz(F.lit(str(first))), F.to_timestamp_ntz(F.lit(str(end - self.step))),
+                          F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes)))
+        buckets = self.spark.range(1).select(F.explode(span).alias("bucket")).join(counts, "bucket", "left")
+        buckets.select("bucket", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in COUNTS]).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.out}/series/batch_id={int(batch_id)}")
+
+    def rate(self, first: dt.datetime, batch_id: int) -> None:
+        """Rate the buckets from ``first`` on; only these and the ``lookback`` before them are read."""
+        since = lambda moment: F.col("bucket") >= F.to_timestamp_ntz(F.lit(str(moment)))
+        known = self.series().where(since(first - self.lookback * self.step)).withColumn("ctr", safe_div("likes", "views"))
         stack = ", ".join(f"'{m}', {m}" for m in ALERT_METRICS)
-        series = g.selectExpr("bucket", f"stack({len(ALERT_METRICS)}, {stack}) as (metric, value)")
-        flagged = al.iqr_band(series, self.lookback, self.k, key=["metric"]).where("anomaly")
-        if rated is not None:
-            flagged = flagged.where(F.col("bucket") > instant(rated))
+        series = known.selectExpr("bucket", f"stack({len(ALERT_METRICS)}, {stack}) as (metric, value)")
+        flagged = al.iqr_band(series, self.lookback, self.k, key=["metric"]).where(F.col("anomaly") & since(first))
         flagged.select("metric", "bucket", "value", "lower", "upper").write.mode("overwrite").parquet(
             f"{self.out}/alerts/batch_id={int(batch_id)}")
-        rp.write_outbox(spark, al.alert_messages(alerts_so_far(spark, self.out), self.dashboard_url, self.minutes),
-                        f"{self.out}/outbox")
+        messages = al.alert_messages(alerts_so_far(self.spark, self.out), self.dashboard_url, self.step // dt.timedelta(minutes=1))
+        rp.write_outbox(self.spark, messages, f"{self.out}/outbox")
 
 
 def alerts_so_far(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts of all batches; empty buckets rated at the end of a run may be rated again by the next."""
+    """Alerts of all batches."""
     path = f"{out}/alerts"
     if not path_exists(spark, path):
         return spark.createDataFrame(
             [], "metric string, bucket timestamp_ntz, value double, lower double, upper double")
-    return spark.read.parquet(path).drop("batch_id").distinct()
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -130,21 +111,7 @@ def streaming_metric_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     out = resolve_out_dir(spark, out_dir, "streaming_metric_alerts")
     feed = read_stream(spark, data_dir, "feed_actions", max_files_per_trigger, feed_path)
     chat = read_stream(spark, data_dir, "chat_messages", max_files_per_trigger, chat_path)
-    writer = AlertBatchWriter(out, start, minutes, dashboard_url)
-    q = (closed_cells(feed, chat, minutes).writeStream.outputMode("append")
-         .foreachBatch(writer).option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start())
+    q = (activity_rows(feed, chat).writeStream.foreachBatch(AlertBatchWriter(spark, out, start, minutes, dashboard_url))
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    progress = q.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    if watermark and path_exists(spark, f"{out}/series"):
-        # Buckets ending at the final watermark are closed even when empty;
-        # re-rate only when such buckets lie beyond the last stored one.
-        wm = dt.datetime.fromisoformat(watermark.rstrip("Z"))
-        epoch = dt.datetime(1970, 1, 1)
-        step = dt.timedelta(minutes=minutes)
-        last_closed = epoch + ((wm - step - epoch) // step) * step
-        stored = spark.read.parquet(f"{out}/series").agg(F.max("bucket")).first()[0]
-        if stored is not None and last_closed > stored:
-            writer.rate(spark, int(progress["batchId"]), wm.isoformat(sep=" "))
     return alerts_so_far(spark, out).select("metric", "bucket", "value", "lower", "upper")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from prodlens.plans import reference_sql
-from prodlens.streaming import visits
+from prodlens.streaming import alerts, visits
 from tests.oracle import compare
 
 
@@ -37,3 +37,9 @@ def test_rows_in_any_order_over_several_runs(spark, data_root, scratch_dir, name
                 pq.write_table(rows, f"{folder}/run{run}.parquet")
         found = job(spark, data_dir, out_dir=f"{scratch_dir}/out", **dict(zip(paths, folders)))
     compare(found, reference_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("job", [alerts.streaming_metric_alerts])
+def test_rows_are_not_held_in_the_memory_of_the_stream(spark, data_root, scratch_dir, job):
+    job(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
+    assert os.path.exists(f"{scratch_dir}/checkpoint/offsets") and not os.path.exists(f"{scratch_dir}/checkpoint/state")
