@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prodlens.functions.text import norm, norm_or_unknown
 from prodlens.plans.common import resolve_out_dir
-from prodlens.streaming.common import UpsertTable, instant_to_ntz, read_stream
+from prodlens.streaming.common import RowLog, UpsertTable, activity_rows, instant_to_ntz, read_stream
 
 LATENESS = "72 hours"
 
@@ -47,12 +47,6 @@ def streaming_feed_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read(spark).select("window_start", "os", "action", "count")
 
 
-def _dedup(stream: DataFrame, lateness: str) -> DataFrame:
-    """Exact repeats once; state per row is dropped once the watermark passes it."""
-    cols = [c for c in stream.columns if c != "event_time"]
-    return stream.withWatermark("event_time", lateness).dropDuplicates(cols + ["event_time"])
-
-
 def active_users_stream(feed: DataFrame, chat: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per hour and user: whether they used the feed and sent a message."""
     # A watermark on each stream: the union then waits for the slower one, so a stream
@@ -89,37 +83,37 @@ def streaming_active_users(spark: SparkSession, data_dir: str, out_dir: str | No
                                  F.count(F.lit(1)).alias("users"))
 
 
-def user_day_stream(feed: DataFrame, chat: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per user and day: views, likes, messages sent and received (repeats once)."""
-    f = _dedup(feed, lateness).withColumn("action", norm("action"))
-    c = _dedup(chat, lateness)
-    fr = f.select("user_id", "event_time", (F.col("action") == "view").cast("int").alias("v"),
-                  (F.col("action") == "like").cast("int").alias("l"), F.lit(0).alias("s"),
-                  F.lit(0).alias("r"))
-    sides = F.array(F.struct(F.col("user_id").alias("uid"), F.lit(1).alias("s"), F.lit(0).alias("r")),
-                    F.struct(F.col("receiver_id").alias("uid"), F.lit(0).alias("s"), F.lit(1).alias("r")))
-    msgs = c.select("event_time", F.explode(sides).alias("m")).select(
-        F.col("m.uid").alias("user_id"), "event_time", F.lit(0).alias("v"), F.lit(0).alias("l"),
-        "m.s", "m.r")
-    u = fr.unionByName(msgs)
-    agg = u.groupBy(F.window("event_time", "1 day"), "user_id").agg(
-        F.sum("v").cast("bigint").alias("views"), F.sum("l").cast("bigint").alias("likes"),
-        F.sum("s").cast("bigint").alias("messages_sent"),
-        F.sum("r").cast("bigint").alias("messages_received"))
-    return agg.select("user_id", F.to_date(instant_to_ntz(F.col("window.start"))).alias("day"),
-                      "views", "likes", "messages_sent", "messages_received")
+def user_days(rows: DataFrame) -> DataFrame:
+    """Per user and day: views, likes, messages sent and received, from different ``activity_rows``."""
+    feed, action = F.col("src") == "feed", norm("action")
+    one = lambda condition: condition.cast("int")
+    side = lambda user, sent, received: F.struct(
+        F.col(user).alias("user_id"), one(feed & (action == "view")).alias("views"), one(feed & (action == "like")).alias("likes"),
+        sent.alias("messages_sent"), received.alias("messages_received"))
+    sides = F.when(feed, F.array(side("user_id", F.lit(0), F.lit(0)))).otherwise(
+        F.array(side("user_id", F.lit(1), F.lit(0)), side("receiver_id", F.lit(0), F.lit(1))))
+    return rows.select("day", F.inline(sides)).groupBy("user_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("views", "likes", "messages_sent", "messages_received")])
 
 
 def streaming_user_day_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
                               feed_path: str | None = None, chat_path: str | None = None) -> DataFrame:
-    """Keep the per user and day activity table current from both streams (upserts)."""
+    """Keep the per user and day activity table current from both streams (upserts).
+
+    A batch works out the days that it has rows of anew from all their rows, so late rows
+    count too. Restarting with the same ``out_dir`` continues.
+    """
     out = resolve_out_dir(spark, out_dir, "streaming_user_day_rollup")
     feed = read_stream(spark, data_dir, "feed_actions", max_files_per_trigger, feed_path)
     chat = read_stream(spark, data_dir, "chat_messages", max_files_per_trigger, chat_path)
-    table = UpsertTable(f"{out}/table", ["user_id", "day"])
-    q = (user_day_stream(feed, chat).writeStream.outputMode("update")
-         .foreachBatch(table.write_batch)
+    log, table = RowLog(f"{out}/rows"), UpsertTable(f"{out}/table", ["user_id", "day"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log.add(batch.where("ts is not null"), batch_id)
+        table.write_batch(user_days(log.same_days(spark, batch_id)), batch_id)
+
+    q = (activity_rows(feed, chat).writeStream.foreachBatch(update)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     return table.read(spark).select("user_id", "day", "views", "likes", "messages_sent",

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from prodlens.plans import reference_sql
-from prodlens.streaming import alerts, visits
+from prodlens.plans.product import user_day_rollup
+from prodlens.streaming import alerts, jobs, visits
 from tests.oracle import compare
 
 
@@ -39,7 +40,22 @@ def test_rows_in_any_order_over_several_runs(spark, data_root, scratch_dir, name
     compare(found, reference_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("job", [alerts.streaming_metric_alerts])
+@pytest.mark.parametrize("job", [jobs.streaming_user_day_rollup, alerts.streaming_metric_alerts])
 def test_rows_are_not_held_in_the_memory_of_the_stream(spark, data_root, scratch_dir, job):
     job(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
     assert os.path.exists(f"{scratch_dir}/checkpoint/offsets") and not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
+def test_user_days_count_rows_that_come_weeks_late(spark, data_root, scratch_dir):
+    """The last rows come first, and one file comes twice."""
+    data_dir = f"{data_root}/sf0.001"
+    paths = {"feed_path": f"{scratch_dir}/feed_actions", "chat_path": f"{scratch_dir}/chat_messages"}
+    for run in range(3):
+        for path in paths.values():
+            rows = pq.read_table(f"{data_dir}/{os.path.basename(path)}.parquet").sort_by([("ts", "descending")])
+            os.makedirs(path, exist_ok=True)
+            half = len(rows) // 2
+            pq.write_table(rows.slice(half) if run else rows.slice(0, half), f"{path}/run{run}.parquet")
+        found = jobs.streaming_user_day_rollup(spark, data_dir, out_dir=f"{scratch_dir}/out", **paths)
+    whole = user_day_rollup(spark, data_dir).select(found.columns)
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
