@@ -14,27 +14,24 @@ from pyspark.sql import functions as F
 from prodlens.functions.text import norm
 from prodlens.operators.marketing import visit_conversion
 from prodlens.plans.common import resolve_out_dir
-from prodlens.streaming.common import UpsertTable, read_stream
+from prodlens.streaming.common import RowLog, UpsertTable, activity_rows, read_stream
 
 COUNTS = ["views", "likes", "messages"]
 
 
-def activity_cells(feed: DataFrame, chat: DataFrame, gap_minutes: int) -> DataFrame:
+def activity_cells(rows: DataFrame, gap_minutes: int) -> DataFrame:
     """Each user's actions per cell of ``gap_minutes``, with the first and last time in it.
 
-    Actions in one cell are less than the gap apart, so no cell is part of two sessions.
-    A busy user's rows are added up before the shuffle. Exact repeats count once for as
-    long as the stream lives, which takes state for every distinct row.
+    Cells start anew each day. Actions in one cell are less than the gap apart, so no cell
+    is part of two sessions. A busy user's rows are added up before the shuffle.
     """
-    action, none, one = norm("action"), F.lit(0), F.lit(1)
-    rows = feed.dropDuplicates().select(
-        "user_id", "ts", "event_time", (action == "view").cast("int").alias("views"),
-        (action == "like").cast("int").alias("likes"), none.alias("messages"))
-    rows = rows.unionByName(chat.dropDuplicates().select(
-        "user_id", "ts", "event_time", none.alias("views"), none.alias("likes"), one.alias("messages")))
-    cell = F.floor(F.unix_seconds("event_time") / (gap_minutes * 60))
+    feed, action = F.col("src") == "feed", norm("action")
+    minute = F.hour("ts") * 60 + F.minute("ts")
+    cell = F.unix_date("day").cast("long") * 1440 + F.floor(minute / gap_minutes)
+    count = lambda condition: F.sum(condition.cast("int"))
     return rows.groupBy("user_id", cell.alias("cell")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *[F.sum(c).alias(c) for c in COUNTS])
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), count(feed & (action == "view")).alias("views"),
+        count(feed & (action == "like")).alias("likes"), count(~feed).alias("messages"))
 
 
 def join_cells(cells: DataFrame, gap_minutes: int) -> DataFrame:
@@ -59,17 +56,19 @@ def streaming_app_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
     out = resolve_out_dir(spark, out_dir, "streaming_app_sessions")
     feed = read_stream(spark, data_dir, "feed_actions", max_files_per_trigger, feed_path)
     chat = read_stream(spark, data_dir, "chat_messages", max_files_per_trigger, chat_path)
+    log = RowLog(f"{out}/rows")
     cells, sessions = UpsertTable(f"{out}/cells", ["user_id", "cell"]), UpsertTable(f"{out}/sessions", ["user_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cells.write_batch(batch, batch_id)
-        users = cells.written(batch.sparkSession, batch_id).select("user_id").distinct()
-        known = cells.read(batch.sparkSession).join(users, "user_id", "left_semi")
+        log.add(batch, batch_id)
+        cells.write_batch(activity_cells(log.same_days(spark, batch_id), gap_minutes), batch_id)
+        users = log.added(spark, batch_id).select("user_id").distinct()
+        known = cells.read(spark, "user_id").join(users, "user_id", "left_semi")
         found = join_cells(known, gap_minutes).groupBy("user_id").agg(
             F.collect_list(F.struct("session_start", "session_end", *COUNTS)).alias("sessions"))
         sessions.write_batch(found, batch_id)
 
-    query = (activity_cells(feed, chat, gap_minutes).writeStream.outputMode("update").foreachBatch(update)
+    query = (activity_rows(feed, chat).writeStream.foreachBatch(update)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return sessions.read(spark).select("user_id", F.inline("sessions"))

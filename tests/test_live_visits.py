@@ -40,7 +40,7 @@ def test_rows_in_any_order_over_several_runs(spark, data_root, scratch_dir, name
     compare(found, reference_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("job", [jobs.streaming_user_day_rollup, alerts.streaming_metric_alerts])
+@pytest.mark.parametrize("job", [jobs.streaming_user_day_rollup, alerts.streaming_metric_alerts, visits.streaming_app_sessions])
 def test_rows_are_not_held_in_the_memory_of_the_stream(spark, data_root, scratch_dir, job):
     job(spark, f"{data_root}/sf0.001", out_dir=scratch_dir)
     assert os.path.exists(f"{scratch_dir}/checkpoint/offsets") and not os.path.exists(f"{scratch_dir}/checkpoint/state")
