@@ -78,3 +78,9 @@ def test_a_hot_devices_events_are_spread_before_the_next_step_is_found(spark, sf
         assert re.search(r"Exchange hashpartitioning\(device_id#\w+, t1#\w+, __ts#\w+", _plan(times))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_active_users_are_not_multiplied_by_grouping_sets(spark, sf001):
+    """Memory of a task then goes with its users' days, not with twelve copies of them."""
+    text = _plan(product.active_users(spark, sf001))
+    assert "Expand" not in text and re.search(r"hashpartitioning\(user_id#\d+L, \d+\)", text)
