@@ -107,14 +107,20 @@ def block_paths(height: int, subroots: bool) -> Callable[[pa.Table, pa.Table], p
 
 
 def leaf_rows(block: pa.Table, above: pa.Table, height: int) -> pa.Table:
-    """The manifest's rows for one block of leaves, with the versions that its changed leaves make."""
+    """The manifest's rows for one block of leaves, with the versions that its changed leaves make.
+
+    Every row's proof is followed up to a root, from the changed leaf if there is one.
+    """
     block, upper = block.sort_by("at"), above.to_pylist()[0]
     n, leaves = block.num_rows, block["digest"].to_pylist()
     levels = grow(leaves, block["total"][0].as_py(), height)
     paths = [siblings(levels, i) + upper["path"] for i in range(n)]
-    copies = [copied_path(new, path) if new else None for new, path in zip(block["changed"].to_pylist(), paths)]
+    changed = block["changed"].to_pylist()
+    climbed = [copied_path(new or leaf, path) for new, leaf, path in zip(changed, leaves, paths)]
+    copies = [nodes if new else None for new, nodes in zip(changed, climbed)]
     return pa.table({"key": block["key"], "leaf": leaves, "subroot": [upper["subroot"]] * n, "root": [upper["root"]] * n,
-                     "proof": pa.array(paths, pa.list_(pa.string())), "copied": pa.array(copies, pa.list_(pa.string()))})
+                     "proof": pa.array(paths, pa.list_(pa.string())), "copied": pa.array(copies, pa.list_(pa.string())),
+                     "folded": [nodes[-1] for nodes in climbed]})
 
 
 def tops(nodes: DataFrame, height: int) -> list[DataFrame]:
@@ -146,9 +152,10 @@ def manifest(rows: DataFrame, columns: list[str], *, key: str = "doc_id", tree:
     that row's columns have the values in ``changes`` is made as well.
 
     Result: the ``key`` column, ``leaf``, ``subroot`` of its tree, ``root``, ``proof`` (the
-    siblings from the leaf to the root, see ``siblings``) and ``copied`` (the version's own
-    nodes from the changed leaf to its root, null for rows without a version). Repeated
-    rows are leaves of their own. An empty table gives an empty manifest.
+    siblings from the leaf to the root, see ``siblings``), ``copied`` (the version's own
+    nodes from the changed leaf to its root, null for rows without a version) and ``folded``
+    (the root that the proof leads to from the changed leaf, or else from the row's own; it
+    equals ``root`` if the proof holds). Repeated rows are leaves of their own. An empty table gives an empty manifest.
     """
     changes = changes or {}
     new = row_digest([changes.get(c, F.col(f"`{c}`")) for c in columns])
@@ -168,6 +175,6 @@ def manifest(rows: DataFrame, columns: list[str], *, key: str = "doc_id", tree:
     above = trees.join(above.drop("tree"), "at").select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("at"), "path", "subroot", "root")
     for nodes in reversed(below[1:-1]):
         above = told(nodes, above, height).applyInArrow(block_paths(height, False), ABOVE)
-    schema = f"key {rows.schema[key].dataType.simpleString()}, leaf string, subroot string, root string, proof array<string>, copied array<string>"
+    schema = f"key {rows.schema[key].dataType.simpleString()}, leaf string, subroot string, root string, proof array<string>, copied array<string>, folded string"
     found = told(leaves, above, height).applyInArrow(lambda block, top: leaf_rows(block, top, height), schema)
     return found.withColumnRenamed("key", key)

@@ -8,6 +8,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,11 +89,23 @@ def test_manifest_equals_whole_trees(spark, corpus, height):
     for r in found.collect():
         assert [r.leaf, r.subroot, r.root, digest("".join(p[1:] for p in r.proof))] == expected.pop(r.doc_id)
         assert folded(r.leaf, r.proof) == root
+        assert r.folded == folded(new[r.doc_id] if r.doc_id % 2 == 0 else r.leaf, r.proof)
         assert (r.copied is None) == (r.doc_id % 2 == 1)
         assert r.copied is None or (r.copied[0] == new[r.doc_id] and r.copied[-1] == folded(new[r.doc_id], r.proof))
     assert not expected
 
 
+def test_a_wrong_proof_of_an_unchanged_row_leads_to_another_root():
+    """A block whose siblings above are wrong (made up) must not pass for its claimed root."""
+    leaves = [digest(t) for t in "abc"]
+    top = merkle.grow(leaves, 3, 2)[-1][0]
+    block = pa.table({"key": [1, 2, 3], "at": [0, 1, 2], "total": [3] * 3, "digest": leaves, "changed": pa.array([None] * 3, pa.string())})
+    for path, root, holds in ([], top, True), ([">" + digest("x")], top, False):
+        above = pa.table({"path": pa.array([path], pa.list_(pa.string())), "subroot": [top], "root": [root]})
+        found = merkle.leaf_rows(block, above, 2).to_pylist()
+        assert [r["folded"] == r["root"] for r in found] == [holds] * 3
+
+
 def plain_phrases(docs) -> dict:
     counts, total = defaultdict(Counter), Counter()
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
