@@ -1,15 +1,17 @@
 """Find the phrases of each language: words that stand together more often than apart.
 
-Counting every run of words would move the corpus several times over. So phrases are
-found length by length: a phrase can only be frequent if both phrases inside it, one
-word shorter, are. Three kinds of pass are made over the texts:
-
-* ``survey`` adds up hashed counts of the phrases that may still be frequent. What comes
-  back is a table of fixed size, which may let a rare phrase pass but never stops a
-  frequent one. It also names, by a tag, the texts that are to spell each phrase.
-* ``spell`` writes out each phrase that passed: the candidates.
-* ``count`` sends the candidates to every task as double-array tries of bounded size and
-  moves all word positions of a text through them at once, level by level.
+A phrase can only be frequent if both phrases inside it, one word shorter, are. So phrases
+are counted length by length, with one pass over the texts for each:
+
+* Words are counted as they are written.
+* A longer phrase is counted by a 64-bit key, made of the key of its words but the last
+  and that of its last word. Only places where both shorter phrases may be frequent count;
+  a table of bits, of the same size for every corpus, tells which may. It can let a rare
+  phrase pass but never stops a frequent one.
+* Keys of frequent phrases are taken apart again to find the words: joins of small tables
+  in place of another pass over the texts.
+
+What a task holds depends neither on the size of the corpus nor on how many phrases it has.
 """
 
 from __future__ import annotations
@@ -17,48 +19,44 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.functions.ordered import top_k
 from prodlens.llm.decontaminate import runs
 from prodlens.llm.sizes import parts_for
-from prodlens.llm.words import WordRule, Words, join_hashes, mix, split_words, text_parts
+from prodlens.llm.words import WordRule, Words, mix, split_words, text_parts
 from prodlens.session import materialize
 
-#: Bits of a phrase's hash that give its place in the table of phrases that may be frequent.
-BITS = 24
-#: Stands for every tag, where phrases of different tags share a place.
-ANY = 255
-#: Phrases in one trie (about), and tries that tasks hold at once; more are counted in further passes.
-PHRASES = 1 << 19
-TRIES = 4
-#: Words whose states a task holds before it counts them.
-VISITED = 1 << 19
-#: Counts sent in one row.
-SLICE = 1 << 13
-#: Phrase hashes a task holds before it sends them on.
-HELD = 1 << 21
+#: Bits of a key that give its place in the table of phrases that may be frequent (16 MB).
+BITS = 27
+#: The table is put together from so many slices (as a power of two).
+SLICES = 6
+#: Phrases a task holds before it sends them on.
+PHRASES = 1 << 21
+#: How far the key of a phrase is turned when a word is added.
+TURN = 23
 
 #: Words between white space and punctuation marks; A-Z equal a-z.
 PARTED = WordRule(b" \t\n\x0b\x0c\r.,;:!?", fold_case=True)
 #: What no phrase reaches across.
 STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 class Part(NamedTuple):
-    """Some texts of one task: their bytes and words, each word's language and its text's tag (1 to 254), and whether the next word may follow in a phrase."""
+    """Some texts of one task: their bytes and words, each word's language and key, and whether the next word may follow in a phrase."""
 
     data: np.ndarray
     words: Words
     language: np.ndarray
     names: list[str]
-    tags: np.ndarray
+    keys: np.ndarray
     follows: np.ndarray
 
 
@@ -67,320 +65,158 @@ def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
     for batch in batches:
         languages = batch.column(0).dictionary_encode()
         names, number = languages.dictionary.to_pylist(), np.asarray(languages.indices, np.int64)
+        salt = np.array([int.from_bytes(blake2b(n.encode(), digest_size=8).digest()) for n in names], np.uint64)
         for row, end, data, offsets in text_parts(batch.column(1)):
             words = split_words(data, offsets, PARTED)
             if len(words.starts):
-                piece = np.cumsum(STOPS[data])[words.starts]
-                text = words.texts
+                piece, text = np.cumsum(STOPS[data])[words.starts], words.texts
                 follows = np.r_[(piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False]
-                total = np.r_[np.uint64(0), np.cumsum(words.hashes)]
-                tag = mix(total[words.bounds[1:]] - total[words.bounds[:-1]]) % np.uint64(ANY - 1) + np.uint64(1)
-                yield Part(data, words, number[row:end][text], names, tag.astype(np.uint8)[text], follows)
+                language = number[row:end][text]
+                yield Part(data, words, language, names, mix(words.hashes ^ salt[language]), follows)
 
 
-def phrase_hashes(part: Part, longest: int) -> list[np.ndarray]:
-    """For each length the hash of the phrase that starts at each word; 0 where there is none."""
-    name = mix(np.array([zlib.crc32(n.encode()) for n in part.names], np.uint64))
-    hashes, whole = [mix(part.words.hashes ^ name[part.language]) | np.uint64(1)], np.ones(len(part.follows), bool)
-    for length in range(2, longest + 1):
-        whole = whole & np.r_[part.follows[length - 2:], np.zeros(length - 2, bool)]
-        after = np.r_[part.words.hashes[length - 1:], np.zeros(length - 1, np.uint64)]
-        hashes.append(np.where(whole, mix(join_hashes(hashes[-1], after)) | np.uint64(1), np.uint64(0)))
-    return hashes
+def turned(keys: np.ndarray) -> np.ndarray:
+    """Keys with their bits turned, so that the order of words matters. With the next word's key added by XOR, it can be undone."""
+    return (keys << np.uint64(TURN)) | (keys >> np.uint64(64 - TURN))
 
 
-def beginning(hashes: np.ndarray) -> np.ndarray:
-    """24 bits of a hash: of a word, or of the first two words of a longer phrase.
+def turned_back(key: Column) -> Column:
+    return F.shiftrightunsigned(key, TURN).bitwiseOR(F.shiftleft(key, 64 - TURN))
 
-    They decide which trie a phrase is in, so that each word position is looked up in two at most.
-    """
-    return (hashes >> np.uint64(40)).astype(np.int32)
 
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each different key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
 
-def open_phrases(hashes: list[np.ndarray], table: np.ndarray | None, length: int) -> np.ndarray:
-    """Words where a phrase of this length starts whose shorter phrases may all be frequent."""
-    found = hashes[length - 1] > 0
-    if length > 1:
-        may = (hashes[length - 2] > 0) & (elected(hashes[length - 2], table) > 0)
-        # The phrase without its first word is hashed in the same way, from the next word on.
-        found &= may & np.r_[may[1:], False]
-    return np.flatnonzero(found)
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``key`` and ``f`` of every word; an empty one counts all words of its language."""
 
-def elected(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The tag of the texts that are to spell each phrase; 0 if it can't be frequent."""
-    return table[hashes >> np.uint64(64 - BITS)]
+    def write(held: list[tuple]) -> pa.RecordBatch:
+        names, words, keys, counts = zip(*held)
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        order, first = equal_runs(keys)
+        at = order[first]
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays(names).take(pa.array(at)), pa.concat_arrays(words).take(pa.array(at)),
+             pa.array(keys[at].view(np.int64)), pa.array(np.add.reduceat(counts[order], first))], ["lang", "phrase", "key", "f"])
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in read_parts(batches):
+            order, first = equal_runs(part.keys)
+            at = order[first]
+            lengths = part.words.ends[at] - part.words.starts[at]
+            spelled = LOWER[part.data[runs(part.words.starts[at], lengths)]]
+            words = pa.StringArray.from_buffers(len(at), pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.py_buffer(spelled))
+            names = pa.array(part.names, pa.string())
+            held.append((names.take(pa.array(part.language[at])), words, part.keys[at], np.diff(np.r_[first, len(order)])))
+            spoken = np.bincount(part.language, minlength=len(names))
+            yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array([0] * len(names), pa.int64()), pa.array(spoken)],
+                                             ["lang", "phrase", "key", "f"])
+            size += len(part.data)
+            if size >= 8 * PHRASES:
+                yield write(held)
+                held, size = [], 0
+        if held:
+            yield write(held)
 
-def summed(hashes: np.ndarray, counts: np.ndarray | None, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each different hash, in ascending order, with the sum of its counts (or its number) and its smallest tag."""
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    total = np.diff(np.r_[first, len(hashes)]) if counts is None else np.add.reduceat(counts[order], first, dtype=np.int64)
-    return hashes[first], total, np.minimum.reduceat(tags[order], first)
+    counted = texts.mapInArrow(send, "lang string, phrase string, key long, f long")
+    return counted.groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
 
 
-def survey(texts: DataFrame, length: int, minimum: int, table: np.ndarray | None, parts: int) -> np.ndarray:
-    """The table of ``length``-word phrases that may occur ``minimum`` times.
+def mark(phrases: DataFrame) -> np.ndarray:
+    """The table of bits in which the places of these phrases' keys are set."""
 
-    Counts are sent as single bytes: one that is cut off there is high enough by itself.
-    """
-    share, enough = min(max(parts - 1, 1).bit_length(), BITS), min(minimum, 255)
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, at = np.zeros(1 << (BITS - SLICES), bool), None
+        for batch in batches:
+            if len(batch):
+                places = np.asarray(batch.column(0)).view(np.uint64) >> np.uint64(64 - BITS)
+                at = int(places[0]) >> (BITS - SLICES)
+                bits[places & np.uint64(len(bits) - 1)] = True
+        if at is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)], pa.binary())], ["slice", "bits"])
+
+    slices = phrases.select("key").repartitionById(1 << SLICES, F.shiftrightunsigned("key", 64 - SLICES).cast("int"))
+    table = np.zeros((1 << SLICES, 1 << (BITS - SLICES - 3)), np.uint8)
+    for row in slices.mapInArrow(set_bits, "slice int, bits binary").collect():
+        table[row.slice] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
+    return table.reshape(-1)
+
+
+def marked(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether the place of each key is set in the table."""
+    places = keys >> np.uint64(64 - BITS)
+    return (table[places >> np.uint64(3)] << (places & np.uint64(7)).astype(np.uint8)) & 128 > 0
+
+
+def open_phrases(part: Part, length: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the phrases of this length whose shorter phrases may both be frequent, and of their last words."""
+    shorter, whole = part.keys, np.ones(len(part.keys), bool)
+    for ahead in range(1, length - 1):
+        whole &= np.r_[part.follows[ahead - 1:], np.zeros(ahead - 1, bool)]
+        shorter = turned(shorter) ^ np.r_[part.keys[ahead:], np.zeros(ahead, np.uint64)]
+    may = whole & marked(shorter, table)
+    at = np.flatnonzero(may[:-1] & may[1:] & part.follows[:-1])
+    last = part.keys[at + length - 1]
+    return turned(shorter[at]) ^ last, last
+
+
+def count_longer(texts: DataFrame, length: int, minimum: int, table: np.ndarray, parts: int) -> DataFrame:
+    """``key``, ``last`` (32 bits of the last word's key) and ``f`` of the phrases that occur ``minimum`` times."""
+    share = max(parts - 1, 1).bit_length()
     shared = texts.sparkSession.sparkContext.broadcast(table)
+    kinds = (np.uint64, np.uint32, np.uint32)
 
     def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        hashes, tags = (np.concatenate(x) for x in zip(*held))
-        hashes, counts, tags = summed(hashes, None, tags)
-        counts = np.minimum(counts, 255).astype(np.uint8)
-        edges = np.searchsorted(hashes >> np.uint64(64 - share), np.arange((1 << share) + 1).astype(np.uint64))
-        for i in np.flatnonzero(np.diff(edges)).tolist():
-            some = slice(edges[i], edges[i + 1])
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *(pa.array([x[some].tobytes()], pa.binary()) for x in (hashes, counts, tags))],
-                                             ["part", "hashes", "counts", "tags"])
+        keys, last = (np.concatenate(x) for x in zip(*held))
+        order, first = equal_runs(keys)
+        at = order[first]
+        columns = keys[at], last[at], np.diff(np.r_[first, len(order)]).astype(np.uint32)
+        edges = np.r_[np.searchsorted(columns[0], np.arange(1 << share, dtype=np.uint64) << np.uint64(64 - share)), len(at)]
+        some = np.flatnonzero(np.diff(edges))
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *(pa.array([x[edges[i]:edges[i + 1]].tobytes() for i in some], pa.binary()) for x in columns)],
+                                         ["part", "keys", "last", "counts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in read_parts(batches):
-            hashes = phrase_hashes(part, length)
-            at = open_phrases(hashes, shared.value, length)
-            held.append((hashes[-1][at], part.tags[at]))
-            size += len(at)
-            if size >= HELD:
+            keys, last = open_phrases(part, length, shared.value)
+            held.append((keys, last.astype(np.uint32)))
+            size += len(keys)
+            if size >= PHRASES:
                 yield from pack(held)
                 held, size = [], 0
         if size:
             yield from pack(held)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received: dict[int, list] = {}
-        for batch in batches:
-            for i, *packed in zip(*(batch.column(c) for c in range(4))):
-                received.setdefault(i.as_py(), []).append([np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, (np.uint64, np.uint8, np.uint8))])
-        for i, packed in received.items():
-            hashes, counts, tags = summed(*(np.concatenate(x) for x in zip(*packed)))
-            hashes, tags = hashes[counts >= enough], tags[counts >= enough]
-            place = ((hashes >> np.uint64(64 - BITS)) & np.uint64((1 << (BITS - share)) - 1)).astype(np.int64)
-            out = np.zeros(1 << (BITS - share), np.uint8)
-            out[place] = tags
-            out[place[out[place] != tags]] = ANY
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([zlib.compress(out.tobytes(), 1)], pa.binary())], ["part", "tags"])
-
-    sent = texts.mapInArrow(send, "part int, hashes binary, counts binary, tags binary").repartitionById(1 << share, F.col("part"))
-    out = np.zeros((1 << share, 1 << (BITS - share)), np.uint8)
-    for row in sent.mapInArrow(add, "part int, tags binary").collect():
-        out[row.part] = np.frombuffer(zlib.decompress(row.tags), np.uint8)
-    shared.unpersist()
-    return out.reshape(-1)
-
-
-def spell(texts: DataFrame, longest: int, tables: list[np.ndarray]) -> DataFrame:
-    """Every phrase that passed its survey, in words, and an empty one for each language."""
-    shared = texts.sparkSession.sparkContext.broadcast(tables)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written, languages = np.zeros(0, np.uint64), set()
-        for part in read_parts(batches):
-            hashes, names, phrases = phrase_hashes(part, longest), [], []
-            begin = [np.zeros(0, np.int32)]
-            for i in np.unique(part.language).tolist():
-                if part.names[i] not in languages:
-                    languages.add(part.names[i])
-                    names.append(part.names[i])
-                    phrases.append("")
-                    begin.append(np.zeros(1, np.int32))
-            raw = part.data.tobytes().translate(LOWER)
-            for length in range(1, longest + 1):
-                at = open_phrases(hashes, shared.value[length - 2], length)
-                tag = elected(hashes[length - 1][at], shared.value[length - 1])
-                at = at[(tag == part.tags[at]) | (tag == ANY)]
-                different, first = np.unique(hashes[length - 1][at], return_index=True)
-                place = np.minimum(np.searchsorted(written, different), max(len(written) - 1, 0))
-                new = written[place] != different if len(written) else np.ones(len(different), bool)
-                written, at = np.sort(np.concatenate([written, different[new]]), kind="stable"), at[first[new]]
-                columns = [[raw[i:j].decode() for i, j in zip(part.words.starts[at + k].tolist(), part.words.ends[at + k].tolist())] for k in range(length)]
-                phrases += map(" ".join, zip(*columns))
-                names += [part.names[i] for i in part.language[at].tolist()]
-                begin.append(beginning(hashes[min(length, 2) - 1][at]))
-            if len(written) > HELD:
-                written = written[:0]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(phrases, pa.string()), pa.array(np.concatenate(begin))],
-                                             ["lang", "phrase", "begin"])
-
-    return texts.mapInArrow(write, "lang string, phrase string, begin int").distinct()
-
-
-class Trie(NamedTuple):
-    """A double-array trie over languages and words.
-
-    From state s, word w leads to state ``base[s] + w`` if ``check`` holds s there. The first
-    states are the languages'. ``ends`` is the state that each phrase ends in.
-    """
+        received = [[np.frombuffer(x.as_buffer(), kind) for x in batch.column(i + 1)] for batch in batches for i, kind in enumerate(kinds)]
+        if received:
+            keys, last, counts = (np.concatenate([x for column in received[i::3] for x in column]) for i in range(3))
+            order, first = equal_runs(keys)
+            total = np.add.reduceat(counts[order], first, dtype=np.int64)
+            at = order[first[total >= minimum]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(last[at].astype(np.int64)), pa.array(total[total >= minimum])],
+                                             ["key", "last", "f"])
 
-    languages: dict[str, int]
-    base: np.ndarray
-    check: np.ndarray
-    ends: np.ndarray
+    sent = texts.mapInArrow(send, "part int, keys binary, last binary, counts binary").repartitionById(1 << share, F.col("part"))
+    return sent.mapInArrow(add, "key long, last long, f long")
 
 
-def place(first: np.ndarray, symbols: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A base for each state, so that its children's slots are free, and the slots used from now on.
+def spell(counted: DataFrame, words: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``key`` and ``f`` of counted phrases, put together from a shorter phrase and a word.
 
-    Children of state i are ``symbols[first[i]:first[i + 1]]``. States with many are placed
-    one by one, at the first fit; the others draw bases at random until they fit.
-    """
-    size, step, few = np.diff(first), 1 << 12, 6
-    base, reach, at, started = np.zeros(len(size), np.int64), int(symbols.max()) + step, 0, 0
-    end = int(np.flatnonzero(used).max(initial=-1)) + 1
-    for i in np.argsort(-size, kind="stable")[:int((size > few).sum())].tolist():
-        mine = symbols[first[i]:first[i + 1]]
-        if 2 * len(mine) < started or not started:  # smaller states fit into the gaps that larger ones left
-            at, started = 0, len(mine)
-        skip = step
-        while True:
-            if at + reach > len(used):
-                used = np.r_[used, np.zeros(len(used) // 2 + reach, bool)]
-            fits = at + np.flatnonzero(~used[at + mine[0]:at + mine[0] + step])
-            for symbol in mine[1:].tolist():
-                fits = fits[~used[fits + symbol]]
-                if not len(fits):
-                    break
-            if len(fits):
-                break
-            at, skip = min(at + skip, end), skip * 2  # from the end on, everything is free
-        base[i], end = fits[0], max(end, int(fits[0] + mine[-1]) + 1)
-        used[base[i] + mine] = True
-    left, draw = np.flatnonzero(size <= few), np.random.default_rng(11)
-    room = max(end, 2 * (int(used.sum()) + int(size[left].sum())))
-    if room + reach > len(used):
-        used = np.r_[used, np.zeros(room + reach - len(used), bool)]
-    while len(left):
-        base[left] = draw.integers(0, room, len(left))
-        owner = np.repeat(left, size[left])
-        slots = base[owner] + symbols[runs(first[left], size[left])]
-        order = np.argsort(slots, kind="stable")
-        taken = used[slots]
-        taken[order[1:]] |= slots[order[1:]] == slots[order[:-1]]
-        left = np.unique(owner[taken])
-        used[slots[~np.isin(owner, left)]] = True
-    return base, used
-
-
-def phrase_words(phrases: pa.Array) -> Words:
-    (_, _, data, offsets), = text_parts(phrases, 1 << 40)
-    return split_words(data, offsets, PARTED)
-
-
-def build_trie(names: pa.Array, words: Words, vocabulary: np.ndarray) -> Trie:
-    """A trie of phrases, each in its language; the empty phrase is the language itself."""
-    symbol = np.searchsorted(vocabulary, words.hashes)
-    names = names.dictionary_encode()
-    languages = {name: i for i, name in enumerate(names.dictionary.to_pylist())}
-    size = np.diff(words.bounds)
-    used = np.zeros(2 * len(size) + 2 * len(vocabulary) + (1 << 14), bool)
-    used[:len(languages)] = True
-    state, steps_down = np.asarray(names.indices, np.int64), []
-    for level in range(int(size.max(initial=0))):
-        on = np.flatnonzero(size > level)
-        steps, which = np.unique(state[on] * len(vocabulary) + symbol[words.bounds[on] + level], return_inverse=True)
-        above, symbols = np.divmod(steps, len(vocabulary))
-        parents, first = np.unique(above, return_index=True)
-        first = np.r_[first, len(steps)]
-        bases, used = place(first, symbols, used)
-        slots = np.repeat(bases, np.diff(first)) + symbols
-        steps_down.append((parents, bases, above, slots))
-        state[on] = slots[which]
-    length = max((int(slots.max()) for *_, slots in steps_down), default=len(languages)) + len(vocabulary) + 1
-    base, check = np.zeros(length, np.int32), np.full(length, -1, np.int32)
-    for parents, bases, above, slots in steps_down:
-        base[parents], check[slots] = bases, above
-    return Trie(languages, base, check, state.astype(np.int32))
-
-
-def visits(part: Part, word: np.ndarray, trie: Trie, at: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """The states reached from the word positions ``at``."""
-    known = np.array([trie.languages.get(name, -1) for name in part.names])[part.language[at]]
-    at, known = at[known >= 0], known[known >= 0]
-    state = known
-    for level in range(longest):
-        if level:
-            on = part.follows[at + level - 1]
-            at, state = at[on], state[on]
-        symbol = word[at + level]
-        to = trie.base[state] + symbol
-        on = (symbol >= 0) & (trie.check[to] == state)
-        at, state = at[on], to[on]
-        yield state.astype(np.int32)
-
-
-def count(texts: DataFrame, candidates: DataFrame, longest: int, parts: int) -> DataFrame:
-    """``candidates`` (id, lang, phrase, begin) with ``f``, how often each occurs.
-
-    A task sends its counts as vectors, in slices that are then added up.
+    Several words may share the 32 bits that are known of the last one; only with the right
+    one does the rest of the key belong to a shorter phrase.
     """
-    tries = -(-candidates.count() // PHRASES)
-    if not tries:
-        return candidates.withColumn("f", F.lit(0).cast("long"))
-    number = F.shiftright(F.col("begin").cast("long") * tries, 24)
-    context, found = texts.sparkSession.sparkContext, []
-    for first in range(0, tries, TRIES):
-        last = min(first + TRIES, tries)
-        some = [candidates.where(number == i).select("id", "lang", "phrase").toArrow().combine_chunks() for i in range(first, last)]
-        words = [phrase_words(t["phrase"].combine_chunks()) if len(t) else None for t in some]
-        vocabulary = np.unique(np.concatenate([w.hashes for w in words if w] or [np.zeros(0, np.uint64)]))
-        shared = context.broadcast(vocabulary)
-        built = [(first + i, context.broadcast(build_trie(t["lang"].combine_chunks(), w, vocabulary)), context.broadcast(np.asarray(t["id"])))
-                 for i, (t, w) in enumerate(zip(some, words)) if w]
-
-        def visit(batches: Iterator[pa.RecordBatch], shared=shared, built=built) -> Iterator[pa.RecordBatch]:
-            vocabulary, held, size = shared.value, [[] for _ in built], 0
-            totals = [np.zeros(len(trie.value.check), np.uint32) for _, trie, _ in built]
-
-            def add_up() -> None:
-                for total, states in zip(totals, held):
-                    if states:
-                        reached, times = np.unique(np.concatenate(states), return_counts=True)
-                        total[reached] += times.astype(np.uint32)
-                        states.clear()
-
-            for part in read_parts(batches):
-                word = np.full(len(part.follows), -1)
-                if len(vocabulary):
-                    at = np.minimum(np.searchsorted(vocabulary, part.words.hashes), len(vocabulary) - 1)
-                    word = np.where(vocabulary[at] == part.words.hashes, at, -1)
-                one, two = (beginning(h).astype(np.int64) * tries >> 24 for h in phrase_hashes(part, 2))
-                spoken = np.bincount(part.language, minlength=len(part.names))
-                for states, total, (i, trie, _) in zip(held, totals, built):
-                    for name, n in zip(part.names, spoken.tolist()):
-                        if name in trie.value.languages:
-                            total[trie.value.languages[name]] += n
-                    states += visits(part, word, trie.value, np.flatnonzero((one == i) | (two == i)), longest)
-                size += len(word)
-                if size >= VISITED:
-                    add_up()
-                    size = 0
-            add_up()
-            for total, (i, trie, _) in zip(totals, built):
-                total = total[trie.value.ends].astype(np.int64)
-                for lo in range(0, len(total), SLICE):
-                    piece = total[lo:lo + SLICE]
-                    if piece.any():
-                        yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([lo // SLICE], pa.int32()), pa.array([piece.tobytes()], pa.binary())],
-                                                         ["trie", "slice", "counts"])
-
-        def add(batches: Iterator[pa.RecordBatch], built=built) -> Iterator[pa.RecordBatch]:
-            ids, totals = {i: own for i, _, own in built}, {}
-            for batch in batches:
-                for i, piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                    totals[i, piece] = totals.get((i, piece), 0) + np.frombuffer(counts.as_buffer(), np.int64)
-            for (i, piece), total in totals.items():
-                on = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i].value[piece * SLICE + on]), pa.array(total[on])], ["id", "f"])
-
-        vectors = texts.mapInArrow(visit, "trie int, slice int, counts binary")
-        owner = F.pmod(F.col("trie") * (PHRASES // SLICE) + F.col("slice"), F.lit(parts)).cast("int")
-        found.append(vectors.repartitionById(parts, owner).mapInArrow(add, "id long, f long"))
-    return candidates.join(reduce(DataFrame.unionAll, found), "id")
+    last = words.select(F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("last"), F.col("key").alias("word_key"), F.col("phrase").alias("word"))
+    before = shorter.select("lang", F.col("phrase").alias("before"), F.col("key").alias("before_key"))
+    found = counted.join(last, "last").withColumn("before_key", turned_back(F.col("key").bitwiseXOR(F.col("word_key"))))
+    return found.join(before, "before_key").select("lang", F.concat_ws(" ", "before", "word").alias("phrase"), "key", "f")
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang", longest: int = 3, minimum: int = 10) -> DataFrame:
@@ -390,13 +226,14 @@ def count_phrases(docs: DataFrame, *, text: str = "text", language: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    parts, tables = parts_for(texts), []
-    for length in range(1, longest + 1):
-        tables.append(survey(texts, length, minimum, tables[-1] if tables else None, parts))
-    candidates = materialize(spell(texts, longest, tables).withColumn("id", F.monotonically_increasing_id()), "phrases")
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return materialize(count(texts, candidates, longest, parts).select("lang", "phrase", words.alias("size"), "f").where(
-        (F.col("size") == 0) | (F.col("f") >= minimum)), "phrases")
+    parts = parts_for(texts)
+    counted = materialize(count_words(texts).where((F.col("phrase") == "") | (F.col("f") >= minimum)), "phrases")
+    found = [counted.where("phrase != ''")]
+    for length in range(2, longest + 1):
+        longer = count_longer(texts, length, minimum, mark(found[-1]), parts)
+        found.append(materialize(spell(longer, found[0], found[-1]), "phrases"))
+    sized = [part.select("lang", "phrase", F.lit(size).alias("size"), "f") for size, part in enumerate([counted.where("phrase = ''"), *found])]
+    return reduce(DataFrame.unionAll, sized)
 
 
 def collocations(docs: DataFrame, *, text: str = "text", language: str = "lang", longest: int = 3, minimum: int = 10,

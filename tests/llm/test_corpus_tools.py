@@ -134,12 +134,28 @@ def plain_phrases(docs) -> dict:
 
 @pytest.mark.parametrize("size", [phrases.PHRASES, 150])
 def test_phrases_equal_counting_all(spark, corpus, size, monkeypatch):
-    monkeypatch.setattr(phrases, "PHRASES", size)  # 150: many tries in several passes
+    monkeypatch.setattr(phrases, "PHRASES", size)  # 150: sent on in many small lots
     folder, docs = corpus
     found = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in jobs.corpus_phrases(spark, folder).collect()}
     assert found == plain_phrases(docs)
 
 
+def test_phrases_read_the_texts_once_for_each_length(spark, monkeypatch):
+    """However many phrases are frequent, the texts are read for their size and then once for 1, 2 and 3 words."""
+    monkeypatch.setattr(phrases, "PHRASES", 50)
+    read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("en", " ".join(f"w{i % 20}x{k}" for k in range(30))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").mapInArrow(watch, "lang string, text string")
+    assert phrases.count_phrases(docs).where("size = 3").count() == 20 * 28
+    assert read.value == 4 * len(rows)
+
+
 def test_empty_tables_and_clashing_names(spark):
     kind = "doc_id long, text string, lang string, source string, n_chars long, tree string, at long, key string, ids string"
     empty = spark.createDataFrame([], kind)
